@@ -296,3 +296,17 @@ def cleaning_report(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
     counts.unpersist()
     return spark.createDataFrame([(s, int(result[s])) for s in REPORT_STAGES],
                                  "stage string, rows bigint")
+
+
+def clean_movies(movies: DataFrame, ratings: DataFrame, links: DataFrame,
+                 threshold: int = config.PRUNE_THRESHOLD) -> DataFrame:
+    """The clean movies of the preparation job, computed lazily (nothing is written).
+
+    Rated, linked catalogue movies with more than ``threshold`` rating rows:
+    movie_id, title, genres, rating_count, rating_avg (mean z-score), tmdb_id
+    and the sorted user_ids of their rating rows.
+    """
+    profiles = movie_profiles(movies, standardize_ratings(ratings).ratings)
+    return (profiles.where(F.col("rating_count") > threshold)
+            .join(links.select("movie_id", "tmdb_id"), "movie_id", "inner")
+            .select("movie_id", "title", "genres", "rating_count", "rating_avg", "tmdb_id", "user_ids"))

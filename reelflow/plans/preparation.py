@@ -188,12 +188,14 @@ def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
     return prepared.movies
 
 
-PREPARE_DATASET_SQL = f"""
-WITH {_Z_CTE},
+_CLEAN_CTE = f"""{_Z_CTE},
 st AS (SELECT movie_id, count(*) AS rating_count, avg(rating) AS rating_avg,
               list(user_id ORDER BY user_id) AS user_ids
-       FROM z GROUP BY movie_id)
-SELECT m.movie_id, m.title, m.genres, st.rating_count, st.rating_avg, l.tmdb_id, st.user_ids
-FROM movies m JOIN st USING (movie_id) JOIN links l USING (movie_id)
-WHERE st.rating_count > {T}
+       FROM z GROUP BY movie_id),
+clean AS (
+  SELECT m.movie_id, m.title, m.genres, st.rating_count, st.rating_avg, l.tmdb_id, st.user_ids
+  FROM movies m JOIN st USING (movie_id) JOIN links l USING (movie_id)
+  WHERE st.rating_count > {T})
 """
+
+PREPARE_DATASET_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM clean"
