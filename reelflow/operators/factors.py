@@ -50,14 +50,16 @@ def _matrix(values) -> np.ndarray:
 
 def top_n_block(qids: np.ndarray, q: np.ndarray, ns: np.ndarray, iids: np.ndarray,
                 v: np.ndarray, excluded: list | None = None, cosine: bool = False,
-                exclude_self: bool = False) -> pd.DataFrame:
+                exclude_self: bool = False, qden: np.ndarray | None = None) -> pd.DataFrame:
     """Per query row, the ``ns[row]`` best items of one block.
 
     Scores are ``q @ v.T`` in float64 (exact for factors on a binary grid),
-    or cosines when ``cosine`` is set (rows must be non-zero).  Ranking is by
-    score descending, then item id ascending.  ``excluded[row]`` lists item
-    ids that row may not return; ``exclude_self`` drops the item whose id
-    equals the query id.
+    or cosines when ``cosine`` is set (rows must be non-zero), or the ratio
+    ``(q @ v.T) / (qden @ v.T)`` when ``qden`` is given (items with a zero
+    denominator are skipped) -- a weighted mean over the item's features.
+    Ranking is by score descending, then item id ascending.
+    ``excluded[row]`` lists item ids that row may not return;
+    ``exclude_self`` drops the item whose id equals the query id.
     """
     order = np.argsort(iids, kind="stable")
     iids, v = iids[order], v[order]
@@ -73,6 +75,10 @@ def top_n_block(qids: np.ndarray, q: np.ndarray, ns: np.ndarray, iids: np.ndarra
         if k <= 0 or n_items == 0:
             continue
         s = q[start:end] @ v.T
+        if qden is not None:
+            den = qden[start:end] @ v.T
+            with np.errstate(divide="ignore", invalid="ignore"):
+                s = np.where(den > 0, s / np.where(den > 0, den, 1.0), -np.inf)
         if exclude_self:
             s[qids[start:end, None] == iids[None, :]] = -np.inf
         if excluded is not None:
@@ -109,33 +115,37 @@ def top_n_block(qids: np.ndarray, q: np.ndarray, ns: np.ndarray, iids: np.ndarra
     return pd.concat(frames, ignore_index=True)
 
 
-def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool):
+def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio: bool):
     def score(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(idf) == 0:
             return top_n_block(np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, np.int64),
                                np.zeros(0, np.int64), np.zeros((0, 0)))
         excluded = list(qdf["_ex"]) if with_exclusions else None
+        qden = _matrix(qdf["qden"]) if ratio else None
         return top_n_block(qdf["qid"].to_numpy(np.int64), _matrix(qdf["qvec"]),
                            qdf["_n"].to_numpy(np.int64), idf["iid"].to_numpy(np.int64),
-                           _matrix(idf["ivec"]), excluded, cosine, exclude_self)
+                           _matrix(idf["ivec"]), excluded, cosine, exclude_self, qden)
     return score
 
 
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
-          items_per_block: int = 8192, queries_per_block: int = 8192) -> DataFrame:
+          ratio: bool = False, items_per_block: int = 8192,
+          queries_per_block: int = 8192) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
     ``queries``: (qid bigint, qvec array<float|double>); ``items``: (iid
     bigint, ivec array<float|double>).  ``n`` is a number or a column of
     ``queries`` giving each query's own N.  ``exclude``: optional (qid, iid)
-    pairs that may not be returned.  Returns (qid, rank, iid, score double),
+    pairs that may not be returned.  With ``ratio`` the queries also carry
+    ``qden`` and the score is ``qvec.ivec / qden.ivec``.  Returns (qid, rank, iid, score double),
     rank from 1, score descending, ties to the smaller iid.
 
     Two counts size the blocks (catalogue and query counts only).
     """
     n_col = F.lit(int(n)) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
-    queries = queries.select("qid", "qvec", F.coalesce(n_col.cast("int"), F.lit(0)).alias("_n"))
+    extra = ["qden"] if ratio else []
+    queries = queries.select("qid", "qvec", *extra, F.coalesce(n_col.cast("int"), F.lit(0)).alias("_n"))
     items = items.select("iid", "ivec")
     n_items = items.count()
     n_queries = queries.count()
@@ -161,7 +171,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     q = q.repartition(parts, "_qb", "_ib")
     it = it.repartition(parts, "_qb", "_ib")
     scored = (q.groupBy("_qb", "_ib").cogroup(it.groupBy("_qb", "_ib"))
-              .applyInPandas(_block_scorer(cosine, exclude_self, with_ex), _OUT_SCHEMA))
+              .applyInPandas(_block_scorer(cosine, exclude_self, with_ex, ratio), _OUT_SCHEMA))
     if ib > 1:
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("iid"))
         scored = (scored.withColumn("rank", F.row_number().over(w))

@@ -255,3 +255,32 @@ HEAVY_HITTER_MOVIES_SQL = """
 SELECT movie_id, count(*) AS est_rows FROM ratings GROUP BY movie_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM ratings)
 """
+
+
+def recommend_by_content(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unseen movies per requesting user, scored by the user's genre affinities."""
+    from reelflow.operators import content as C
+    t = Tables(spark, root)
+    ratings = t.ratings
+    pairs = G.encode_genres(t.movies, t.genres).pairs
+    users = C.requesting_users_with_ratings(t.rec_requests, ratings)
+    return C.recommend_by_content(t.genres, t.movies, pairs, ratings, users, 10)
+
+
+RECOMMEND_BY_CONTENT_SQL = f"""
+WITH {_GENRE_PAIRS_CTE},
+u AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL),
+vr AS (SELECT r.user_id, r.movie_id, r.rating FROM ratings r JOIN u USING (user_id)
+       WHERE {_VALID.replace('rating', 'r.rating')}),
+aff AS (SELECT vr.user_id, mg.genre_id, avg(vr.rating) AS a FROM vr JOIN mg USING (movie_id)
+        GROUP BY vr.user_id, mg.genre_id),
+cand AS (SELECT u.user_id, m.movie_id FROM u CROSS JOIN (SELECT DISTINCT movie_id FROM movies) m
+         WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.movie_id = m.movie_id)),
+sc AS (SELECT c.user_id, c.movie_id, avg(aff.a) AS score
+       FROM cand c JOIN mg USING (movie_id)
+       JOIN aff ON aff.user_id = c.user_id AND aff.genre_id = mg.genre_id
+       GROUP BY c.user_id, c.movie_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS INTEGER)
+          AS rank FROM sc)
+SELECT user_id, rank, movie_id, score FROM r WHERE rank <= 10
+"""

@@ -102,3 +102,9 @@ def test_approx_quantiles_rank_error(spark):
         below = sum(c < value for c in counts)
         at_most = sum(c <= value for c in counts)
         assert below <= (p + 0.01) * n and at_most >= (p - 0.01) * n
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_recommend_by_content_matches_sql(spark, dataset):
+    root = data_root(dataset)
+    assert_same_rows(A.recommend_by_content(spark, root), root, A.RECOMMEND_BY_CONTENT_SQL)
