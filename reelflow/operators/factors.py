@@ -130,7 +130,7 @@ def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio
 
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
-          ratio: bool = False, items_per_block: int = 8192,
+          ratio: bool = False, grouped: bool = False, items_per_block: int = 8192,
           queries_per_block: int = 8192) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
@@ -138,17 +138,28 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     bigint, ivec array<float|double>).  ``n`` is a number or a column of
     ``queries`` giving each query's own N.  ``exclude``: optional (qid, iid)
     pairs that may not be returned.  With ``ratio`` the queries also carry
-    ``qden`` and the score is ``qvec.ivec / qden.ivec``.  Returns (qid, rank, iid, score double),
-    rank from 1, score descending, ties to the smaller iid.
-
-    Two counts size the blocks (catalogue and query counts only).
+    ``qden`` and the score is ``qvec.ivec / qden.ivec``.  With ``grouped``
+    both sides carry a ``_grp`` column and a query only meets the items of
+    its own groups (a query may sit in several groups; an item should sit
+    in one).  Returns (qid, rank, iid, score double), rank from 1, score
+    descending, ties to the smaller iid.
+
+    Block counts come from the sizes of the largest groups (whole-table
+    counts when ungrouped).
     """
     n_col = F.lit(int(n)) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
     extra = ["qden"] if ratio else []
-    queries = queries.select("qid", "qvec", *extra, F.coalesce(n_col.cast("int"), F.lit(0)).alias("_n"))
-    items = items.select("iid", "ivec")
-    n_items = items.count()
-    n_queries = queries.count()
+    # a fresh expression per side keeps the two sides' group columns distinct
+    # even when both descend from one table
+    grp = [(F.col("_grp") + F.lit(0)).alias("_grp")] if grouped else [F.lit(0).alias("_grp")]
+    queries = queries.select("qid", "qvec", *extra, *grp,
+                             F.coalesce(n_col.cast("int"), F.lit(0)).alias("_n"))
+    items = items.select("iid", "ivec", *grp)
+    if grouped:
+        n_items = items.groupBy("_grp").count().agg(F.max("count")).first()[0] or 0
+        n_queries = queries.groupBy("_grp").count().agg(F.max("count")).first()[0] or 0
+    else:
+        n_items, n_queries = items.count(), queries.count()
     ib = max(1, math.ceil(n_items / items_per_block))
     qb = max(1, math.ceil(n_queries / queries_per_block))
 
@@ -165,20 +176,28 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
         ex = (exclude.select("qid", "iid").withColumn("_ib", block("iid", ib))
               .groupBy("qid", "_ib").agg(F.collect_list("iid").alias("_ex")))
         q = q.join(ex, ["qid", "_ib"], "left")
-    # one partition per block pair; an explicit count keeps AQE from folding
-    # the CPU-heavy groups into a single task
+    keys = ["_grp", "_qb", "_ib"]
+    # an explicit partition count keeps AQE from folding the CPU-heavy
+    # block pairs into a single task
     parts = qb * ib
-    q = q.repartition(parts, "_qb", "_ib")
-    it = it.repartition(parts, "_qb", "_ib")
-    scored = (q.groupBy("_qb", "_ib").cogroup(it.groupBy("_qb", "_ib"))
+    if grouped:
+        parts *= int(spark_parallelism(queries))
+    q = q.repartition(parts, *keys)
+    it = it.repartition(parts, *keys)
+    scored = (q.groupBy(*keys).cogroup(it.groupBy(*keys))
               .applyInPandas(_block_scorer(cosine, exclude_self, with_ex, ratio), _OUT_SCHEMA))
-    if ib > 1:
+    if ib > 1 or grouped:
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("iid"))
         scored = (scored.withColumn("rank", F.row_number().over(w))
                   .where(F.col("rank") <= F.col("_n")))
     return scored.select("qid", "rank", "iid", "score")
 
 
+def spark_parallelism(df: DataFrame) -> int:
+    """The session's default parallelism (at least 1)."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def nest(ranked: DataFrame, key: str, member: str, score_type: str = "float") -> DataFrame:
     """(key, rank, member, score) rows -> one row per key with the ranked list."""
     item = F.struct(F.col(member), F.col("score").cast(score_type).alias("score"))

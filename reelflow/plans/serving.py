@@ -155,6 +155,12 @@ SELECT movie_id, rank, similar_id, similarity FROM r WHERE rank <= {config.N_SIM
 """
 
 
+def similar_movies_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Ten approximately most similar movies per movie (clustered, multi-probe search)."""
+    from reelflow.operators.neighbours import similar_movies_approx as search
+    return search(Tables(spark, root).item_factors, config.N_SIMILAR)
+
+
 def score_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating of every rating row whose user and movie have factors."""
     t = Tables(spark, root)

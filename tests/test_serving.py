@@ -72,3 +72,21 @@ def test_blocked_top_n_equals_single_block(spark):
     one = sorted(top_n(q, it, 7).collect())
     many = sorted(top_n(q, it, 7, items_per_block=16, queries_per_block=100).collect())
     assert one == many and len(one) == 7 * t.user_factors.count()
+
+
+def test_similar_movies_approx_recall(spark):
+    from reelflow.plans.serving import similar_movies, similar_movies_approx
+    root = data_root("sf0.01")
+    exact, approx = {}, {}
+    for r in similar_movies(spark, root).collect():
+        exact.setdefault(r.movie_id, set()).add(r.similar_id)
+    sims = {}
+    for r in similar_movies_approx(spark, root).collect():
+        approx.setdefault(r.movie_id, []).append(r.similar_id)
+        sims[(r.movie_id, r.similar_id)] = r.similarity
+    recall = sum(len(exact[m] & set(approx.get(m, []))) / len(exact[m]) for m in exact) / len(exact)
+    assert recall >= 0.8
+    assert all(m not in v and len(v) == len(set(v)) and len(v) <= 10 for m, v in approx.items())
+    exact_sims = {(r.movie_id, r.similar_id): r.similarity for r in similar_movies(spark, root).collect()}
+    shared = set(sims) & set(exact_sims)
+    assert shared and all(abs(sims[k] - exact_sims[k]) < 1e-9 for k in shared)
