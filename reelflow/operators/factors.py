@@ -131,7 +131,7 @@ def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
           ratio: bool = False, grouped: bool = False, items_per_block: int = 8192,
-          queries_per_block: int = 8192) -> DataFrame:
+          queries_per_block: int = 8192, n_queries: int | None = None) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
     ``queries``: (qid bigint, qvec array<float|double>); ``items``: (iid
@@ -145,7 +145,9 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     descending, ties to the smaller iid.
 
     Block counts come from the sizes of the largest groups (whole-table
-    counts when ungrouped).
+    counts when ungrouped).  Callers whose queries are expensive to compute
+    pass an upper bound ``n_queries`` so they are not evaluated just to be
+    counted.
     """
     n_col = F.lit(int(n)) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
     extra = ["qden"] if ratio else []
@@ -159,7 +161,8 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
         n_items = items.groupBy("_grp").count().agg(F.max("count")).first()[0] or 0
         n_queries = queries.groupBy("_grp").count().agg(F.max("count")).first()[0] or 0
     else:
-        n_items, n_queries = items.count(), queries.count()
+        n_items = items.count()
+        n_queries = queries.count() if n_queries is None else n_queries
     ib = max(1, math.ceil(n_items / items_per_block))
     qb = max(1, math.ceil(n_queries / queries_per_block))
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelflow.functions.ratings import rating_problem, utc_day
 from reelflow.operators.incremental import MovieStatsStore
 from reelflow.sources.keyed import KeyedTable
-from reelflow.streaming.store import BatchTable, batch_days
+from reelflow.streaming.store import BatchTable, batch_days, period_start
 
 DELIVERY_KEY = ["user_id", "movie_id", "rated_at", "rating"]
 
@@ -42,14 +42,16 @@ class RatingIngest:
     """foreachBatch processor: validate, quarantine, keep new deliveries, update stats."""
 
     def __init__(self, spark: SparkSession, movies: DataFrame | None, folder: str,
-                 with_stats: bool = False):
-        """``movies`` is the catalogue rows must belong to (None accepts any movie id)."""
+                 with_stats: bool = False, period: str = "day"):
+        """``movies`` is the catalogue rows must belong to (None accepts any movie id);
+        ``period`` is the partition grain of the clean and quarantine tables."""
         self.spark = spark
+        self.period = period
         self.known = (None if movies is None
                       else movies.select("movie_id", F.lit(True).alias("_known")).distinct())
         self.folder = folder.rstrip("/")
-        self.clean = BatchTable(spark, f"{self.folder}/clean", CLEAN_SCHEMA, "rated_day")
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA, "rated_day")
+        self.clean = BatchTable(spark, f"{self.folder}/clean", CLEAN_SCHEMA, "rated_period")
+        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA, "rated_period")
         self.stats = MovieStatsStore(spark, f"{self.folder}/movie_stats") if with_stats else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,15 +63,15 @@ class RatingIngest:
                   .withColumn("reason", F.coalesce(rating_problem("rating"),
                                                    F.when(F.col("_known").isNull(),
                                                           F.lit("unknown_movie"))))
-                  .withColumn("rated_day", utc_day("rated_at"))
+                  .withColumn("rated_period", period_start("rated_at", self.period))
                   .drop("_known")
                   .persist())
         try:
             self.quarantine.write(tagged.where(F.col("reason").isNotNull()), batch_id)
             deliveries = (tagged.where(F.col("reason").isNull())
-                          .groupBy(*DELIVERY_KEY, "rated_day")
+                          .groupBy(*DELIVERY_KEY, "rated_period")
                           .agg(F.min("ingested_at").alias("ingested_at")))
-            days = batch_days(deliveries, "rated_day")
+            days = batch_days(deliveries, "rated_period")
             earlier = self.clean.earlier(batch_id, days).select(*DELIVERY_KEY)
             new = deliveries.join(earlier, DELIVERY_KEY, "left_anti")
             self.clean.write(new, batch_id)
@@ -97,7 +99,8 @@ def is_late(max_delay_seconds: int = LATE_AFTER_SECONDS):
 
 
 def late_rating_counts(spark: SparkSession, feed: DataFrame, folder: str, checkpoint: str,
-                       max_delay_seconds: int = LATE_AFTER_SECONDS) -> StreamingQuery:
+                       max_delay_seconds: int = LATE_AFTER_SECONDS,
+                       period: str = "day") -> StreamingQuery:
     """Start the day-count aggregation; returns the running query.
 
     Counts per UTC day of rated_at are a streaming aggregation in update
@@ -107,7 +110,7 @@ def late_rating_counts(spark: SparkSession, feed: DataFrame, folder: str, checkp
     """
     folder = folder.rstrip("/")
     daily = KeyedTable(spark, f"{folder}/daily", "day")
-    late_rows = BatchTable(spark, f"{folder}/late", CLEAN_SCHEMA, "rated_day")
+    late_rows = BatchTable(spark, f"{folder}/late", CLEAN_SCHEMA, "rated_period")
     flagged = (feed.withColumn("_late", is_late(max_delay_seconds))
                .withColumn("day", utc_day("rated_at")))
     counts = flagged.groupBy("day").agg(F.count_if(~F.col("_late")).alias("on_time"),
@@ -117,7 +120,8 @@ def late_rating_counts(spark: SparkSession, feed: DataFrame, folder: str, checkp
         daily.upsert(batch.select("day", "on_time", "late"))
 
     def side(batch: DataFrame, batch_id: int) -> None:
-        late_rows.write(batch.where(F.col("_late")).withColumnRenamed("day", "rated_day"), batch_id)
+        late_rows.write(batch.where(F.col("_late"))
+                        .withColumn("rated_period", period_start("rated_at", period)), batch_id)
 
     side_query = (flagged.writeStream.foreachBatch(side)
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late")
