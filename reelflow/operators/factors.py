@@ -131,7 +131,7 @@ def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
           ratio: bool = False, grouped: bool = False, items_per_block: int = 8192,
-          queries_per_block: int = 8192, n_queries: int | None = None) -> DataFrame:
+          queries_per_block: int = 2048, n_queries: int | None = None) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
     ``queries``: (qid bigint, qvec array<float|double>); ``items``: (iid
@@ -166,11 +166,17 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     ib = max(1, math.ceil(n_items / items_per_block))
     qb = max(1, math.ceil(n_queries / queries_per_block))
 
+    # block ids are computed from the data (never constants), so the
+    # partitioning below is on the very column the co-group is keyed by and
+    # Spark adds no second shuffle
     def block(col: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(parts)).cast("int") if parts > 1 else F.lit(0)
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(parts)).cast("int")
 
     def replicate(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1))) if parts > 1 else F.lit(0)
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def block_pair(df: DataFrame) -> DataFrame:
+        return df.withColumn("_blk", (F.col("_grp") * qb + F.col("_qb")) * ib + F.col("_ib"))
 
     q = queries.withColumn("_qb", block("qid", qb)).withColumn("_ib", replicate(ib))
     it = items.withColumn("_ib", block("iid", ib)).withColumn("_qb", replicate(qb))
@@ -179,15 +185,14 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
         ex = (exclude.select("qid", "iid").withColumn("_ib", block("iid", ib))
               .groupBy("qid", "_ib").agg(F.collect_list("iid").alias("_ex")))
         q = q.join(ex, ["qid", "_ib"], "left")
-    keys = ["_grp", "_qb", "_ib"]
-    # an explicit partition count keeps AQE from folding the CPU-heavy
-    # block pairs into a single task
-    parts = qb * ib
-    if grouped:
-        parts *= int(spark_parallelism(queries))
-    q = q.repartition(parts, *keys)
-    it = it.repartition(parts, *keys)
-    scored = (q.groupBy(*keys).cogroup(it.groupBy(*keys))
+    # an explicit partition count keeps AQE from folding the CPU-heavy block
+    # pairs into a few tasks; several block pairs share a partition once there
+    # are more of them than a few per core
+    cap = 4 * spark_parallelism(queries)
+    parts = cap if grouped else min(qb * ib, cap)
+    q = block_pair(q).repartition(parts, "_blk")
+    it = block_pair(it).repartition(parts, "_blk")
+    scored = (q.groupBy("_blk").cogroup(it.groupBy("_blk"))
               .applyInPandas(_block_scorer(cosine, exclude_self, with_ex, ratio), _OUT_SCHEMA))
     if ib > 1 or grouped:
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("iid"))
