@@ -29,7 +29,7 @@ def _dense(entries: Column, size: int) -> Column:
     """Array of length ``size`` from (gidx, value) entries; missing positions are 0."""
     as_map = F.map_from_entries(entries)
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.coalesce(F.element_at(as_map, i), F.lit(0.0)))
+                       lambda i: F.coalesce(F.try_element_at(as_map, i), F.lit(0.0)))
 
 
 def recommend_by_content(genres: DataFrame, movies: DataFrame, movie_genres: DataFrame,

@@ -177,3 +177,48 @@ def test_answer_requests_splits_known_and_new(spark):
     for rid, r in reqs.items():
         if r.user_id not in known and r.terms is None:
             assert rid in quarantined
+
+
+def test_tune_and_test_keeps_the_test_part_out(spark):
+    root = data_root("sf0.001")
+    row = MD.tune_and_test(spark, root).first()
+    split = TR.split_ratings(Tables(spark, root).ratings)
+    train, test = TR.part(split, "train"), TR.part(split, "test")
+    assert row.test_scored + row.test_dropped == test.count()
+    grid = {(r.rank, r.reg_param): r.rmse for r in MD.grid_search(spark, root).collect()}
+    assert grid[(row.rank, row.reg_param)] == pytest.approx(row.validation_rmse)
+    assert row.validation_rmse == pytest.approx(min(grid.values()))
+    _, base, n = TR.mean_baseline(train, test, seen_only=True)
+    assert n == row.test_scored
+    assert row.test_rmse <= _bar(train.count()) * base
+
+
+def test_recommend_from_favourites_laws(spark):
+    t = Tables(spark, data_root("sf0.01"))
+    favourites = {r.movie_id for r in t.movies.where(F.col("title").like("%Lantern%")
+                                                     | F.col("title").like("%Harbor%")).collect()}
+    recs = NU.recommend_from_favourites(t.ratings, t.movies, ["Lantern", "Harbor"]).collect()
+    assert 0 < len(recs) <= 10
+    assert [r["rank"] for r in recs] == list(range(1, len(recs) + 1))
+    assert not favourites & {r.movie_id for r in recs}
+    scores = [r.score for r in recs]
+    assert all(a >= b for a, b in zip(scores, scores[1:]))
+    assert NU.highest_valid_rating(t.ratings) == 5.0
+
+
+def test_answer_requests_known_part_matches_sql(spark):
+    from .conftest import duckdb_rows, normalize_rows
+    root = data_root("odd")
+    t = Tables(spark, root)
+    answers = FI.answer_requests(t.rec_requests, t.movies, t.user_factors, t.item_factors).answers
+    got = normalize_rows(answers.where(F.col("source") == "known")
+                         .select("request_id", "rank", "movie_id", "score").collect())
+    want = normalize_rows(duckdb_rows(root, """
+        WITH r AS (SELECT DISTINCT request_id, user_id, n FROM rec_requests),
+        s AS (SELECT r.request_id, coalesce(r.n, 10) AS n, i.movie_id,
+                     CAST(list_dot_product(u.features, i.features) AS FLOAT) AS score
+              FROM r JOIN user_factors u USING (user_id) CROSS JOIN item_factors i),
+        k AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, movie_id) AS rk
+              FROM s)
+        SELECT request_id, rk, movie_id, score FROM k WHERE rk <= n"""))
+    assert got == want
