@@ -29,7 +29,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_CHUNK = 1024  # queries scored per matrix product inside a task
+SCORE_CELLS = 8_000_000  # scores held at once inside a task (64 MB of float64)
+MIN_QUERIES_PER_BLOCK = 1024
+MAX_QUERIES_PER_BLOCK = 262_144
 
 _OUT_SCHEMA = "qid bigint, iid bigint, score double, rank int, _n int"
 
@@ -67,9 +69,10 @@ def top_n_block(qids: np.ndarray, q: np.ndarray, ns: np.ndarray, iids: np.ndarra
         q = q / np.linalg.norm(q, axis=1, keepdims=True)
         v = v / np.linalg.norm(v, axis=1, keepdims=True)
     n_items = len(iids)
+    chunk = max(1, min(1024, SCORE_CELLS // max(1, n_items)))
     frames = []
-    for start in range(0, len(qids), QUERY_CHUNK):
-        end = min(start + QUERY_CHUNK, len(qids))
+    for start in range(0, len(qids), chunk):
+        end = min(start + chunk, len(qids))
         chunk_n = np.minimum(ns[start:end], n_items)
         k = int(chunk_n.max()) if end > start else 0
         if k <= 0 or n_items == 0:
@@ -130,8 +133,8 @@ def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio
 
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
-          ratio: bool = False, grouped: bool = False, items_per_block: int = 8192,
-          queries_per_block: int = 2048, n_queries: int | None = None) -> DataFrame:
+          ratio: bool = False, grouped: bool = False, items_per_block: int = 65_536,
+          queries_per_block: int | None = None, n_queries: int | None = None) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
     ``queries``: (qid bigint, qvec array<float|double>); ``items``: (iid
@@ -144,10 +147,15 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     in one).  Returns (qid, rank, iid, score double), rank from 1, score
     descending, ties to the smaller iid.
 
-    Block counts come from the sizes of the largest groups (whole-table
-    counts when ungrouped).  Callers whose queries are expensive to compute
-    pass an upper bound ``n_queries`` so they are not evaluated just to be
-    counted.
+    Block sizing.  Items are cut into blocks of at most ``items_per_block``;
+    queries into enough blocks to give every core about two block pairs, but
+    never fewer than 1,024 or more than 262,144 queries per block (or exactly
+    ``queries_per_block`` when given).  Each item is shuffled once per query
+    block and each query once per item block, so larger query blocks cut the
+    item replication while the core count keeps the work spread.  Block
+    counts come from the sizes of the largest groups (whole-table counts when
+    ungrouped); callers whose queries are expensive to compute pass an upper
+    bound ``n_queries`` so they are not evaluated just to be counted.
     """
     n_col = F.lit(int(n)) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
     extra = ["qden"] if ratio else []
@@ -164,7 +172,12 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
         n_items = items.count()
         n_queries = queries.count() if n_queries is None else n_queries
     ib = max(1, math.ceil(n_items / items_per_block))
-    qb = max(1, math.ceil(n_queries / queries_per_block))
+    if queries_per_block:
+        qb = max(1, math.ceil(n_queries / queries_per_block))
+    else:
+        wanted = math.ceil(2 * spark_parallelism(queries) / ib)
+        qb = max(1, math.ceil(n_queries / MAX_QUERIES_PER_BLOCK),
+                 min(wanted, math.ceil(n_queries / MIN_QUERIES_PER_BLOCK)))
 
     # block ids are computed from the data (never constants), so the
     # partitioning below is on the very column the co-group is keyed by and

@@ -194,8 +194,9 @@ def prepare_dataset(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
 
     Writes ``profiles`` (every rated catalogue movie with its statistics and
     link), ``movies`` (clean movies), ``ratings`` (clean ratings), ``users``
-    (user profiles) and ``report`` (row counts per stage), each overwritten
-    whole so a rerun gives the same tables.  With ``drop_orphans`` the clean
+    (user profiles), ``report`` (row counts per stage) and ``moments`` (the
+    mu and sigma that map z-scores back to stars), each overwritten whole so
+    a rerun gives the same tables.  With ``drop_orphans`` the clean
     ratings keep only movies that are clean movies.
 
     Ratings are scanned three times: once for the two moments, once for the
@@ -230,6 +231,8 @@ def prepare_dataset(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
 
     report = _report_from(spark, movies, ratings, profiles, clean_ratings, users, threshold)
     report.write.mode("overwrite").parquet(f"{out}/report")
+    (spark.createDataFrame([(std.mu, std.sigma)], "mu double, sigma double")
+     .write.mode("overwrite").parquet(f"{out}/moments"))
     return Prepared(spark.read.parquet(f"{out}/movies"), clean_ratings, users,
                     spark.read.parquet(f"{out}/report"), std.mu, std.sigma, out)
 
