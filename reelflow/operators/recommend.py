@@ -162,3 +162,38 @@ def recommendation_details(flat: DataFrame, movies: DataFrame, ratings: DataFram
     return (flat.join(details, "movie_id", "left")
             .select("user_id", "rank", "movie_id", "score", "title", "genres", "rating_count",
                     "rating_avg", "tmdb_id"))
+
+
+def similar_users(user_factors: DataFrame, n: int) -> DataFrame:
+    """(user_id, rank, similar_id, similarity): the n users with the most cosine-similar vectors.
+
+    The "people like you" list of a factor model; all-zero vectors take no
+    part, a user is never similar to itself, ties go to the smaller id.
+    """
+    vecs = user_factors.where(F.exists("features", lambda x: x != 0))
+    queries = vecs.select(F.col("user_id").alias("qid"), F.col("features").alias("qvec"))
+    items = vecs.select(F.col("user_id").alias("iid"), F.col("features").alias("ivec"))
+    ranked = top_n(queries, items, n, cosine=True, exclude_self=True)
+    return ranked.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("similar_id"),
+                         F.col("score").alias("similarity"))
+
+
+def catalogue_coverage(recommendations: DataFrame, movie_counts: DataFrame, bands) -> DataFrame:
+    """Per popularity band and overall: catalogue movies, how many are ever recommended, and the share.
+
+    ``recommendations`` holds (user_id, rank, movie_id) rows; ``movie_counts``
+    (movie_id, rating_count) for every catalogue movie (0 when unrated).  A
+    recommender that only ever suggests the most popular movies shows low
+    coverage in the lower bands.
+    """
+    from reelflow.operators.explore import band_of
+    shown = recommendations.select("movie_id").distinct().withColumn("_shown", F.lit(True))
+    banded = (movie_counts.join(shown, "movie_id", "left")
+              .select(band_of("rating_count", bands).alias("band"),
+                      F.coalesce("_shown", F.lit(False)).alias("_shown")))
+    agg = (banded.rollup("band")
+           .agg(F.count(F.lit(1)).alias("movies"), F.count_if("_shown").alias("recommended"),
+                F.grouping("band").alias("_total")))
+    return agg.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("band")).alias("band"),
+                      "movies", "recommended",
+                      (F.col("recommended") / F.col("movies")).alias("coverage"))

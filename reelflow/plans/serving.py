@@ -232,3 +232,48 @@ SELECT f.user_id, f.rank, f.movie_id, f.score, m.title, m.genres,
        coalesce(st.rating_count, 0) AS rating_count, st.rating_avg, l.tmdb_id
 FROM f LEFT JOIN movies m USING (movie_id) LEFT JOIN st USING (movie_id) LEFT JOIN links l USING (movie_id)
 """
+
+
+def similar_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most cosine-similar other users of every user with factors."""
+    return R.similar_users(Tables(spark, root).user_factors, config.N_SIMILAR)
+
+
+SIMILAR_USERS_SQL = f"""
+WITH v AS (SELECT user_id, features FROM user_factors WHERE list_dot_product(features, features) > 0),
+s AS (SELECT a.user_id, b.user_id AS similar_id,
+             list_cosine_similarity(CAST(a.features AS DOUBLE[]), CAST(b.features AS DOUBLE[])) AS similarity
+      FROM v a JOIN v b ON a.user_id <> b.user_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, similar_id)
+                     AS INTEGER) AS rank FROM s)
+SELECT user_id, rank, similar_id, similarity FROM r WHERE rank <= {config.N_SIMILAR}
+"""
+
+
+COVERAGE_BANDS = (("0", 0, 1), ("1-49", 1, 50), ("50-199", 50, 200), ("200+", 200, None))
+
+
+def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of catalogue movies that appear in some user's top-15, per popularity band."""
+    t = Tables(spark, root)
+    recs = R.recommend_ranked(t.user_factors, t.item_factors, N_KNOWN)
+    counts = t.ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
+    catalogue = (t.movies.select("movie_id").distinct().join(counts, "movie_id", "left")
+                 .select("movie_id", F.coalesce("rating_count", F.lit(0)).alias("rating_count")))
+    return R.catalogue_coverage(recs, catalogue, COVERAGE_BANDS)
+
+
+CATALOGUE_COVERAGE_SQL = f"""
+WITH s AS (SELECT u.user_id, i.movie_id, {_SCORES} AS score
+           FROM user_factors u CROSS JOIN item_factors i),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rk FROM s),
+shown AS (SELECT DISTINCT movie_id FROM r WHERE rk <= {N_KNOWN}),
+c AS (SELECT m.movie_id, coalesce(x.n, 0) AS rating_count, m.movie_id IN (SELECT movie_id FROM shown) AS sh
+      FROM (SELECT DISTINCT movie_id FROM movies) m
+      LEFT JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id) x USING (movie_id)),
+b AS (SELECT CASE WHEN rating_count < 1 THEN '0' WHEN rating_count < 50 THEN '1-49'
+                  WHEN rating_count < 200 THEN '50-199' ELSE '200+' END AS band, sh FROM c),
+g AS (SELECT band, count(*) AS movies, count(*) FILTER (WHERE sh) AS recommended FROM b GROUP BY band
+      UNION ALL SELECT 'all', count(*), count(*) FILTER (WHERE sh) FROM b)
+SELECT band, movies, recommended, recommended / movies AS coverage FROM g
+"""

@@ -90,3 +90,12 @@ def test_similar_movies_approx_recall(spark):
     exact_sims = {(r.movie_id, r.similar_id): r.similarity for r in similar_movies(spark, root).collect()}
     shared = set(sims) & set(exact_sims)
     assert shared and all(abs(sims[k] - exact_sims[k]) < 1e-9 for k in shared)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", [(S.similar_users, S.SIMILAR_USERS_SQL),
+                                     (S.catalogue_coverage, S.CATALOGUE_COVERAGE_SQL)],
+                         ids=["similar_users", "catalogue_coverage"])
+def test_added_jobs_match_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), root, sql)
