@@ -221,6 +221,34 @@ def top_tags_per_movie(tags: DataFrame, k: int = 3) -> DataFrame:
             .select("movie_id", "rank", "tag", "users"))
 
 
+def tag_relevance(tags: DataFrame) -> DataFrame:
+    """Per (movie, normalized tag): the share of the movie's taggers who used the tag.
+
+    ``taggers`` counts distinct users who gave the tag to the movie,
+    ``movie_taggers`` distinct users who gave the movie any non-empty tag, and
+    ``relevance`` is their ratio (in (0, 1]).
+
+    The tags are read once.  One shuffle by (movie, user) gathers each user's
+    tag set for a movie (bounded by that user's vocabulary); each set is then
+    exploded with one extra null entry that stands for "tagged the movie at
+    all", so a single partial count per (movie, tag) yields both numbers and a
+    movie tagged by a large share of users still spreads over many tasks.  The
+    per-movie window only sees the aggregated rows, one per distinct tag.
+    """
+    per_user = (tags.select("movie_id", "user_id", normalize_tag("tag").alias("tag"))
+                .where(F.col("tag").isNotNull() & F.col("movie_id").isNotNull()
+                       & F.col("user_id").isNotNull())
+                .groupBy("movie_id", "user_id").agg(F.collect_set("tag").alias("_tags")))
+    any_tag = F.array(F.lit(None).cast("string"))
+    counts = (per_user.select("movie_id", F.explode(F.concat(any_tag, "_tags")).alias("tag"))
+              .groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("taggers")))
+    movie_taggers = F.max(F.when(F.col("tag").isNull(), F.col("taggers"))).over(Window.partitionBy("movie_id"))
+    return (counts.withColumn("movie_taggers", movie_taggers)
+            .where(F.col("tag").isNotNull())
+            .select("movie_id", "tag", "taggers", "movie_taggers",
+                    (F.col("taggers") / F.col("movie_taggers")).alias("relevance")))
+
+
 # --------------------------------------------------------------------------
 # Activity over time
 # --------------------------------------------------------------------------
@@ -254,3 +282,48 @@ def trending_movies(ratings: DataFrame, week_end: dt.datetime, k: int = 20) -> D
     top = counts.orderBy(F.desc("recent"), F.asc("movie_id")).limit(k)
     w = Window.orderBy(F.desc("recent"), F.asc("movie_id"))
     return top.select(F.row_number().over(w).alias("rank"), "movie_id", "recent", "previous")
+
+
+def _month_index(day: Column) -> Column:
+    """Months since January of year 0 for a date, so month gaps are differences."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """Cohort retention: per month of first valid rating, the share active in each later month.
+
+    Every user belongs to the cohort of the UTC month of their first valid
+    rating.  For each cohort and each ``months_after`` from 0 up to the last
+    month of the feed, ``users`` counts cohort members with a valid rating in
+    that month, ``cohort_users`` the cohort's size and ``share`` their ratio;
+    months with no returning user appear with 0.
+
+    One shuffle by user carries each user's set of active months (a bounded
+    array: at most the months the feed spans, built partially on the map
+    side, so a very active user is not one large group); the rest is
+    calendar-sized (cohorts x months) and is checkpointed before the last
+    month is read, so the feed is scanned once.
+    """
+    month = _month_index(F.trunc(utc_day("rated_at"), "month"))
+    per_user = (ratings.where(is_valid_rating("rating") & F.col("rated_at").isNotNull()
+                              & F.col("user_id").isNotNull())
+                .groupBy("user_id").agg(F.collect_set(month).alias("_months")))
+    counts = (per_user.select(F.array_min("_months").alias("_first"), F.explode("_months").alias("_m"))
+              .groupBy("_first", (F.col("_m") - F.col("_first")).alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("users"))
+              .checkpoint(eager=True))
+    last = counts.agg(F.max(F.col("_first") + F.col("months_after"))).first()[0]
+    if last is None:
+        return counts.select(F.lit(None).cast("date").alias("cohort_month"),
+                             F.col("months_after").cast("int"), "users",
+                             F.col("users").alias("cohort_users"),
+                             F.lit(None).cast("double").alias("share")).limit(0)
+    cohorts = counts.where(F.col("months_after") == 0).select("_first", F.col("users").alias("cohort_users"))
+    grid = cohorts.select("_first", "cohort_users",
+                          F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("_first"))).alias("months_after"))
+    first_day = F.make_date((F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1))
+    return (grid.join(counts, ["_first", "months_after"], "left")
+            .select(first_day.alias("cohort_month"), F.col("months_after").cast("int"),
+                    F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+                    F.col("cohort_users").cast("bigint"),
+                    (F.coalesce("users", F.lit(0)) / F.col("cohort_users")).alias("share")))

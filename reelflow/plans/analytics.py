@@ -203,6 +203,25 @@ SELECT movie_id, rank, tag, users FROM r WHERE rank <= 3
 """
 
 
+def tag_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """Per (movie, normalized tag): share of the movie's distinct taggers who used the tag."""
+    return E.tag_relevance(Tables(spark, root).tags)
+
+
+TAG_RELEVANCE_SQL = r"""
+WITH n AS (
+  SELECT DISTINCT movie_id, user_id,
+         lower(regexp_replace(regexp_replace(tag, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS tag
+  FROM tags),
+t AS (SELECT * FROM n WHERE tag IS NOT NULL AND tag <> '' AND movie_id IS NOT NULL
+      AND user_id IS NOT NULL),
+pt AS (SELECT movie_id, tag, count(*) AS taggers FROM t GROUP BY movie_id, tag),
+pm AS (SELECT movie_id, count(DISTINCT user_id) AS movie_taggers FROM t GROUP BY movie_id)
+SELECT movie_id, tag, taggers, movie_taggers, taggers / movie_taggers AS relevance
+FROM pt JOIN pm USING (movie_id)
+"""
+
+
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: rating rows, distinct users and movies, mean valid rating."""
     return E.daily_activity(Tables(spark, root).ratings)
@@ -236,6 +255,29 @@ FROM c ORDER BY recent DESC, movie_id LIMIT 20
 """
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first valid rating: share of the cohort rating again in each later month."""
+    return E.user_retention(Tables(spark, root).ratings)
+
+
+USER_RETENTION_SQL = f"""
+WITH um AS (
+  SELECT DISTINCT user_id,
+         year(timezone('UTC', rated_at)) * 12 + month(timezone('UTC', rated_at)) - 1 AS m
+  FROM ratings WHERE {_VALID} AND rated_at IS NOT NULL AND user_id IS NOT NULL),
+f AS (SELECT user_id, min(m) AS first FROM um GROUP BY user_id),
+a AS (SELECT f.first, um.m - f.first AS k, count(*) AS users
+      FROM um JOIN f USING (user_id) GROUP BY 1, 2),
+c AS (SELECT first, users AS cohort_users FROM a WHERE k = 0),
+grid AS (SELECT first, cohort_users,
+                unnest(range(0, (SELECT max(m) FROM um) - first + 1)) AS k FROM c)
+SELECT make_date(CAST(first // 12 AS INTEGER), CAST(first % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       CAST(k AS INTEGER) AS months_after, coalesce(a.users, 0) AS users, cohort_users,
+       coalesce(a.users, 0) / cohort_users AS share
+FROM grid LEFT JOIN a USING (first, k)
+"""
+
+
 def approx_distinct_raters(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct raters per movie (within a few percent)."""
     return K.approx_distinct_raters(Tables(spark, root).ratings)

@@ -11,6 +11,7 @@ import datetime as dt
 
 import pytest
 
+from reelflow.operators import explore as E
 from reelflow.operators import prepare as P
 from reelflow.operators import quality as Q
 from reelflow.operators import search as S
@@ -146,3 +147,31 @@ def test_validation_reasons(spark):
     reasons = sorted(r.reason for r in checked.quarantined.collect())
     assert reasons == ["missing_rating", "missing_rating", "rating_off_grid", "rating_out_of_range",
                        "unknown_movie"]
+
+
+def test_tag_relevance_counts_distinct_taggers(spark):
+    rows = [(1, 10, "Funny"), (1, 10, " funny "), (2, 10, "FUNNY"), (2, 10, "dark"),
+            (3, 10, "   "), (3, 10, None), (4, 10, "Dark"), (1, 20, "slow  burn"), (1, 20, "slow burn")]
+    tags = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, tag string")
+    got = sorted(tuple(r) for r in E.tag_relevance(tags).collect())
+    # movie 10 has three taggers (user 3 gave only blank tags); spacing and case variants are one tag
+    assert got == [(10, "dark", 2, 3, 2 / 3), (10, "funny", 2, 3, 2 / 3), (20, "slow burn", 1, 1, 1.0)]
+
+
+def _at(y: int, m: int, d: int = 15) -> dt.datetime:
+    return dt.datetime(y, m, d, 12, tzinfo=dt.timezone.utc)
+
+
+def test_user_retention_fills_empty_months(spark):
+    rows = [(1, 1, 4.0, _at(2024, 1)), (1, 2, 4.0, _at(2024, 1)), (1, 3, 3.0, _at(2024, 3)),
+            (2, 1, 5.0, _at(2024, 1)), (2, 1, 5.0, _at(2024, 1)),
+            (3, 1, None, _at(2023, 12)), (3, 1, 7.0, _at(2023, 12)), (3, 2, 2.5, _at(2024, 2)),
+            (3, 2, 2.5, _at(2024, 3)), (4, 1, float("nan"), _at(2024, 3))]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    got = sorted((str(r.cohort_month), r.months_after, r.users, r.cohort_users, r.share)
+                 for r in E.user_retention(ratings).collect())
+    # user 3's December rows are invalid, so their cohort is February; user 4 has no valid rating
+    assert got == [("2024-01-01", 0, 2, 2, 1.0), ("2024-01-01", 1, 0, 2, 0.0), ("2024-01-01", 2, 1, 2, 0.5),
+                   ("2024-02-01", 0, 1, 1, 1.0), ("2024-02-01", 1, 1, 1, 1.0)]
+    empty = ratings.where("user_id = 4")
+    assert E.user_retention(empty).count() == 0

@@ -34,7 +34,9 @@ CASES = [
     (A.genre_stats, A.GENRE_STATS_SQL),
     (A.user_genre_affinity, A.USER_GENRE_AFFINITY_SQL),
     (A.top_tags_per_movie, A.TOP_TAGS_PER_MOVIE_SQL),
+    (A.tag_relevance, A.TAG_RELEVANCE_SQL),
     (A.daily_activity, A.DAILY_ACTIVITY_SQL),
+    (A.user_retention, A.USER_RETENTION_SQL),
     (A.trending_movies, A.TRENDING_MOVIES_SQL),
     (A.heavy_hitter_movies, A.HEAVY_HITTER_MOVIES_SQL),
 ]
