@@ -90,6 +90,11 @@ class RatingIngest:
     def result(self) -> DataFrame:
         return self.clean.read().select(*[f.name for f in CLEAN_SCHEMA.fields])
 
+    def compact(self, through: int) -> None:
+        """Fold the clean and quarantine batches up to committed batch ``through`` into snapshots."""
+        self.clean.compact(through)
+        self.quarantine.compact(through)
+
 
 LATE_AFTER_SECONDS = 48 * 3600
 

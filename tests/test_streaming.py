@@ -8,6 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from reelflow.streaming.ratings import RatingIngest, daily_counts, late_rating_counts
+from reelflow.streaming.store import BatchTable
 
 SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
           "ingested_at timestamp")
@@ -98,3 +99,44 @@ def test_late_counts_and_side_table(spark, tmp_path):
                       dt.date(2024, 2, 25): (0, 1)}
     late = spark.read.parquet(f"{folder}/late").where(F.col("user_id").isNotNull())
     assert sorted((r.user_id, r.movie_id) for r in late.collect()) == [(2, 10), (6, 11)]
+
+
+def test_compaction_keeps_every_row_once(spark, tmp_path):
+    schema = "k bigint, v string"
+    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, "day")
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema + ", day date")
+
+    table.write(batch([(1, "a", d1), (2, "b", d2)]), 0)
+    table.write(batch([(3, "c", d1)]), 1)
+    table.write(batch([(4, "d", d2)]), 2)
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert table.compacted_through() is None
+    assert table.compact(1) == 3
+    assert table.compacted_through() == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    assert table.compact(1) == 0  # already folded in
+    # a later batch lands after the snapshot, and lookups of other batches still see everything
+    table.write(batch([(5, "e", d1)]), 3)
+    assert sorted(r.k for r in table.earlier(3, [d1]).collect()) == [1, 3]
+    assert table.compact(3) == 5
+    assert sorted(r.k for r in table.read().collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.batch for r in table.read().collect()) == [0, 0, 1, 2, 3]
+
+
+def test_ingest_after_compaction_still_drops_redeliveries(spark, tmp_path):
+    movies = spark.createDataFrame([(10,), (11,), (12,)], "movie_id bigint")
+    whole = RatingIngest(spark, movies, str(tmp_path / "whole"))
+    whole.process(spark.createDataFrame([r for rows in feed_rows() for r in rows], SCHEMA), 0)
+    ingest = RatingIngest(spark, movies, str(tmp_path / "out"), with_stats=True)
+    batches = [spark.createDataFrame(rows, SCHEMA) for rows in feed_rows()]
+    ingest.process(batches[0], 0)
+    ingest.process(batches[1], 1)
+    ingest.compact(1)
+    # the last batch re-delivers a row of the first, which now lives only in the snapshot
+    ingest.process(batches[2], 2)
+    assert sorted(ingest.result().collect()) == sorted(whole.result().collect())
+    assert ingest.quarantine.read().count() == 3
+    assert {r.movie_id: r.ratings for r in ingest.stats.result().collect()} == {10: 3, 11: 1}
