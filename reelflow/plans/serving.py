@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.ratings import split_bucket, split_name
+from reelflow.operators import diversity as D
+from reelflow.operators import genres as G
 from reelflow.operators import recommend as R
 from reelflow.session import fresh_path
 from reelflow.sources import models as M
@@ -120,6 +122,14 @@ SELECT user_id, rank, movie_id, score FROM r WHERE rank <= {N_KNOWN}
 """
 
 
+def recommend_diverse(spark: SparkSession, root: str) -> DataFrame:
+    """Top-15 per requested known user with no genre holding more than half of the list."""
+    t = Tables(spark, root)
+    pairs = G.encode_genres(t.movies, t.genres).pairs
+    return D.recommend_diverse(t.user_factors, t.item_factors, pairs, requested_users(t), N_KNOWN,
+                               max_share=0.5)
+
+
 def audience_for_movies(spark: SparkSession, root: str) -> DataFrame:
     """The 15 users predicted to rate each of movies 1, 2, 3 and 999999999 highest."""
     t = Tables(spark, root)
