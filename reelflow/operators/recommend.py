@@ -8,7 +8,7 @@ exactly (as they do for factors on a coarse binary grid).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.functions.ratings import is_number, is_valid_rating
@@ -197,3 +197,52 @@ def catalogue_coverage(recommendations: DataFrame, movie_counts: DataFrame, band
     return agg.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("band")).alias("band"),
                       "movies", "recommended",
                       (F.col("recommended") / F.col("movies")).alias("coverage"))
+
+
+def _ideal_dcg(m: str) -> Column:
+    """Discounted gain of m hits in the first m places: sum of 1 / log2(i + 1), i = 1..m."""
+    return F.aggregate(F.sequence(F.lit(1), F.col(m)), F.lit(0.0),
+                       lambda acc, i: acc + 1.0 / F.log2(i + 1))
+
+
+def ranking_metrics(split: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                    k: int = 10, relevant_at: float = 4.0) -> DataFrame:
+    """Precision, recall and NDCG at k of the model's lists on the held-out test part.
+
+    ``split`` is the tagged feed of :func:`reelflow.operators.training.split_ratings`.
+    A test pair is relevant when its rating is a valid star value of at least
+    ``relevant_at`` and the movie has factors.  Every user with factors and a
+    relevant test movie is evaluated: the model's top-k movies, leaving out
+    the movies the user rated in the training or validation part, are compared
+    with the relevant ones.  Per user: precision = hits / k, recall = hits /
+    relevant, NDCG = sum over hits of 1 / log2(rank + 1) divided by its best
+    possible value.  One row: k, users evaluated and the three means.
+
+    The lists come from the blocked exact top-N kernel with the seen movies
+    masked inside it; hits are an equi-join, and every per-user figure is a
+    partial aggregation, so nothing about one user is gathered in one place.
+    """
+    known_items = item_factors.select("movie_id")
+    relevant = (split.where((F.col("split") == "test") & is_valid_rating("rating")
+                            & (F.col("rating") >= relevant_at))
+                .select("user_id", "movie_id").distinct()
+                .join(known_items, "movie_id", "left_semi"))
+    per_user = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rel"))
+    evaluated = user_factors.join(per_user.select("user_id"), "user_id", "left_semi")
+    seen = (split.where(F.col("split") != "test").select("user_id", "movie_id")
+            .join(per_user.select("user_id"), "user_id", "left_semi").distinct())
+    recs = recommend_ranked(evaluated, item_factors, k, exclude=seen)
+    hits = (recs.join(relevant, ["user_id", "movie_id"], "inner")
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits"),
+                                    F.sum(1.0 / F.log2(F.col("rank") + 1)).alias("_dcg")))
+    scored = (per_user.join(evaluated.select("user_id"), "user_id", "left_semi")
+              .join(hits, "user_id", "left")
+              .select(F.coalesce("_hits", F.lit(0)).alias("_hits"),
+                      F.coalesce("_dcg", F.lit(0.0)).alias("_dcg"), "_rel",
+                      F.least(F.col("_rel"), F.lit(k)).alias("_best")))
+    return scored.agg(
+        F.lit(k).alias("k"),
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.col("_hits") / F.lit(k)).alias("precision"),
+        F.avg(F.col("_hits") / F.col("_rel")).alias("recall"),
+        F.avg(F.col("_dcg") / _ideal_dcg("_best")).alias("ndcg"))

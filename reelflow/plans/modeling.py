@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import foldin as FI
 from reelflow.operators import newuser as NU
+from reelflow.operators import recommend as R
 from reelflow.operators import training as TR
 from reelflow.session import fresh_path
 from reelflow.sources.tables import Tables
@@ -53,6 +54,36 @@ FROM s WHERE split = 'validation'
 """
 
 
+def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and NDCG at 10 of the stored factors' lists on the test part."""
+    t = Tables(spark, root)
+    return R.ranking_metrics(TR.split_ratings(t.ratings), t.user_factors, t.item_factors, k=10,
+                             relevant_at=4.0)
+
+
+RANKING_METRICS_SQL = f"""
+WITH {_SPLIT_CTE},
+rel AS (SELECT DISTINCT user_id, movie_id FROM s
+        WHERE split = 'test' AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)
+          AND rating >= 4.0 AND movie_id IN (SELECT movie_id FROM item_factors)),
+pu AS (SELECT user_id, count(*) AS rel FROM rel
+       WHERE user_id IN (SELECT user_id FROM user_factors) GROUP BY user_id),
+seen AS (SELECT DISTINCT user_id, movie_id FROM s WHERE split <> 'test'),
+sc AS (SELECT u.user_id, i.movie_id, CAST(list_dot_product(u.features, i.features) AS FLOAT) AS score
+       FROM user_factors u JOIN pu USING (user_id) CROSS JOIN item_factors i
+       WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = u.user_id AND x.movie_id = i.movie_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM sc),
+h AS (SELECT user_id, count(*) AS hits, sum(1 / log2(rank + 1)) AS dcg
+      FROM r JOIN rel USING (user_id, movie_id) WHERE rank <= 10 GROUP BY user_id),
+per AS (SELECT coalesce(h.hits, 0) AS hits, coalesce(h.dcg, 0) AS dcg, pu.rel,
+               list_sum(list_transform(range(1, least(pu.rel, 10) + 1), lambda i: 1 / log2(i + 1))) AS idcg
+        FROM pu LEFT JOIN h USING (user_id))
+SELECT 10 AS k, count(*) AS users, avg(hits / 10) AS precision, avg(hits / rel) AS recall,
+       avg(dcg / idcg) AS ndcg
+FROM per
+"""
+
+
 def als_train(spark: SparkSession, root: str) -> DataFrame:
     """Factors of the rank-20 ALS model fitted on the training part."""
     train = TR.part(TR.split_ratings(Tables(spark, root).ratings), "train")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import foldin as FI
 from reelflow.operators import newuser as NU
+from reelflow.operators import recommend as R
 from reelflow.operators import training as TR
 from reelflow.operators.ordering import global_rank
 from reelflow.operators.search import match_terms
@@ -21,8 +22,9 @@ from .conftest import assert_same_rows, data_root
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [(MD.split_ratings, MD.SPLIT_RATINGS_SQL),
-                                     (MD.baseline_rmse, MD.BASELINE_RMSE_SQL)],
-                         ids=["split_ratings", "baseline_rmse"])
+                                     (MD.baseline_rmse, MD.BASELINE_RMSE_SQL),
+                                     (MD.ranking_metrics, MD.RANKING_METRICS_SQL)],
+                         ids=["split_ratings", "baseline_rmse", "ranking_metrics"])
 def test_job_matches_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), root, sql)
@@ -222,3 +224,19 @@ def test_answer_requests_known_part_matches_sql(spark):
               FROM s)
         SELECT request_id, rk, movie_id, score FROM k WHERE rk <= n"""))
     assert got == want
+
+
+def test_ranking_metrics_by_hand(spark):
+    # one-dimensional factors: user 1 ranks movies 3, 1, 4, 2; movie 3 was seen in training
+    uf = spark.createDataFrame([(1, [1.0]), (2, [1.0])], "user_id bigint, features array<float>")
+    itf = spark.createDataFrame([(1, [3.0]), (2, [1.0]), (3, [4.0]), (4, [2.0])],
+                                "movie_id bigint, features array<float>")
+    split = spark.createDataFrame(
+        [(1, 3, 5.0, "train"), (1, 1, 4.5, "test"), (1, 2, 4.0, "test"), (1, 4, 3.5, "test"),
+         (2, 1, 2.0, "test"), (3, 1, 5.0, "test"), (1, 9, 5.0, "test")],
+        "user_id bigint, movie_id bigint, rating double, split string")
+    row = R.ranking_metrics(split, uf, itf, k=2).first()
+    # user 2 has no relevant test movie, user 3 no factors, movie 9 no factors: only user 1 counts
+    assert (row.k, row.users) == (2, 1)
+    assert row.precision == pytest.approx(0.5) and row.recall == pytest.approx(0.5)
+    assert row.ndcg == pytest.approx(1.0 / (1.0 + 1.0 / np.log2(3)))
