@@ -54,6 +54,28 @@ FROM s WHERE split = 'validation'
 """
 
 
+def bias_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Error on the validation part of mean + movie bias + user bias fitted on the training part."""
+    split = TR.split_ratings(Tables(spark, root).ratings)
+    mean, err, rows = TR.bias_baseline(TR.part(split, "train"), TR.part(split, "validation"))
+    return spark.createDataFrame([(mean, err, rows)], "train_mean double, rmse double, rows bigint")
+
+
+BIAS_BASELINE_RMSE_SQL = f"""
+WITH {_SPLIT_CTE},
+tr AS (SELECT * FROM s WHERE split = 'train'),
+m AS (SELECT avg(rating) AS mu FROM tr),
+bi AS (SELECT movie_id, sum(rating - (SELECT mu FROM m)) / (count(*) + 25.0) AS bi
+       FROM tr GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - (SELECT mu FROM m) - bi) / (count(*) + 10.0) AS bu
+       FROM tr JOIN bi USING (movie_id) GROUP BY user_id),
+e AS (SELECT v.rating - (SELECT mu FROM m) - coalesce(bu.bu, 0) - coalesce(bi.bi, 0) AS e
+      FROM s v LEFT JOIN bu USING (user_id) LEFT JOIN bi USING (movie_id)
+      WHERE v.split = 'validation')
+SELECT (SELECT mu FROM m) AS train_mean, sqrt(avg(e * e)) AS rmse, count(*) AS rows FROM e
+"""
+
+
 def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall and NDCG at 10 of the stored factors' lists on the test part."""
     t = Tables(spark, root)

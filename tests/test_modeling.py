@@ -23,8 +23,9 @@ from .conftest import assert_same_rows, data_root
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [(MD.split_ratings, MD.SPLIT_RATINGS_SQL),
                                      (MD.baseline_rmse, MD.BASELINE_RMSE_SQL),
+                                     (MD.bias_baseline_rmse, MD.BIAS_BASELINE_RMSE_SQL),
                                      (MD.ranking_metrics, MD.RANKING_METRICS_SQL)],
-                         ids=["split_ratings", "baseline_rmse", "ranking_metrics"])
+                         ids=["split_ratings", "baseline_rmse", "bias_baseline_rmse", "ranking_metrics"])
 def test_job_matches_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), root, sql)
@@ -240,3 +241,14 @@ def test_ranking_metrics_by_hand(spark):
     assert (row.k, row.users) == (2, 1)
     assert row.precision == pytest.approx(0.5) and row.recall == pytest.approx(0.5)
     assert row.ndcg == pytest.approx(1.0 / (1.0 + 1.0 / np.log2(3)))
+
+
+def test_bias_baseline_by_hand(spark):
+    schema = "user_id bigint, movie_id bigint, rating double"
+    train = spark.createDataFrame([(1, 1, 5.0), (2, 1, 3.0), (1, 2, 1.0)], schema)
+    rows = spark.createDataFrame([(2, 2, 2.0), (9, 9, 3.0)], schema)
+    mean, err, n = TR.bias_baseline(train, rows, user_reg=1.0, movie_reg=1.0)
+    # mean 3; movie biases 1: (2 + 0) / 3, 2: -2 / 2; user 2: (0 - 2/3) / 2; unknown pairs get the mean
+    b2, u2 = -1.0, -1 / 3
+    assert mean == pytest.approx(3.0) and n == 2
+    assert err == pytest.approx(np.sqrt(((2.0 - (3.0 + u2 + b2)) ** 2 + 0.0) / 2))
