@@ -20,8 +20,15 @@ from reelflow.operators.explore import user_genre_affinity
 from reelflow.operators.factors import top_n
 
 
+MAX_DENSE_GENRES = 1_024
+
+
 def genre_index(genres: DataFrame) -> DataFrame:
-    """(genre_id, gidx): a dense 0-based position per genre of the fixed dimension."""
+    """(genre_id, gidx): a dense 0-based position per genre.
+
+    The numbering is one ordered window over the whole dimension, which
+    callers bound to ``MAX_DENSE_GENRES`` rows first.
+    """
     return genres.select("genre_id", (F.dense_rank().over(Window.orderBy("genre_id")) - 1).alias("gidx"))
 
 
@@ -39,8 +46,10 @@ def recommend_by_content(genres: DataFrame, movies: DataFrame, movie_genres: Dat
     ``users`` names the requesting users; users without valid ratings get no
     rows, as do candidates none of whose genres has an affinity.
     """
-    index = F.broadcast(genre_index(genres))  # fixed 20-row dimension
     size = genres.count()
+    if size > MAX_DENSE_GENRES:
+        raise ValueError(f"{size} genres: the dense affinity vectors suit at most {MAX_DENSE_GENRES}")
+    index = F.broadcast(genre_index(genres))  # bounded by the check above
     wanted = users.select("user_id").distinct()
     user_ratings = ratings.join(wanted, "user_id", "left_semi")
     aff = user_genre_affinity(movie_genres, user_ratings).join(index, "genre_id")
