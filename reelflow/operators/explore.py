@@ -74,6 +74,7 @@ def popularity_buckets(spark: SparkSession, stats: DataFrame) -> DataFrame:
     """Rated movies per rating-count band; all four bands, zero when empty."""
     counts = stats.groupBy(band_of("rating_count", POPULARITY_BANDS).alias("band")).count()
     labels = _labels(spark, [b[0] for b in POPULARITY_BANDS], "band")
+    # one row per band label (four): a bounded broadcast
     return (labels.join(F.broadcast(counts), "band", "left").orderBy("_order")
             .select("band", F.coalesce("count", F.lit(0)).cast("bigint").alias("movies")))
 
@@ -122,6 +123,7 @@ def _banded_relation(spark: SparkSession, stats: DataFrame, measure: str, bands)
                      "movies", "mean_rating_avg",
                      F.when(F.col("_pairs") >= 2, F.col("_corr")).alias("correlation"))
     labels = _labels(spark, [b[0] for b in bands] + ["all"], "band")
+    # one row per band label plus the total: a bounded broadcast
     return (labels.join(F.broadcast(agg), "band", "left").orderBy("_order")
             .select("band", F.coalesce("movies", F.lit(0)).cast("bigint").alias("movies"),
                     "mean_rating_avg", "correlation"))
