@@ -189,6 +189,39 @@ def genre_stats(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame)
                     "avg_rating"))
 
 
+def genre_trends(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per UTC year of rated_at and genre: valid ratings, their mean and share of the year.
+
+    ``share`` divides by every valid rating of the year (movies outside the
+    catalogue or without a genre included); a movie with several genres
+    counts for each, so a year's shares can add up to more than one.
+
+    The feed is read once and reduced to one (count, sum) row per (movie,
+    year).  Each such row is exploded over the movie's genre ids plus one
+    null entry standing for "any movie", so one partial aggregation per
+    (year, genre) yields the genre figures and the year totals together; the
+    per-year window then only sees those aggregated rows.
+    """
+    per_movie_year = (ratings.where(is_valid_rating("rating") & F.col("rated_at").isNotNull())
+                      .groupBy("movie_id", F.year(utc_day("rated_at")).alias("year"))
+                      .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
+    genre_sets = movie_genres.groupBy("movie_id").agg(F.collect_set(F.col("genre_id").cast("bigint")).alias("_g"))
+    any_movie = F.array(F.lit(None).cast("bigint"))
+    spread = (per_movie_year.join(genre_sets, "movie_id", "left")
+              .select("year", "_n", "_s",
+                      F.explode(F.concat(any_movie, F.coalesce("_g", F.array().cast("array<bigint>"))))
+                      .alias("genre_id")))
+    per_genre = spread.groupBy("year", "genre_id").agg(F.sum("_n").alias("ratings"),
+                                                       F.sum("_s").alias("_s"))
+    year_total = F.max(F.when(F.col("genre_id").isNull(), F.col("ratings"))).over(Window.partitionBy("year"))
+    names = genres.select(F.col("genre_id").cast("bigint").alias("genre_id"), "name")
+    return (per_genre.withColumn("_total", year_total).where(F.col("genre_id").isNotNull())
+            .join(names, "genre_id", "inner")
+            .select("year", "genre_id", "name", "ratings",
+                    (F.col("_s") / F.col("ratings")).alias("avg_rating"),
+                    (F.col("ratings") / F.col("_total")).alias("share")))
+
+
 def user_genre_affinity(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per (user, genre): valid ratings on movies of the genre and their mean.
 

@@ -171,6 +171,25 @@ FROM genres g LEFT JOIN gm USING (genre_id) LEFT JOIN gr USING (genre_id)
 """
 
 
+def genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and genre: valid ratings, mean rating and share of the year's valid ratings."""
+    t = Tables(spark, root)
+    pairs = G.encode_genres(t.movies, t.genres).pairs
+    return E.genre_trends(t.genres, pairs, t.ratings)
+
+
+GENRE_TRENDS_SQL = f"""
+WITH {_GENRE_PAIRS_CTE},
+v AS (SELECT movie_id, year(timezone('UTC', rated_at)) AS year, rating FROM ratings
+      WHERE {_VALID} AND rated_at IS NOT NULL),
+yt AS (SELECT year, count(*) AS total FROM v GROUP BY year),
+gy AS (SELECT v.year, mg.genre_id, count(*) AS ratings, avg(v.rating) AS avg_rating
+       FROM v JOIN mg USING (movie_id) GROUP BY v.year, mg.genre_id)
+SELECT gy.year, gy.genre_id, g.name, gy.ratings, gy.avg_rating, gy.ratings / yt.total AS share
+FROM gy JOIN yt USING (year) JOIN genres g USING (genre_id)
+"""
+
+
 def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, genre): valid ratings on the genre's movies and their mean."""
     t = Tables(spark, root)
