@@ -236,6 +236,31 @@ def user_genre_affinity(movie_genres: DataFrame, ratings: DataFrame) -> DataFram
             .agg(F.sum("_n").alias("ratings"), (F.sum("_s") / F.sum("_n")).alias("avg_rating")))
 
 
+def user_genre_breadth(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user: how widely their valid ratings spread over genres.
+
+    From the (user, genre) counts of :func:`user_genre_affinity`: ``genres``
+    rated, ``genre_ratings`` (a movie counts once per genre), the Shannon
+    ``entropy`` in bits of the genre distribution, and the ``top_genre_id``
+    with its ``top_share`` (ties to the smaller genre id).  Entropy is
+    ``log2 T - sum(c * log2 c) / T``, so it is one partial aggregation per
+    user, like the other figures.
+    """
+    counts = user_genre_affinity(movie_genres, ratings).select(
+        "user_id", F.col("genre_id").cast("bigint").alias("genre_id"), F.col("ratings").alias("c"))
+    per_user = counts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("genres"),
+        F.sum("c").alias("genre_ratings"),
+        F.sum(F.col("c") * F.log2("c")).alias("_clogc"),
+        F.max(F.struct(F.col("c"), (-F.col("genre_id")).alias("_neg"))).alias("_top"))
+    total = F.col("genre_ratings")
+    return per_user.select(
+        "user_id", "genres", "genre_ratings",
+        F.greatest(F.log2(total) - F.col("_clogc") / total, F.lit(0.0)).alias("entropy"),
+        (-F.col("_top._neg")).alias("top_genre_id"),
+        (F.col("_top.c") / total).alias("top_share"))
+
+
 # --------------------------------------------------------------------------
 # Tags
 # --------------------------------------------------------------------------

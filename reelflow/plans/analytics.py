@@ -205,6 +205,29 @@ GROUP BY r.user_id, mg.genre_id
 """
 
 
+def user_genre_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: genres rated, genre entropy in bits and the most rated genre's share."""
+    t = Tables(spark, root)
+    pairs = G.encode_genres(t.movies, t.genres).pairs
+    return E.user_genre_breadth(pairs, t.ratings)
+
+
+USER_GENRE_BREADTH_SQL = f"""
+WITH {_GENRE_PAIRS_CTE},
+c AS (SELECT r.user_id, mg.genre_id, count(*) AS c
+      FROM ratings r JOIN mg USING (movie_id) WHERE {_VALID.replace('rating', 'r.rating')}
+      GROUP BY r.user_id, mg.genre_id),
+t AS (SELECT user_id, sum(c) AS total FROM c GROUP BY user_id),
+top AS (SELECT user_id, genre_id, c,
+               row_number() OVER (PARTITION BY user_id ORDER BY c DESC, genre_id) AS k FROM c)
+SELECT t.user_id, (SELECT count(*) FROM c WHERE c.user_id = t.user_id) AS genres, t.total AS genre_ratings,
+       greatest(-(SELECT sum((c.c / t.total) * log2(c.c / t.total)) FROM c WHERE c.user_id = t.user_id), 0.0)
+         AS entropy,
+       top.genre_id AS top_genre_id, top.c / t.total AS top_share
+FROM t JOIN top ON top.user_id = t.user_id AND top.k = 1
+"""
+
+
 def top_tags_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """The three normalized tags most users gave each movie."""
     return E.top_tags_per_movie(Tables(spark, root).tags)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from reelflow.operators import explore as E
@@ -175,3 +176,17 @@ def test_user_retention_fills_empty_months(spark):
                    ("2024-02-01", 0, 1, 1, 1.0), ("2024-02-01", 1, 1, 1, 1.0)]
     empty = ratings.where("user_id = 4")
     assert E.user_retention(empty).count() == 0
+
+
+def test_user_genre_breadth_by_hand(spark):
+    pairs = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 30)], "movie_id bigint, genre_id int")
+    rows = [(1, 1, 4.0), (1, 2, 3.0), (1, 3, 5.0), (1, 3, 5.0), (2, 2, 4.0), (2, 9, 4.0), (3, 1, None)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = {r.user_id: tuple(r)[1:] for r in E.user_genre_breadth(pairs, ratings).collect()}
+    # user 1: genre 10 twice, 20 once, 30 twice -> ties between 10 and 30 go to 10
+    p = [2 / 5, 1 / 5, 2 / 5]
+    assert got[1][:2] == (3, 5) and got[1][3:] == (10, 2 / 5)
+    assert got[1][2] == pytest.approx(-sum(x * np.log2(x) for x in p))
+    # user 2 rated one genre (movie 9 has none): zero entropy; user 3 has no valid rating
+    assert got[2] == (1, 1, 0.0, 10, 1.0)
+    assert 3 not in got

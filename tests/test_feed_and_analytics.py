@@ -34,6 +34,7 @@ CASES = [
     (A.genre_stats, A.GENRE_STATS_SQL),
     (A.user_genre_affinity, A.USER_GENRE_AFFINITY_SQL),
     (A.genre_trends, A.GENRE_TRENDS_SQL),
+    (A.user_genre_breadth, A.USER_GENRE_BREADTH_SQL),
     (A.top_tags_per_movie, A.TOP_TAGS_PER_MOVIE_SQL),
     (A.tag_relevance, A.TAG_RELEVANCE_SQL),
     (A.daily_activity, A.DAILY_ACTIVITY_SQL),
