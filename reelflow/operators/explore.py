@@ -205,7 +205,8 @@ def genre_trends(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame)
     per_movie_year = (ratings.where(is_valid_rating("rating") & F.col("rated_at").isNotNull())
                       .groupBy("movie_id", F.year(utc_day("rated_at")).alias("year"))
                       .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
-    genre_sets = movie_genres.groupBy("movie_id").agg(F.collect_set(F.col("genre_id").cast("bigint")).alias("_g"))
+    genre_sets = (movie_genres.groupBy("movie_id")
+                  .agg(F.collect_set(F.col("genre_id").cast("bigint")).alias("_g")))
     any_movie = F.array(F.lit(None).cast("bigint"))
     spread = (per_movie_year.join(genre_sets, "movie_id", "left")
               .select("year", "_n", "_s",
@@ -302,7 +303,8 @@ def tag_relevance(tags: DataFrame) -> DataFrame:
     any_tag = F.array(F.lit(None).cast("string"))
     counts = (per_user.select("movie_id", F.explode(F.concat(any_tag, "_tags")).alias("tag"))
               .groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("taggers")))
-    movie_taggers = F.max(F.when(F.col("tag").isNull(), F.col("taggers"))).over(Window.partitionBy("movie_id"))
+    movie_taggers = (F.max(F.when(F.col("tag").isNull(), F.col("taggers")))
+                     .over(Window.partitionBy("movie_id")))
     return (counts.withColumn("movie_taggers", movie_taggers)
             .where(F.col("tag").isNotNull())
             .select("movie_id", "tag", "taggers", "movie_taggers",
@@ -379,8 +381,8 @@ def user_retention(ratings: DataFrame) -> DataFrame:
                              F.col("users").alias("cohort_users"),
                              F.lit(None).cast("double").alias("share")).limit(0)
     cohorts = counts.where(F.col("months_after") == 0).select("_first", F.col("users").alias("cohort_users"))
-    grid = cohorts.select("_first", "cohort_users",
-                          F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("_first"))).alias("months_after"))
+    months = F.sequence(F.lit(0), F.lit(last) - F.col("_first"))
+    grid = cohorts.select("_first", "cohort_users", F.explode(months).alias("months_after"))
     first_day = F.make_date((F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1))
     return (grid.join(counts, ["_first", "months_after"], "left")
             .select(first_day.alias("cohort_month"), F.col("months_after").cast("int"),
