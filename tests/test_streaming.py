@@ -7,9 +7,13 @@ import time
 
 from pyspark.sql import functions as F
 
+from reelflow.sources.tables import Tables
 from reelflow.streaming.ratings import RatingIngest, daily_counts, late_rating_counts
+from reelflow.streaming.requests import RequestAnswering
 from reelflow.streaming.store import BatchTable
 
+from .conftest import data_root
+
 SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
           "ingested_at timestamp")
 T0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -140,3 +144,20 @@ def test_ingest_after_compaction_still_drops_redeliveries(spark, tmp_path):
     assert sorted(ingest.result().collect()) == sorted(whole.result().collect())
     assert ingest.quarantine.read().count() == 3
     assert {r.movie_id: r.ratings for r in ingest.stats.result().collect()} == {10: 3, 11: 1}
+
+
+def test_request_answers_survive_compaction_and_redelivery(spark, tmp_path):
+    t = Tables(spark, data_root("sf0.001"))
+    reqs = t.rec_requests
+    parts = [reqs.where(F.col("request_id") % 3 == k) for k in range(3)]
+    whole = RequestAnswering(spark, t.movies, t.user_factors, t.item_factors, str(tmp_path / "whole"))
+    whole.process(reqs, 0)
+    cut = RequestAnswering(spark, t.movies, t.user_factors, t.item_factors, str(tmp_path / "cut"))
+    cut.process(parts[0], 0)
+    cut.process(parts[1], 1)
+    cut.compact(1)
+    # the first part arrives again after compaction: its ids are known only to the snapshot
+    cut.process(parts[0], 2)
+    cut.process(parts[2], 3)
+    assert sorted(cut.result().collect()) == sorted(whole.result().collect())
+    assert cut.quarantine.read().count() == whole.quarantine.read().count()
