@@ -294,7 +294,9 @@ def tag_relevance(tags: DataFrame) -> DataFrame:
     exploded with one extra null entry that stands for "tagged the movie at
     all", so a single partial count per (movie, tag) yields both numbers and a
     movie tagged by a large share of users still spreads over many tasks.  The
-    per-movie window only sees the aggregated rows, one per distinct tag.
+    null-tag rows (one per movie) then meet the tag rows in an equi-join on
+    movie_id, which AQE broadcasts or skew-splits, so a movie with very many
+    distinct tags is not sorted in one task; both sides reuse one shuffle.
     """
     per_user = (tags.select("movie_id", "user_id", normalize_tag("tag").alias("tag"))
                 .where(F.col("tag").isNotNull() & F.col("movie_id").isNotNull()
@@ -303,10 +305,8 @@ def tag_relevance(tags: DataFrame) -> DataFrame:
     any_tag = F.array(F.lit(None).cast("string"))
     counts = (per_user.select("movie_id", F.explode(F.concat(any_tag, "_tags")).alias("tag"))
               .groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("taggers")))
-    movie_taggers = (F.max(F.when(F.col("tag").isNull(), F.col("taggers")))
-                     .over(Window.partitionBy("movie_id")))
-    return (counts.withColumn("movie_taggers", movie_taggers)
-            .where(F.col("tag").isNotNull())
+    totals = counts.where(F.col("tag").isNull()).select("movie_id", F.col("taggers").alias("movie_taggers"))
+    return (counts.where(F.col("tag").isNotNull()).join(totals, "movie_id", "inner")
             .select("movie_id", "tag", "taggers", "movie_taggers",
                     (F.col("taggers") / F.col("movie_taggers")).alias("relevance")))
 
