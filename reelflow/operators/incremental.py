@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.functions.ratings import is_valid_rating
+from reelflow.functions.ratings import is_valid_rating, utc_day
 
 STATE_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double, last_rated_at timestamp"
 
@@ -92,3 +92,85 @@ class MovieStatsStore:
 
     def result(self) -> DataFrame:
         return finish_movie_stats(self.state())
+
+
+DAILY_STATE_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double, version int, day date"
+
+
+class DailyMovieCountsStore:
+    """Per (movie, UTC day of rated_at) valid-rating counts and means, updated batch by batch.
+
+    The state is partitioned by day and versioned per day: ``{folder}/version=k/day=d``
+    holds day d as version k left it, and ``{folder}/log`` lists, for every
+    applied batch id, the version it produced and the days that version wrote.
+    A batch therefore reads and rewrites only the days it touches; the
+    current state of a day is its newest version.  A batch id already in
+    the log is skipped, and a version folder that was written but never
+    logged is simply written again, so replays change nothing.  The
+    list of (day, newest version) pairs is one row per calendar day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("batch_id string, version int, day date").parquet(
+                f"{self.folder}/log")
+        except Exception:  # no batch applied yet
+            return None
+
+    def version(self) -> int:
+        log = self._log()
+        return 0 if log is None else int(log.agg(F.max("version")).first()[0] or 0)
+
+    def applied(self, batch_id: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def state(self, days: list | None = None) -> DataFrame:
+        """Current (movie_id, ratings, rating_sum, version, day) rows, optionally of some days."""
+        log = self._log()
+        empty = self.spark.createDataFrame([], DAILY_STATE_SCHEMA)
+        if log is None:
+            return empty
+        newest = log.where(F.col("day").isNotNull())
+        if days is not None:
+            newest = newest.where(F.col("day").isin(days))
+        paths = [f"{self.folder}/version={v}/day={d.isoformat()}"
+                 for d, v in newest.groupBy("day").agg(F.max("version")).collect()]
+        if not paths:
+            return empty
+        return (self.spark.read.schema(DAILY_STATE_SCHEMA).option("basePath", self.folder)
+                .parquet(*paths))
+
+    def apply(self, batch_id: str, batch: DataFrame) -> bool:
+        """Merge one batch (rating, rated_at, movie_id); False if it was applied before."""
+        if self.applied(batch_id):
+            return False
+        v = self.version() + 1
+        delta = (batch.where(is_valid_rating("rating") & F.col("rated_at").isNotNull())
+                 .groupBy("movie_id", utc_day("rated_at").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
+        days = [r[0] for r in delta.select("day").distinct().collect()]
+        if days:
+            old = self.state(days).select("movie_id", "day", "ratings", "rating_sum")
+            s, d = old.alias("s"), delta.alias("d")
+            keys = (F.col("s.movie_id") == F.col("d.movie_id")) & (F.col("s.day") == F.col("d.day"))
+            merged = s.join(d, keys, "full_outer").select(
+                F.coalesce("s.movie_id", "d.movie_id").alias("movie_id"),
+                (F.coalesce("s.ratings", F.lit(0)) + F.coalesce("d.ratings", F.lit(0))).alias("ratings"),
+                (F.coalesce("s.rating_sum", F.lit(0.0)) + F.coalesce("d.rating_sum", F.lit(0.0)))
+                .alias("rating_sum"),
+                F.coalesce("s.day", "d.day").alias("day"))
+            merged.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/version={v}")
+        rows = [(batch_id, v, d) for d in days] or [(batch_id, v, None)]
+        (self.spark.createDataFrame(rows, "batch_id string, version int, day date")
+         .write.mode("append").parquet(f"{self.folder}/log"))
+        return True
+
+    def result(self) -> DataFrame:
+        """(movie_id, day, ratings, avg_rating) over everything applied so far."""
+        return self.state().select("movie_id", "day", "ratings",
+                                   (F.col("rating_sum") / F.col("ratings")).alias("avg_rating"))

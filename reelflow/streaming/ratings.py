@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow.functions.ratings import rating_problem, utc_day
-from reelflow.operators.incremental import MovieStatsStore
+from reelflow.operators.incremental import DailyMovieCountsStore, MovieStatsStore
 from reelflow.sources.keyed import KeyedTable
 from reelflow.streaming.store import BatchTable, batch_days, period_start
 
@@ -42,9 +42,11 @@ class RatingIngest:
     """foreachBatch processor: validate, quarantine, keep new deliveries, update stats."""
 
     def __init__(self, spark: SparkSession, movies: DataFrame | None, folder: str,
-                 with_stats: bool = False, period: str = "day"):
+                 with_stats: bool = False, period: str = "day", with_daily: bool = False):
         """``movies`` is the catalogue rows must belong to (None accepts any movie id);
-        ``period`` is the partition grain of the clean and quarantine tables."""
+        ``period`` is the partition grain of the clean and quarantine tables;
+        ``with_stats`` keeps per-movie statistics and ``with_daily`` per (movie, day)
+        counts of the new deliveries up to date."""
         self.spark = spark
         self.period = period
         self.known = (None if movies is None
@@ -53,6 +55,8 @@ class RatingIngest:
         self.clean = BatchTable(spark, f"{self.folder}/clean", CLEAN_SCHEMA, "rated_period")
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA, "rated_period")
         self.stats = MovieStatsStore(spark, f"{self.folder}/movie_stats") if with_stats else None
+        self.daily = (DailyMovieCountsStore(spark, f"{self.folder}/daily_movie_counts")
+                      if with_daily else None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.known is None:
@@ -77,9 +81,11 @@ class RatingIngest:
             self.clean.write(new, batch_id)
         finally:
             tagged.unpersist()
-        if self.stats is not None:
+        if self.stats is not None or self.daily is not None:
             written = self.clean.read().where(F.col("batch") == batch_id)
-            self.stats.apply(f"batch-{batch_id}", written)
+            for store in (self.stats, self.daily):
+                if store is not None:
+                    store.apply(f"batch-{batch_id}", written)
 
     def start(self, feed: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run over everything available now, in as many micro-batches as the source makes."""

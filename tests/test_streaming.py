@@ -161,3 +161,21 @@ def test_request_answers_survive_compaction_and_redelivery(spark, tmp_path):
     cut.process(parts[2], 3)
     assert sorted(cut.result().collect()) == sorted(whole.result().collect())
     assert cut.quarantine.read().count() == whole.quarantine.read().count()
+
+
+def test_daily_counts_rewrite_only_touched_days(spark, tmp_path):
+    movies = spark.createDataFrame([(10,), (11,), (12,)], "movie_id bigint")
+    whole = RatingIngest(spark, movies, str(tmp_path / "whole"), with_daily=True)
+    whole.process(spark.createDataFrame([r for rows in feed_rows() for r in rows], SCHEMA), 0)
+    cut = RatingIngest(spark, movies, str(tmp_path / "cut"), with_daily=True)
+    batches = [spark.createDataFrame(rows, SCHEMA) for rows in feed_rows()]
+    for i, b in enumerate(batches):
+        cut.process(b, i)
+    cut.process(batches[1], 1)  # a replayed batch changes nothing
+    got = sorted(tuple(r) for r in cut.daily.result().collect())
+    assert got == sorted(tuple(r) for r in whole.daily.result().collect())
+    day0, day1 = T0.date(), (T0 + dt.timedelta(days=1)).date()
+    assert got == [(10, day0, 2, 3.25), (10, day1, 1, 3.0), (11, day0 - dt.timedelta(days=5), 1, 1.5)]
+    # the last batch's new delivery falls on one earlier day: only that day was rewritten
+    last = spark.read.parquet(str(tmp_path / "cut" / "daily_movie_counts" / "version=3"))
+    assert sorted({r.day for r in last.collect()}) == [day0 - dt.timedelta(days=5)]
