@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import quality_rules, secrets, simhash
+from reelflow.llm import decontaminate, quality_rules, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("secrets")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, word for word or with other values filled in."""
+    return decontaminate.leaked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
