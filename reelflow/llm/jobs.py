@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import decontaminate, quality_rules, secrets, simhash
+from reelflow.llm import (decontaminate, mixing, quality_model, quality_rules, secrets, simhash, tokencounts,
+                          toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +43,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that holds a benchmark item, word for word or with other values filled in."""
     return decontaminate.leaked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a training mix of balanced sources reads each document."""
+    return mixing.mix_weights(_table(spark, folder, "documents"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens.
+
+    The tokenizer comes from the folder that the environment variable TOKENIZER_DIR names.
+    """
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokencounts.token_counts(_table(spark, folder, "documents"), definition)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels that are not held out."""
+    documents = _table(spark, folder, "documents")
+    return toxicity.toxicity_scores(documents, toxicity.fit_on(documents, _table(spark, folder, "labels")))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels that are not held out."""
+    documents = _table(spark, folder, "documents")
+    return quality_model.quality_scores(documents, quality_model.fit_on(documents, _table(spark, folder, "labels")))
