@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.llm import bloom
 from reelflow.llm.common import free_name, staged, text_of
 
 WINDOW = 8
@@ -35,9 +36,8 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¿¡"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MARKS = {kind: np.uint64(xxhash.xxh64_intdigest(f"placeholder {kind}")) for kind in (NUMBER, UNIT, NAME)}
 
-#: Bits of the filter that keeps windows of no item from the join: 64 a window, at most 16 MB.
-FILTER_BITS_A_WINDOW = 64
-MOST_FILTER_BITS = 1 << 27
+#: Bits, per window of the items, of the filter that keeps other windows from the join.
+FILTER_BITS = 64
 
 WINDOWS = "key string, n_words int, size int, hash long, at int, slots array<long>"
 
@@ -95,7 +95,7 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
         hashes ^= hashes >> np.uint64(31)
         chosen = (owner[:n] == owner[size - 1:]) & (2 * (slots_before[size:] - slots_before[:n]) <= size)
         if member is not None:
-            chosen &= _maybe(member, hashes)
+            chosen &= bloom.maybe(member, hashes)
         for i in np.flatnonzero(chosen).tolist():
             text = owner[i]
             out["key"].append(keys[text])
@@ -110,18 +110,6 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
          pa.array(out["slots"], pa.list_(pa.int64()))], list(out))
 
 
-def _places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The two bits of the filter that stand for each hash."""
-    return [(hashes >> np.uint64(shift)) & np.uint64(bits - 1) for shift in (3, 35)]
-
-
-def _maybe(member: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    found = np.ones(len(hashes), bool)
-    for place in _places(hashes, 8 * len(member)):
-        found &= member[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-    return found
-
-
 def template_windows(texts: DataFrame, sizes: list[int], member: np.ndarray | None = None) -> DataFrame:
     """Template windows of every text (columns ``key``, ``text``), at most half placeholders."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,19 +130,6 @@ def template_windows(texts: DataFrame, sizes: list[int], member: np.ndarray | No
     return texts.select("key", "text").mapInArrow(find, WINDOWS)
 
 
-def _filter_of(windows: DataFrame) -> np.ndarray:
-    """A Bloom filter of the windows' hashes, its bits joined by Spark; its size is bounded."""
-    count = windows.count()
-    bits = min(MOST_FILTER_BITS, 1 << max(10, (FILTER_BITS_A_WINDOW * count).bit_length()))
-    places = [F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(bits - 1)) for shift in (3, 35)]
-    bytes_ = windows.select(F.explode(F.array(*places)).alias("place")).groupBy(
-        F.shiftright("place", 3).alias("byte")).agg(
-        F.bit_or(F.pow(F.lit(2), F.col("place").bitwiseAND(F.lit(7))).cast("int")).alias("bits")).toPandas()
-    member = np.zeros(bits // 8, np.uint8)
-    member[bytes_["byte"].to_numpy(np.int64)] = bytes_["bits"].to_numpy(np.uint8)
-    return member
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``key, item_id, share, reworded``: texts that hold at least ``min_share`` of an item's windows.
 
@@ -169,7 +144,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     totals = of_items.groupBy("key").agg(F.count(F.lit(1)).alias("n_windows"))
     sizes = sorted(row["size"] for row in of_items.select("size").distinct().collect())
     found = template_windows(documents.select(text_of().alias("text")).withColumn("key", F.md5("text")),
-                             sizes, _filter_of(of_items))
+                             sizes, bloom.build(of_items, FILTER_BITS))
     wanted = of_items.select("hash", F.col("key").alias("item"), F.col("at").alias("item_at"),
                              F.col("slots").alias("item_slots"))
     met = found.join(wanted, "hash").filter(F.size("slots") == F.size("item_slots"))

@@ -7,8 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import (decontaminate, mixing, quality_model, quality_rules, secrets, simhash, tokencounts,
-                          toxicity)
+from reelflow.llm import (decontaminate, mixing, pii, quality_model, quality_rules, secrets, simhash,
+                          tokencounts, toxicity, url_filters)
+
+#: Site rules as host and beginning of the path, and hosts known for spam.
+ALLOWED_SITES = ["org/", "com/fr/"]
+BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
+SPAM_HOSTS = ["casino-win.example.com", "cheap-pills.example.com", "free-bets.example.com"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +74,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from the labels that are not held out."""
     documents = _table(spark, folder, "documents")
     return quality_model.quality_scores(documents, quality_model.fit_on(documents, _table(spark, folder, "labels")))
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the site rules and the list of spam hosts allow or block each page."""
+    return url_filters.judge_urls(_table(spark, folder, "pages"), ALLOWED_SITES, BLOCKED_SITES, SPAM_HOSTS)
+
+
+def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many were put in."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_entities(documents, os.environ.get("PSEUDONYM_KEY", "corpus"))

@@ -1,14 +1,14 @@
 """Toxicity scores from subword embeddings, so that misspelt insults still count.
 
-A word is the mean of its character n-grams' vectors, a text the mean of its words' vectors, and a
-linear softmax on top gives the two classes.  Vectors and softmax are trained together.  A word
-never seen in training shares most n-grams with the one it garbles.
+A word is the mean of its character n-grams' vectors, a passage of a few words the mean of their
+vectors, and a linear softmax on top gives the two classes.  Vectors and softmax are trained
+together.  A word never seen in training shares most n-grams with the one it garbles.  A text is as
+toxic as its worst passage, so an insult counts the same in a short text and in a long one.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,10 @@ from reelflow.llm.labelled import held_out, training_sample
 
 BUCKETS = 1 << 16
 SHORTEST, LONGEST = 3, 5
+
+#: Words of a passage, and how many words' gains a task remembers.
+PASSAGE = 16
+MOST_KNOWN = 500_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¿¡"
 
 
@@ -36,16 +40,12 @@ def tokens(text: str) -> list[str]:
     return text.lower().split()
 
 
-def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text and the weight of each in the mean."""
-    weights: Counter[int] = Counter()
-    counts = Counter(tokens(text))
-    for token, n in counts.items():
-        found = subwords(token.strip(PUNCTUATION))
-        for bucket in found:
-            weights[bucket] += n / len(found)
-    return (np.fromiter(weights.keys(), np.int32, len(weights)),
-            np.fromiter(weights.values(), np.float32, len(weights)) / max(sum(counts.values()), 1))
+def worst_passage(gains: np.ndarray) -> tuple[int, float]:
+    """Where the passage with the largest sum of word gains begins, and its mean gain."""
+    if not len(gains):
+        return 0, 0.0
+    sums = np.add.reduceat(gains, np.arange(0, len(gains), PASSAGE))
+    return int(sums.argmax()) * PASSAGE, float(sums.max()) / PASSAGE
 
 
 @dataclass(frozen=True)
@@ -59,49 +59,64 @@ class ToxicityModel:
         known: dict[str, float] = {}
 
         def gain(token: str) -> float:
-            if len(known) >= 500_000:
+            if len(known) >= MOST_KNOWN:
                 known.clear()
             value = known[token] = float(self.gains[subwords(token.strip(PUNCTUATION))].mean())
             return value
 
-        scores = []
-        for text in texts:
-            found = tokens(text)
-            total = sum(known[t] if t in known else gain(t) for t in found)
-            scores.append(self.bias + total / max(len(found), 1))
-        return pd.Series(1 / (1 + np.exp(-np.clip(scores, -50, 50))), dtype="float64")
+        odds = [self.bias + worst_passage(np.array([known[t] if t in known else gain(t) for t in tokens(text)]))[1]
+                for text in texts]
+        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -50, 50))), dtype="float64")
+
 
+def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, dimensions: int = 8, epochs: int = 16,
+        rate: float = 0.7, damping: float = 1e-4, seed: int = 5) -> ToxicityModel:
+    """Trains vectors and softmax by AdaGrad on one passage a text and epoch.
 
-def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, dimensions: int = 8, epochs: int = 12,
-        rate: float = 0.3, seed: int = 5) -> ToxicityModel:
-    """Trains vectors and softmax by AdaGrad, one text at a time.  Without texts: no opinion."""
+    The first epochs take passages at random, the later ones each text's worst passage so far: the
+    insult of a toxic text, and what a clean one is most easily mistaken for.  Without texts, the
+    model has no opinion.
+    """
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
-    softmax, bias = random.normal(0, 0.5, (2, dimensions)).astype(np.float32), np.zeros(2, np.float32)
-    seen, softmax_seen, bias_seen = np.full(BUCKETS, 1e-8, np.float32), np.full((2, dimensions), 1e-8), np.full(2, 1e-8)
-    bags = [bag(text) for text in texts]
+    numbers: dict[str, int] = {}
+    coded = [np.array([numbers.setdefault(t, len(numbers)) for t in tokens(text)], np.int64) for text in texts]
+    buckets = [np.array(subwords(token.strip(PUNCTUATION)), np.int32) for token in numbers]
+    flat = np.concatenate(buckets) if buckets else np.zeros(0, np.int32)
+    sizes = np.array([len(b) for b in buckets], np.int64)
+    vectors = random.normal(0, 0.1, (BUCKETS, dimensions))
+    softmax, bias = random.normal(0, 0.5, (2, dimensions)), np.zeros(2)
+    seen, softmax_seen, bias_seen = np.full(BUCKETS, damping), np.full((2, dimensions), 1e-4), np.full(2, 1e-4)
     scale = weights / weights.mean() if len(weights) else weights
-    for _ in range(epochs):
-        for i in random.permutation(len(bags)):
-            buckets, parts = bags[i]
-            mean = parts @ vectors[buckets]
+    for epoch in range(epochs):
+        gains = vectors @ (softmax[1] - softmax[0])
+        of_words = np.add.reduceat(gains[flat], np.cumsum(sizes) - sizes) / sizes if len(flat) else gains[:0]
+        for i in random.permutation(len(coded)):
+            words = coded[i]
+            start = (random.integers(0, len(words) // PASSAGE + 1) * PASSAGE if epoch < epochs // 4
+                     else worst_passage(of_words[words])[0])
+            chosen = words[start:start + PASSAGE]
+            if not len(chosen):
+                continue
+            places = np.concatenate([buckets[w] for w in chosen])
+            parts = np.repeat(1 / (sizes[chosen] * PASSAGE), sizes[chosen])
+            mean = parts @ vectors[places]
             logits = softmax @ mean + bias
             shares = np.exp(logits - logits.max())
             error = shares / shares.sum()
             error[labels[i]] -= 1
-            error *= min(scale[i], 10)
+            error *= scale[i]
             step = np.outer(parts, error @ softmax)
-            seen[buckets] += (step ** 2).mean(1)
-            vectors[buckets] -= rate * step / np.sqrt(seen[buckets])[:, None]
+            np.add.at(seen, places, (step ** 2).mean(1))
+            np.subtract.at(vectors, places, rate * step / np.sqrt(seen[places])[:, None])
             change = np.outer(error, mean)
             softmax_seen += change ** 2
-            softmax -= (0.1 * rate * change / np.sqrt(softmax_seen)).astype(np.float32)
+            softmax -= 0.1 * rate * change / np.sqrt(softmax_seen)
             bias_seen += error ** 2
-            bias -= (0.1 * rate * error / np.sqrt(bias_seen)).astype(np.float32)
+            bias -= 0.1 * rate * error / np.sqrt(bias_seen)
     return ToxicityModel(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
 
 
-def fit_on(documents: DataFrame, labels: DataFrame, rows_per_class: int = 1000) -> ToxicityModel:
+def fit_on(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> ToxicityModel:
     """A model from at most about ``rows_per_class`` documents of either label."""
     sample = training_sample(documents, labels, "toxic", rows_per_class).toPandas()
     return fit(sample["text"].tolist(), sample["label"].to_numpy(int), sample["weight"].to_numpy(float))
