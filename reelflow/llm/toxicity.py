@@ -9,6 +9,7 @@ toxic as its worst passage, so an insult counts the same in a short text and in
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,10 +31,10 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¿¡"
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of a word's n-grams, its ends marked, and of the whole word."""
-    marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(marked) - n + 1)}
-    return [zlib.crc32(gram.encode()) % BUCKETS for gram in sorted(grams | {marked})]
+    """Buckets of a word's n-grams of UTF-8 bytes, its ends marked, and of the whole word."""
+    marked = f"<{word}>".encode()
+    grams = [marked[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(marked) - n + 1)]
+    return [zlib.crc32(gram) % BUCKETS for gram in [*grams, marked]]
 
 
 def tokens(text: str) -> list[str]:
@@ -55,18 +56,21 @@ class ToxicityModel:
     gains: np.ndarray
     bias: float
 
-    def score(self, texts: pd.Series) -> pd.Series:
-        known: dict[str, float] = {}
+    def score(self, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """The probability that each text is toxic; gains of words are remembered between batches."""
+        gains, known = self.gains.tolist(), {}
 
         def gain(token: str) -> float:
             if len(known) >= MOST_KNOWN:
                 known.clear()
-            value = known[token] = float(self.gains[subwords(token.strip(PUNCTUATION))].mean())
+            found = subwords(token.strip(PUNCTUATION))
+            value = known[token] = sum([gains[bucket] for bucket in found]) / len(found)
             return value
 
-        odds = [self.bias + worst_passage(np.array([known[t] if t in known else gain(t) for t in tokens(text)]))[1]
-                for text in texts]
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -50, 50))), dtype="float64")
+        for texts in batches:
+            odds = [self.bias + worst_passage(np.array([known[t] if t in known else gain(t) for t in tokens(text)]))[1]
+                    for text in texts]
+            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -50, 50))), dtype="float64")
 
 
 def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, dimensions: int = 8, epochs: int = 16,
@@ -127,6 +131,9 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the score of a text without words.  Repeated rows score alike.
     """
-    score = F.pandas_udf(model.score, DoubleType())
+    @F.pandas_udf(DoubleType())
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return model.score(batches)
+
     return documents.select("doc_id", held_out().alias("held_out"), score(text_of()).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
