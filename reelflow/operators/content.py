@@ -20,14 +20,10 @@ from reelflow.operators.explore import user_genre_affinity
 from reelflow.operators.factors import top_n
 
 
-MAX_DENSE_GENRES = 1_024
-
-
 def genre_index(genres: DataFrame) -> DataFrame:
     """(genre_id, gidx): a dense 0-based position per genre.
 
-    The numbering is one ordered window over the whole dimension, which
-    callers bound to ``MAX_DENSE_GENRES`` rows first.
+    The numbering is one ordered window over the dimension, a list of names.
     """
     return genres.select("genre_id", (F.dense_rank().over(Window.orderBy("genre_id")) - 1).alias("gidx"))
 
@@ -47,9 +43,7 @@ def recommend_by_content(genres: DataFrame, movies: DataFrame, movie_genres: Dat
     rows, as do candidates none of whose genres has an affinity.
     """
     size = genres.count()
-    if size > MAX_DENSE_GENRES:
-        raise ValueError(f"{size} genres: the dense affinity vectors suit at most {MAX_DENSE_GENRES}")
-    index = F.broadcast(genre_index(genres))  # bounded by the check above
+    index = genre_index(genres)
     wanted = users.select("user_id").distinct()
     user_ratings = ratings.join(wanted, "user_id", "left_semi")
     aff = user_genre_affinity(movie_genres, user_ratings).join(index, "genre_id")
@@ -72,4 +66,5 @@ def recommend_by_content(genres: DataFrame, movies: DataFrame, movie_genres: Dat
 def requesting_users_with_ratings(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct non-null request user ids that have at least one valid rating."""
     asking = requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    return asking.join(ratings.where(is_valid_rating("rating")).select("user_id"), "user_id", "left_semi")
+    rated = ratings.where(is_valid_rating("rating")).select("user_id").distinct()
+    return asking.join(rated, "user_id", "left_semi")

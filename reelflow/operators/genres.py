@@ -17,27 +17,16 @@ class EncodedGenres:
     unmatched: DataFrame
 
 
-MAX_BROADCAST_GENRES = 100_000
-
-
-def as_lookup(dim: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_GENRES) -> DataFrame:
-    """``dim`` marked for broadcast when its counted ``rows`` prove it small; else left to AQE."""
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
 def encode_genres(movies: DataFrame, genres: DataFrame) -> EncodedGenres:
     """Split genres on '|', trim each name, match it to the genre dimension ignoring case.
 
-    A null genres value gives no rows.  The genre dimension is a short list
-    (about twenty names), so once its row count confirms that it is
-    broadcast and the catalogue is never shuffled for the lookup; a dimension
-    past the bound is joined however AQE sees fit.  Unmatched names are
+    A null genres value gives no rows.  Unmatched names are
     reported with their movie_id.
     """
     names = (movies.where(F.col("genres").isNotNull())
              .select("movie_id", F.explode(F.split("genres", r"\|", -1)).alias("_raw"))
              .select("movie_id", trim_ws("_raw").alias("name")))
-    dim = as_lookup(genres.select("genre_id", F.lower("name").alias("_key")), genres.count())
+    dim = genres.select("genre_id", F.lower("name").alias("_key"))
     matched = names.join(dim, F.lower(names["name"]) == dim["_key"], "left")
     pairs = matched.where(F.col("genre_id").isNotNull()).select("movie_id", "genre_id").distinct()
     unmatched = matched.where(F.col("genre_id").isNull()).select("movie_id", "name")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.sources.outputs import read_if_written
 from reelflow.functions.ratings import is_valid_rating, utc_day
 
 STATE_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double, last_rated_at timestamp"
@@ -58,10 +59,7 @@ class MovieStatsStore:
         self.folder = folder.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/log")
-        except Exception:  # no batch applied yet
-            return None
+        return read_if_written(self.spark, f"{self.folder}/log", "batch_id string, version int")
 
     def version(self) -> int:
         log = self._log()
@@ -115,11 +113,7 @@ class DailyMovieCountsStore:
         self.folder = folder.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id string, version int, day date").parquet(
-                f"{self.folder}/log")
-        except Exception:  # no batch applied yet
-            return None
+        return read_if_written(self.spark, f"{self.folder}/log", "batch_id string, version int, day date")
 
     def version(self) -> int:
         log = self._log()

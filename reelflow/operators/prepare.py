@@ -104,12 +104,12 @@ def movie_rating_counts(ratings: DataFrame) -> DataFrame:
 
 def rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalogue movies that at least one rating row mentions (any rating value)."""
-    return movies.join(ratings.select("movie_id"), "movie_id", "left_semi")
+    return movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
 
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalogue movies that no rating row mentions."""
-    return movies.join(ratings.select("movie_id"), "movie_id", "left_anti")
+    return movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
 
 
 def attach_links(movies: DataFrame, links: DataFrame) -> DataFrame:

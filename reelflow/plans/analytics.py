@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.operators import explore as E
 from reelflow.operators import genres as G
 from reelflow.operators import sketches as K
+from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
 
 TRENDING_WEEK_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -143,10 +144,14 @@ rt AS (SELECT r.*, coalesce(tc.tag_count, 0) AS tag_count FROM rated r LEFT JOIN
 """ + _relation_sql("rt", "tag_count", _TAG_BAND, ["0", "1-9", "10-49", "50-199", "200+"])
 
 
-def encode_genres(spark: SparkSession, root: str) -> DataFrame:
-    """(movie_id, genre_id) for every genre name of a movie that matches the dimension."""
+def encode_genres(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """(movie_id, genre_id) for every genre name of a movie that matches the dimension.
+
+    Writes ``pairs`` and the ``unmatched`` names with their movies under ``out``.
+    """
     t = Tables(spark, root)
-    return G.encode_genres(t.movies, t.genres).pairs
+    encoded = G.encode_genres(t.movies, t.genres)
+    return write_outputs(spark, "encode-genres", out, pairs=encoded.pairs, unmatched=encoded.unmatched)
 
 
 ENCODE_GENRES_SQL = f"WITH {_GENRE_PAIRS_CTE} SELECT movie_id, genre_id FROM mg"

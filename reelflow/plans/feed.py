@@ -15,6 +15,7 @@ from reelflow.operators import incremental as I
 from reelflow.operators import quality as Q
 from reelflow.operators import search as S
 from reelflow.session import fresh_path
+from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
 
 SEARCH_TERM = "lantern"
@@ -26,10 +27,15 @@ _VALID = ("rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5
           "AND rating * 2 = floor(rating * 2)")
 
 
-def validate_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Rows with a valid star rating on a catalogue movie (the rest are quarantined)."""
+def validate_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows with a valid star rating on a catalogue movie.
+
+    Writes ``passed``, ``quarantined`` (with a reason) and ``counts`` (by reason) under ``out``.
+    """
     t = Tables(spark, root)
-    return Q.validate_ratings(t.ratings, t.movies).passed
+    checked = Q.validate_ratings(t.ratings, t.movies)
+    return write_outputs(spark, "validate-ratings", out, passed=checked.passed,
+                         quarantined=checked.quarantined, counts=checked.counts)
 
 
 VALIDATE_RATINGS_SQL = f"""
@@ -68,9 +74,14 @@ SELECT l.bucket, count(b.bucket) AS rows FROM labels l LEFT JOIN b USING (bucket
 """
 
 
-def parse_rating_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rating rows parsed from raw CSV export lines."""
-    return Q.parse_rating_lines(Tables(spark, root).rating_lines).rows
+def parse_rating_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed rating rows parsed from raw CSV export lines.
+
+    Writes ``rows``, ``quarantined`` and ``counts`` (by file) under ``out``.
+    """
+    parsed = Q.parse_rating_lines(Tables(spark, root).rating_lines)
+    return write_outputs(spark, "parse-rating-lines", out, rows=parsed.rows,
+                         quarantined=parsed.quarantined, counts=parsed.counts)
 
 
 PARSE_RATING_LINES_SQL = r"""
@@ -89,9 +100,9 @@ WHERE line IS DISTINCT FROM header AND len(f) >= 3
 """
 
 
-def title_search(spark: SparkSession, root: str) -> DataFrame:
-    """Movies whose title contains 'lantern', ignoring case."""
-    return S.title_search(Tables(spark, root).movies, SEARCH_TERM)
+def title_search(spark: SparkSession, root: str, term: str = SEARCH_TERM) -> DataFrame:
+    """Movies whose title contains ``term``, ignoring case."""
+    return S.title_search(Tables(spark, root).movies, term)
 
 
 TITLE_SEARCH_SQL = f"SELECT movie_id, title FROM movies WHERE lower(title) LIKE '%{SEARCH_TERM}%'"

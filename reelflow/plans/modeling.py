@@ -15,6 +15,7 @@ from reelflow.operators import newuser as NU
 from reelflow.operators import recommend as R
 from reelflow.operators import training as TR
 from reelflow.session import fresh_path
+from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
 
 NEW_USER_TERM = "lantern"
@@ -146,10 +147,10 @@ def train_and_save(spark: SparkSession, root: str) -> DataFrame:
     return TR.train_and_save(spark, Tables(spark, root).ratings, model_path, model_path + "-settings")
 
 
-def recommend_from_title(spark: SparkSession, root: str) -> DataFrame:
-    """Ten movies for a new user who likes every 'lantern' title (model refitted)."""
+def recommend_from_title(spark: SparkSession, root: str, term: str = NEW_USER_TERM, n: int = 10) -> DataFrame:
+    """``n`` movies for a new user who likes every title with ``term`` (model refitted)."""
     t = Tables(spark, root)
-    return NU.recommend_from_title(t.ratings, t.movies, NEW_USER_TERM)
+    return NU.recommend_from_title(t.ratings, t.movies, term, n)
 
 
 def recommend_from_favourites(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,13 @@ def fold_in_users(spark: SparkSession, root: str) -> DataFrame:
     return FI.fold_in_users(t.rec_requests, t.movies, t.item_factors)
 
 
-def answer_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answers to every request: known users from factors, new users by fold-in."""
+def answer_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answers to every request: known users from factors, new users by fold-in.
+
+    Writes ``answers`` and the ``quarantined`` requests, each with its reason, under ``out``.
+    """
     t = Tables(spark, root)
-    return FI.answer_requests(t.rec_requests, t.movies, t.user_factors, t.item_factors).answers
+    done = FI.answer_requests(t.rec_requests, t.movies, t.user_factors, t.item_factors)
+    written = write_outputs(spark, "answer-requests", out, answers=done.answers, quarantined=done.quarantined)
+    done.release()
+    return written

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow import config
 from reelflow.operators import prepare as P
 from reelflow.session import fresh_path
+from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
 
 T = config.PRUNE_THRESHOLD
@@ -40,9 +41,14 @@ linked AS (
 """
 
 
-def standardize_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Every rating replaced by its global z-score, all rows kept."""
-    return P.standardize_ratings(Tables(spark, root).ratings).ratings
+def standardize_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every rating replaced by its global z-score, all rows kept.
+
+    Writes ``ratings`` and the ``moments`` used (``mu``, ``sigma``) under ``out``.
+    """
+    done = P.standardize_ratings(Tables(spark, root).ratings)
+    moments = spark.createDataFrame([(done.mu, done.sigma)], "mu double, sigma double")
+    return write_outputs(spark, "standardize-ratings", out, ratings=done.ratings, moments=moments)
 
 
 STANDARDIZE_RATINGS_SQL = f"WITH {_Z_CTE} SELECT user_id, movie_id, rating FROM z"
@@ -99,10 +105,10 @@ SELECT m.movie_id, m.title, l.tmdb_id FROM movies m JOIN links l USING (movie_id
 """
 
 
-def popular_movies(spark: SparkSession, root: str) -> DataFrame:
-    """Linked, rated movies with more than 25 rating rows."""
+def popular_movies(spark: SparkSession, root: str, threshold: int = T) -> DataFrame:
+    """Linked, rated movies with more than ``threshold`` rating rows."""
     t = Tables(spark, root)
-    return P.popular_movies(t.movies, t.ratings, t.links, T)
+    return P.popular_movies(t.movies, t.ratings, t.links, threshold)
 
 
 POPULAR_MOVIES_SQL = f"""
@@ -111,10 +117,10 @@ SELECT movie_id, title, rating_count FROM linked WHERE rating_count > {T}
 """
 
 
-def sparse_movies(spark: SparkSession, root: str) -> DataFrame:
-    """The ban list: linked, rated movies with fewer than 25 rating rows."""
+def sparse_movies(spark: SparkSession, root: str, threshold: int = T) -> DataFrame:
+    """The ban list: linked, rated movies with fewer than ``threshold`` rating rows."""
     t = Tables(spark, root)
-    return P.sparse_movies(t.movies, t.ratings, t.links, T)
+    return P.sparse_movies(t.movies, t.ratings, t.links, threshold)
 
 
 SPARSE_MOVIES_SQL = f"""

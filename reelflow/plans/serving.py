@@ -25,9 +25,9 @@ REQUESTED_MOVIES = (1, 2, 3, 999999999)
 HOLDOUT_USER = 1
 
 
-def saved_model_factors(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Save the stored factors as a model at a fresh path, load it, return its factors."""
-    path = M.save_factor_model(spark, t.user_factors, t.item_factors, fresh_path(spark, "model"))
+def saved_model_factors(spark: SparkSession, t: Tables, path: str = "") -> tuple[DataFrame, DataFrame]:
+    """The factors of the model saved at ``path``; by default the stored factors, saved first."""
+    path = path or M.save_factor_model(spark, t.user_factors, t.item_factors, fresh_path(spark, "model"))
     model = M.load_factor_model(path)
     return M.user_factors_of(model), M.item_factors_of(model)
 
@@ -77,11 +77,11 @@ _REQUESTED = ("(SELECT * FROM user_factors WHERE user_id IN "
               "(SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL))")
 
 
-def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
-    """Top-15 lists for the known users named in the request table."""
+def recommend_for_users(spark: SparkSession, root: str, n: int = N_KNOWN, model: str = "") -> DataFrame:
+    """Top-``n`` lists for the known users named in the request table, from a saved ``model``."""
     t = Tables(spark, root)
-    uf, itf = saved_model_factors(spark, t)
-    return R.recommend_for_users(uf, itf, requested_users(t), N_KNOWN)
+    uf, itf = saved_model_factors(spark, t, model)
+    return R.recommend_for_users(uf, itf, requested_users(t), n)
 
 
 RECOMMEND_FOR_USERS_SQL = _nested_sql(_REQUESTED)

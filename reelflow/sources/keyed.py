@@ -1,8 +1,10 @@
 """Keyed tables on shared storage: upsert by key, publish whole versions.
 
 A keyed table lives in one folder.  Each publish writes a complete new
-version ``v{k}`` next to the old ones and then appends ``k`` to the
-``_versions`` log; readers take the highest logged version.  So a table is
+version in a new folder next to the old ones and then appends its number and
+folder to the ``_versions`` log; readers take the highest logged version.  A
+publish that died before its log row leaves a folder nobody reads, and does
+not stand in the way of the next one.  So a table is
 never overwritten while it is being read, a failed publish leaves the last
 good version in place, and re-running a publish with the same input gives a
 version with the same rows.
@@ -14,9 +16,13 @@ twice is rejected, because there would be no way to tell which row wins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.sources.outputs import read_if_written
+
 
 class DuplicateKeyError(ValueError):
     """A publish batch holds the same key more than once."""
@@ -29,10 +35,7 @@ class KeyedTable:
         self.key = key
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/_versions")
-        except Exception:  # nothing published yet
-            return None
+        return read_if_written(self.spark, f"{self.folder}/_versions", "version int, data string")
 
     def version(self) -> int:
         log = self._log()
@@ -42,10 +45,11 @@ class KeyedTable:
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The current version, or an empty table of ``schema`` (None without one)."""
-        v = self.version()
-        if v == 0:
+        log = self._log()
+        newest = None if log is None else log.orderBy(F.desc("version"), F.desc("data")).first()
+        if newest is None:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(f"{self.folder}/v{v}")
+        return self.spark.read.parquet(f"{self.folder}/{newest['data']}")
 
     def check_unique(self, batch: DataFrame) -> None:
         dup = batch.groupBy(self.key).count().where(F.col("count") > 1).limit(1).collect()
@@ -65,10 +69,11 @@ class KeyedTable:
             current.join(batch.select(self.key), self.key, "left_anti").unionByName(batch))
         v = self.version() + 1
         out = merged.sortWithinPartitions(self.key) if sort_within else merged
-        out.write.mode("errorifexists").parquet(f"{self.folder}/v{v}")
-        (self.spark.createDataFrame([(v,)], "version int")
+        data = f"v{v}-{uuid.uuid4().hex[:12]}"
+        out.write.parquet(f"{self.folder}/{data}")
+        (self.spark.createDataFrame([(v, data)], "version int, data string")
          .write.mode("append").parquet(f"{self.folder}/_versions"))
-        return self.spark.read.parquet(f"{self.folder}/v{v}")
+        return self.spark.read.parquet(f"{self.folder}/{data}")
 
     def lookup(self, keys: list) -> DataFrame:
         """Rows for the given keys (the key filter reaches the Parquet scan)."""

@@ -106,7 +106,7 @@ LATE_AFTER_SECONDS = 48 * 3600
 
 
 def is_late(max_delay_seconds: int = LATE_AFTER_SECONDS):
-    return (F.unix_seconds("ingested_at") - F.unix_seconds("rated_at")) > max_delay_seconds
+    return (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) > max_delay_seconds * 1_000_000
 
 
 def late_rating_counts(spark: SparkSession, feed: DataFrame, folder: str, checkpoint: str,
