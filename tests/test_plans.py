@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from reelflow.sources.tables import Tables
+from reelflow.operators import foldin, genres, prepare, quality
 from reelflow.plans import analytics as A
 from reelflow.plans import feed as FD
 from reelflow.plans import modeling as MD
@@ -20,14 +22,38 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 
 # jobs whose whole work is built-in expressions, joins, aggregations and windows
+# The jobs of these operators write their results, which would hide the plans.
+def encoded_genres(spark, root):
+    t = Tables(spark, root)
+    return genres.encode_genres(t.movies, t.genres).pairs
+
+
+def validated_ratings(spark, root):
+    t = Tables(spark, root)
+    return quality.validate_ratings(t.ratings, t.movies).passed
+
+
+def parsed_lines(spark, root):
+    return quality.parse_rating_lines(Tables(spark, root).rating_lines).rows
+
+
+def standardized_ratings(spark, root):
+    return prepare.standardize_ratings(Tables(spark, root).ratings).ratings
+
+
+def answered_requests(spark, root):
+    t = Tables(spark, root)
+    return foldin.answer_requests(t.rec_requests, t.movies, t.user_factors, t.item_factors).answers
+
+
 SPARK_ONLY = [
     A.popularity_buckets, A.rating_vs_popularity, A.user_activity_distribution, A.tags_per_movie,
-    A.rating_vs_tags, A.encode_genres, A.genre_stats, A.genre_trends, A.user_genre_affinity,
+    A.rating_vs_tags, encoded_genres, A.genre_stats, A.genre_trends, A.user_genre_affinity,
     A.user_genre_breadth, A.top_tags_per_movie, A.tag_relevance, A.daily_activity, A.user_retention,
     A.approx_distinct_raters, A.heavy_hitter_movies,
-    FD.validate_ratings, FD.dedupe_ratings, FD.rating_histogram, FD.parse_rating_lines,
+    validated_ratings, FD.dedupe_ratings, FD.rating_histogram, parsed_lines,
     FD.title_search, FD.title_search_many, FD.user_history, FD.append_new_user, FD.candidate_pairs,
-    P.standardize_ratings, P.unrated_movies, P.rated_movies, P.movie_profiles, P.attach_links,
+    standardized_ratings, P.unrated_movies, P.rated_movies, P.movie_profiles, P.attach_links,
     P.popular_movies, P.sparse_movies, P.prune_ratings, P.user_profiles,
     MD.split_ratings,
 ]
@@ -35,7 +61,7 @@ SPARK_ONLY = [
 # jobs that rank with the blocked top-N kernel (Arrow batches per block pair); recommend_all_users
 # and recommend_diverse are absent because their final plans read back written or checkpointed rows
 KERNEL = [S.recommend_for_users, S.recommend_exclude_seen, S.similar_movies, MD.fold_in_users,
-          MD.answer_requests, A.recommend_by_content]
+          answered_requests, A.recommend_by_content]
 
 
 def plan_of(df) -> str:
