@@ -23,9 +23,12 @@ T = config.PRUNE_THRESHOLD
 LOOKUP_IDS = (1, 2, 3, 999999999)
 PREVIEW_ROWS = 6
 
+#: A publish rewrites only the buckets that its keys fall into.
+PROFILE_BUCKETS, FACT_BUCKETS = 8, 32
+
 
 def _published_movies(spark: SparkSession, t: Tables) -> KeyedTable:
-    table = KeyedTable(spark, fresh_path(spark, "published-movies"), "id")
+    table = KeyedTable(spark, fresh_path(spark, "published-movies"), "id", PROFILE_BUCKETS)
     table.upsert(PB.movies_batch(P.clean_movies(t.movies, t.ratings, t.links, T)))
     return table
 
@@ -62,7 +65,7 @@ def publish_users(spark: SparkSession, root: str) -> DataFrame:
     ratings = t.ratings
     banned = P.sparse_movies(t.movies, ratings, t.links, T)
     pruned = P.prune_ratings(P.standardize_ratings(ratings).ratings, banned)
-    table = KeyedTable(spark, fresh_path(spark, "published-users"), "id")
+    table = KeyedTable(spark, fresh_path(spark, "published-users"), "id", PROFILE_BUCKETS)
     return table.upsert(PB.users_batch(P.user_profiles(pruned)))
 
 
@@ -81,7 +84,7 @@ def publish_ratings(spark: SparkSession, root: str) -> DataFrame:
     banned = P.sparse_movies(t.movies, ratings, t.links, T)
     std = P.standardize_ratings(ratings, keep=("rated_at", "ingested_at"))
     pruned = P.prune_ratings(std.ratings, banned)
-    table = KeyedTable(spark, fresh_path(spark, "published-ratings"), "id")
+    table = KeyedTable(spark, fresh_path(spark, "published-ratings"), "id", FACT_BUCKETS)
     return table.upsert(PB.rating_facts(pruned))
 
 
