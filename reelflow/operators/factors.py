@@ -118,23 +118,27 @@ def top_n_block(qids: np.ndarray, q: np.ndarray, ns: np.ndarray, iids: np.ndarra
     return pd.concat(frames, ignore_index=True)
 
 
-def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio: bool):
+def _block_scorer(cosine: bool, exclude_self: bool, with_exclusions: bool, ratio: bool,
+                  carry: str | None = None):
     def score(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(idf) == 0:
-            return top_n_block(np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, np.int64),
+            none = top_n_block(np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, np.int64),
                                np.zeros(0, np.int64), np.zeros((0, 0)))
+            return none.assign(**{carry: pd.Series([], dtype=object)}) if carry else none
         excluded = list(qdf["_ex"]) if with_exclusions else None
         qden = _matrix(qdf["qden"]) if ratio else None
-        return top_n_block(qdf["qid"].to_numpy(np.int64), _matrix(qdf["qvec"]),
+        best = top_n_block(qdf["qid"].to_numpy(np.int64), _matrix(qdf["qvec"]),
                            qdf["_n"].to_numpy(np.int64), idf["iid"].to_numpy(np.int64),
                            _matrix(idf["ivec"]), excluded, cosine, exclude_self, qden)
+        return best.assign(**{carry: best["qid"].map(dict(zip(qdf["qid"], qdf[carry])))}) if carry else best
     return score
 
 
 def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
           exclude: DataFrame | None = None, cosine: bool = False, exclude_self: bool = False,
           ratio: bool = False, grouped: bool = False, items_per_block: int = 65_536,
-          queries_per_block: int | None = None, n_queries: int | None = None) -> DataFrame:
+          queries_per_block: int | None = None, n_queries: int | None = None,
+          carry: str | None = None) -> DataFrame:
     """Exact top-N items per query by dot product (or cosine).
 
     ``queries``: (qid bigint, qvec array<float|double>); ``items``: (iid
@@ -145,7 +149,8 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     both sides carry a ``_grp`` column and a query only meets the items of
     its own groups (a query may sit in several groups; an item should sit
     in one).  Returns (qid, rank, iid, score double), rank from 1, score
-    descending, ties to the smaller iid.
+    descending, ties to the smaller iid; ``carry`` names a column of
+    ``queries`` to return with each row.
 
     Block sizing.  Items are cut into blocks of at most ``items_per_block``;
     queries into enough blocks to give every core about two block pairs, but
@@ -158,7 +163,7 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     bound ``n_queries`` so they are not evaluated just to be counted.
     """
     n_col = F.lit(int(n)) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
-    extra = ["qden"] if ratio else []
+    extra = (["qden"] if ratio else []) + ([carry] if carry else [])
     # a fresh expression per side keeps the two sides' group columns distinct
     # even when both descend from one table
     grp = [(F.col("_grp") + F.lit(0)).alias("_grp")] if grouped else [F.lit(0).alias("_grp")]
@@ -203,15 +208,19 @@ def top_n(queries: DataFrame, items: DataFrame, n: int | str | Column,
     # are more of them than a few per core
     cap = 4 * spark_parallelism(queries)
     parts = cap if grouped else min(qb * ib, cap)
-    q = block_pair(q).repartition(parts, "_blk")
-    it = block_pair(it).repartition(parts, "_blk")
-    scored = (q.groupBy("_blk").cogroup(it.groupBy("_blk"))
-              .applyInPandas(_block_scorer(cosine, exclude_self, with_ex, ratio), _OUT_SCHEMA))
+    def placed(df: DataFrame) -> DataFrame:
+        # block pairs are numbered from 0, so their numbers deal them out evenly; group
+        # ids may be any numbers and are hashed
+        return df.repartition(parts, "_blk") if grouped else df.repartitionById(parts, F.col("_blk"))
+
+    schema = f"{_OUT_SCHEMA}, {carry} {queries.schema[carry].dataType.simpleString()}" if carry else _OUT_SCHEMA
+    scored = (placed(block_pair(q)).groupBy("_blk").cogroup(placed(block_pair(it)).groupBy("_blk"))
+              .applyInPandas(_block_scorer(cosine, exclude_self, with_ex, ratio, carry), schema))
     if ib > 1 or grouped:
         w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("iid"))
         scored = (scored.withColumn("rank", F.row_number().over(w))
                   .where(F.col("rank") <= F.col("_n")))
-    return scored.select("qid", "rank", "iid", "score")
+    return scored.select("qid", "rank", "iid", "score", *([carry] if carry else []))
 
 
 def spark_parallelism(df: DataFrame) -> int:

@@ -55,7 +55,7 @@ def similar_movies_approx(item_factors: DataFrame, n: int = config.N_SIMILAR,
     # nearest clusters of every movie, by cosine to the centres (k small rows)
     nearest = top_n(vecs.select(F.col("movie_id").alias("qid"), F.col("vec").alias("qvec")),
                     centres.where(F.exists("ivec", lambda x: x != 0)), p, cosine=True)
-    probe = nearest.select(F.col("qid").alias("movie_id"), F.col("iid").alias("_grp"), "rank")
+    probe = nearest.select(F.col("qid").alias("movie_id"), F.col("iid").alias("_grp"), "rank").checkpoint()
     home = probe.where(F.col("rank") == 1).drop("rank")
     queries = (vecs.join(probe.drop("rank"), "movie_id")
                .select(F.col("movie_id").alias("qid"), F.col("vec").alias("qvec"), "_grp"))

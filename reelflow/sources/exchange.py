@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and let Spark infer column types from the text.
 
     Inference costs one extra pass over the files and types every column
     from all of its values, so a single stray value turns a column into
-    strings; prefer :func:`read_csv_typed` for production reads.
+    strings; prefer :func:`read_csv_typed` for production reads.  Large files
+    are split among tasks, unless ``multi_line`` says that quoted fields may
+    hold line breaks: then one task reads each file.
     """
     return (spark.read.options(**_COMMON).option("inferSchema", "true")
-            .option("multiLine", "true").csv(path))
+            .option("multiLine", str(multi_line).lower()).csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:

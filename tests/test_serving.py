@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelflow.operators.factors import top_n_block
+from reelflow.operators.factors import top_n, top_n_block
 from reelflow.plans import serving as S
 
 from .conftest import assert_same_rows, data_root
@@ -99,3 +100,18 @@ def test_similar_movies_approx_recall(spark):
 def test_added_jobs_match_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), root, sql)
+
+
+def test_many_blocks_give_the_result_of_one(spark):
+    rng = np.random.default_rng(3)
+    queries = spark.createDataFrame([(i, [float(x) for x in rng.integers(-8, 9, 3) + 0.5], i % 7, f"q{i}") for i in range(60)],
+                                    "qid long, qvec array<double>, want int, tag string")
+    items = spark.createDataFrame([(i, [float(x) for x in rng.integers(-8, 9, 3) + 0.5]) for i in range(90)],
+                                  "iid long, ivec array<double>")
+    banned = spark.createDataFrame([(q, i) for q in range(60) for i in range(q % 5, 90, 4)], "qid long, iid long")
+    for options in ({"exclude": banned}, {"cosine": True, "exclude_self": True}, {}):
+        one, many = ([tuple(r) for r in top_n(queries, items, "want", carry="tag", **options, **blocks)
+                      .withColumn("score", F.round("score", 9)).orderBy("qid", "rank").collect()]
+                     for blocks in ({}, {"items_per_block": 13, "queries_per_block": 9}))
+        assert one == many and len(one) == sum(i % 7 for i in range(60))
+        assert all(row[4] == f"q{row[0]}" for row in one)
