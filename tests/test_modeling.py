@@ -88,13 +88,23 @@ def test_grid_search_picks_the_lowest_rmse(spark, small_split):
     assert [r for r in rows if r.best][0].rmse == best.rmse == result.best_rmse
 
 
-def test_train_and_save_round_trip(spark, tmp_path):
+def test_train_and_save_round_trip(spark, tmp_path, monkeypatch):
     from pyspark.ml.recommendation import ALS, ALSModel
     ratings = Tables(spark, data_root("sf0.001")).ratings
     model_path, settings_path = str(tmp_path / "model"), str(tmp_path / "settings")
+    fitted, fit = [], TR.fit
+    monkeypatch.setattr(TR, "fit", lambda *a: fitted.append(fit(*a)) or fitted[-1])
     row = TR.train_and_save(spark, ratings, model_path, settings_path).first()
-    assert row.path == model_path and row.rank == 20 and row.training_rows > 0
+    split = TR.split_ratings(ratings)
+    train, validation = TR.part(split, "train"), TR.part(split, "validation")
+    assert (row.path, row["rank"], row.max_iter, row.reg_param, row.seed) == (model_path, 20, 10, 0.05, 99)
+    assert [row.training_rows, row["users"], row["items"]] == [
+        train.count(), *(train.select(c).distinct().count() for c in ("user_id", "movie_id"))]
     loaded = ALSModel.load(model_path)
+    error, scored = TR.rmse_of(loaded, validation)
+    _, bar, seen = TR.mean_baseline(train, validation, seen_only=True)
+    assert scored == seen > 0 and error <= (0.8 if row.training_rows >= 20_000 else 0.95) * bar
+    assert TR.predict(loaded, validation).exceptAll(TR.predict(fitted[0], validation)).isEmpty()
     assert loaded.rank == 20
     settings = ALS.load(settings_path)
     assert settings.getRank() == 20 and settings.getMaxIter() == 10 and settings.getRegParam() == 0.05
