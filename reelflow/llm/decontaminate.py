@@ -1,9 +1,10 @@
 """Finds benchmark items in documents, even with other numbers, names or units filled in.
 
-Both sides are turned into templates: numbers, names and units become typed placeholders.  Equal
-windows of the templates are found by a hash join.  What stood in the placeholders must then agree
-in one way throughout: each value of the item stands for one value of the document and back, as in
-a question asked again with new numbers.
+Windows of words that both sides share are found by a hash join.  For windows with other values,
+both sides are turned into templates: numbers, names and units become typed placeholders.  What
+stood in the placeholders must then agree in one way throughout: each value of the item stands for
+one value of the document and back, as in a question asked again with new numbers.  A template of
+more than half placeholders would fit too much, so such windows are only found word for word.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ MARKS = {kind: np.uint64(xxhash.xxh64_intdigest(f"placeholder {kind}")) for kind
 #: Bits, per window of the items, of the filter that keeps other windows from the join.
 FILTER_BITS = 64
 
-WINDOWS = "key string, n_words int, size int, hash long, at int, slots array<long>"
+#: ``slots`` is null where ``hash`` stands for the words themselves; ``loose`` tells that the window
+#: has at most half placeholders.
+WINDOWS = "key string, n_words int, size int, hash long, at int, loose boolean, slots array<long>"
 
 
 class Lexicon(dict):
@@ -65,9 +68,18 @@ class Lexicon(dict):
         return at
 
 
+def _rolled(values: np.ndarray, size: int, start: int) -> np.ndarray:
+    """A hash of every ``size`` values in a row."""
+    n = len(values) - size + 1
+    hashes = np.full(n, start, np.uint64)
+    for k in range(size):
+        hashes = hashes * FACTOR + values[k:k + n]
+    return hashes
+
+
 def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: list[int],
              member: np.ndarray | None) -> pa.RecordBatch:
-    """The template windows of some texts; with ``member``, only those that its bits let through."""
+    """The windows of some texts; with ``member``, only those that its bits let through."""
     lengths = [len(codes) for codes in texts]
     codes = np.fromiter((code for text in texts for code in text), np.int64, sum(lengths))
     owner = np.repeat(np.arange(len(texts)), lengths)
@@ -84,34 +96,41 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
     slot = number | unit | name
     template = np.select([number, unit, name], [MARKS[NUMBER], MARKS[UNIT], MARKS[NAME]], words)
     slots_before = np.append(0, np.cumsum(slot))
-    out: dict[str, list] = {name: [] for name in ("key", "n_words", "size", "hash", "at", "slots")}
-    for size in sizes:
-        n = len(template) - size + 1
-        if n <= 0:
-            continue
-        hashes = np.full(n, size, np.uint64)
-        for k in range(size):
-            hashes = hashes * FACTOR + template[k:k + n]
+    out: dict[str, list] = {name: [] for name in ("key", "n_words", "size", "hash", "at", "loose", "slots")}
+
+    def add(size: int, hashes: np.ndarray, places: np.ndarray, loose: np.ndarray, by_words: bool) -> None:
+        hashes = hashes[places]
         hashes ^= hashes >> np.uint64(31)
-        chosen = (owner[:n] == owner[size - 1:]) & (2 * (slots_before[size:] - slots_before[:n]) <= size)
         if member is not None:
-            chosen &= bloom.maybe(member, hashes)
-        for i in np.flatnonzero(chosen).tolist():
+            through = bloom.maybe(member, hashes)
+            hashes, places = hashes[through], places[through]
+        for i, value in zip(places.tolist(), hashes.astype(np.int64).tolist()):
             text = owner[i]
             out["key"].append(keys[text])
             out["n_words"].append(int(counts[text]))
             out["size"].append(size)
-            out["hash"].append(int(hashes[i].astype(np.int64)))
+            out["hash"].append(value)
             out["at"].append(int(i - begins[text]))
-            out["slots"].append(words[i:i + size][slot[i:i + size]].astype(np.int64).tolist())
+            out["loose"].append(bool(loose[i]))
+            out["slots"].append(None if by_words else words[i:i + size][slot[i:i + size]].astype(np.int64).tolist())
+
+    for size in sizes:
+        n = len(template) - size + 1
+        if n <= 0:
+            continue
+        whole = owner[:n] == owner[size - 1:]
+        n_slots = slots_before[size:] - slots_before[:n]
+        loose = 2 * n_slots <= size
+        add(size, _rolled(words, size, size), np.flatnonzero(whole), loose, True)
+        add(size, _rolled(template, size, WINDOW + size), np.flatnonzero(whole & loose & (n_slots > 0)), loose, False)
     return pa.RecordBatch.from_arrays(
         [pa.array(out["key"], pa.string()), *(pa.array(out[c], pa.int32()) for c in ("n_words", "size")),
          pa.array(out["hash"], pa.int64()), pa.array(out["at"], pa.int32()),
-         pa.array(out["slots"], pa.list_(pa.int64()))], list(out))
+         pa.array(out["loose"], pa.bool_()), pa.array(out["slots"], pa.list_(pa.int64()))], list(out))
 
 
-def template_windows(texts: DataFrame, sizes: list[int], member: np.ndarray | None = None) -> DataFrame:
-    """Template windows of every text (columns ``key``, ``text``), at most half placeholders."""
+def text_windows(texts: DataFrame, sizes: list[int], member: np.ndarray | None = None) -> DataFrame:
+    """Windows of every text (columns ``key``, ``text``), by their words and by their template."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, keys, waiting, n = Lexicon(), [], [], 0
         for batch in batches:
@@ -133,33 +152,38 @@ def template_windows(texts: DataFrame, sizes: list[int], member: np.ndarray | No
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``key, item_id, share, reworded``: texts that hold at least ``min_share`` of an item's windows.
 
+    The share is taken over all windows or over those of at most half placeholders, whichever is more.
     ``key`` is the MD5 of the document's text, so copies are found once.  ``reworded`` tells that
     placeholders were filled in otherwise.  Windows count along one alignment of document and item
     only if the placeholders' values match one to one.  An item of fewer than 8 words is looked for
     as a whole; one of fewer than 4 words, or a null or empty text on either side, matches nothing.
     """
     items = benchmark.select(F.col("item_id"), text_of().alias("text")).withColumn("key", F.md5("text"))
-    of_items = staged(template_windows(items.select("key", "text").distinct(), list(range(SHORTEST, WINDOW + 1)))
+    of_items = staged(text_windows(items.select("key", "text").distinct(), list(range(SHORTEST, WINDOW + 1)))
                       .filter(F.col("size") == F.least(F.lit(WINDOW), "n_words")), "benchmark-windows")
-    totals = of_items.groupBy("key").agg(F.count(F.lit(1)).alias("n_windows"))
+    totals = of_items.filter(F.col("slots").isNull()).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_windows"), F.count_if("loose").alias("n_loose"))
     sizes = sorted(row["size"] for row in of_items.select("size").distinct().collect())
-    found = template_windows(documents.select(text_of().alias("text")).withColumn("key", F.md5("text")),
-                             sizes, bloom.build(of_items, FILTER_BITS))
-    wanted = of_items.select("hash", F.col("key").alias("item"), F.col("at").alias("item_at"),
+    found = text_windows(documents.select(text_of().alias("text")).withColumn("key", F.md5("text")),
+                         sizes, bloom.build(of_items, FILTER_BITS)).drop("loose")
+    wanted = of_items.select("hash", F.col("key").alias("item"), F.col("at").alias("item_at"), "loose",
                              F.col("slots").alias("item_slots"))
-    met = found.join(wanted, "hash").filter(F.size("slots") == F.size("item_slots"))
+    met = found.join(wanted, "hash").withColumn("place", F.struct("item_at", "loose")).filter(
+        F.col("slots").isNull() & F.col("item_slots").isNull() | (F.size("slots") == F.size("item_slots")))
     fills = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda p: p)
     aligned = met.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"))
+        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"))
     one_to_one = ((F.size(F.array_distinct(F.transform("fills", lambda p: p["a"]))) == F.size("fills"))
                   & (F.size(F.array_distinct(F.transform("fills", lambda p: p["b"]))) == F.size("fills")))
     shares = aligned.filter(one_to_one).groupBy("key", "item").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_found"),
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
         F.min(F.exists("fills", lambda p: p["a"] != p["b"])).alias("reworded"))
-    leaked = shares.join(totals.withColumnRenamed("key", "item"), "item").filter(
-        F.col("n_found") >= min_share * F.col("n_windows"))
+    of_all = F.size("places") / F.col("n_windows")
+    of_loose = F.try_divide(F.size(F.filter("places", lambda p: p["loose"])), "n_loose")
+    leaked = shares.join(totals.withColumnRenamed("key", "item"), "item").withColumn(
+        "share", F.greatest(of_all, of_loose)).filter(F.col("share") >= min_share)
     return leaked.join(items.select("item_id", F.col("key").alias("item")).distinct(), "item").select(
-        "key", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "reworded")
+        "key", "item_id", "share", "reworded")
 
 
 def leaked_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -72,6 +72,19 @@ def test_leaks_are_found_with_other_values(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaked(documents, items).collect()} == {2, 3, 4, 5}
 
 
+def leaks(spark, texts, items):
+    """Places of the texts and of the items that they hold."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_documents(documents, benchmark).collect()}
+
+
+def test_items_of_mostly_numbers_or_names_are_found_word_for_word(spark):
+    items = ["What is 12 + 37 - 5?", "list Anna Berta Clara Diana Elena Flora Greta Irma Karla"]
+    texts = [f"see: {items[0]} yes", f"see: {items[1]} yes", "What is 13 + 37 - 5?"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1)}
+
+
 def test_decontamination_takes_odd_rows(odd_documents, no_documents):
     items = odd_documents.select(F.col("doc_id").alias("item_id"), "text").filter("text = 'another text'")
     assert decontaminate.drop_leaked(odd_documents, items).count() == 7
