@@ -79,7 +79,11 @@ def _rolled(values: np.ndarray, size: int, start: int) -> np.ndarray:
 
 def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: list[int],
              member: np.ndarray | None) -> pa.RecordBatch:
-    """The windows of some texts; with ``member``, only those that its bits let through."""
+    """The windows of items; with ``member``, those of documents that its bits let through.
+
+    Whether a word is a unit or a name depends on the word before it.  The first word of a document's
+    window is therefore read in each way it allows, so that the window matches after any word.
+    """
     lengths = [len(codes) for codes in texts]
     codes = np.fromiter((code for text in texts for code in text), np.int64, sum(lengths))
     owner = np.repeat(np.arange(len(texts)), lengths)
@@ -98,7 +102,12 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
     slots_before = np.append(0, np.cumsum(slot))
     out: dict[str, list] = {name: [] for name in ("key", "n_words", "size", "hash", "at", "loose", "slots")}
 
-    def add(size: int, hashes: np.ndarray, places: np.ndarray, loose: np.ndarray, by_words: bool) -> None:
+    #: Readings of a window's first word: its template, whether that is a placeholder, and where it applies.
+    readings = [(template, slot, np.ones(len(slot), bool))] if member is None else [
+        (np.where(number, MARKS[NUMBER], words), number, np.ones(len(slot), bool)),
+        *((np.full(len(slot), MARKS[kind]), np.ones(len(slot), bool), flags & kind > 0) for kind in (UNIT, NAME))]
+
+    def add(size: int, hashes: np.ndarray, places: np.ndarray, loose: np.ndarray, first: np.ndarray | None) -> None:
         hashes = hashes[places]
         hashes ^= hashes >> np.uint64(31)
         if member is not None:
@@ -112,17 +121,22 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
             out["hash"].append(value)
             out["at"].append(int(i - begins[text]))
             out["loose"].append(bool(loose[i]))
-            out["slots"].append(None if by_words else words[i:i + size][slot[i:i + size]].astype(np.int64).tolist())
+            out["slots"].append(None if first is None else words[i:i + size][
+                np.append(first[i], slot[i + 1:i + size])].astype(np.int64).tolist())
 
     for size in sizes:
         n = len(template) - size + 1
         if n <= 0:
             continue
         whole = owner[:n] == owner[size - 1:]
-        n_slots = slots_before[size:] - slots_before[:n]
-        loose = 2 * n_slots <= size
-        add(size, _rolled(words, size, size), np.flatnonzero(whole), loose, True)
-        add(size, _rolled(template, size, WINDOW + size), np.flatnonzero(whole & loose & (n_slots > 0)), loose, False)
+        n_later = slots_before[size:] - slots_before[1:n + 1]
+        add(size, _rolled(words, size, size), np.flatnonzero(whole), 2 * (n_later + slot[:n]) <= size, None)
+        rolled, weight = _rolled(template, size, WINDOW + size), np.uint64(pow(int(FACTOR), size - 1, 1 << 64))
+        for value, first, applies in readings:
+            n_slots = n_later + first[:n]
+            loose = 2 * n_slots <= size
+            add(size, rolled + (value[:n] - template[:n]) * weight,
+                np.flatnonzero(whole & applies[:n] & loose & (n_slots > 0)), loose, first)
     return pa.RecordBatch.from_arrays(
         [pa.array(out["key"], pa.string()), *(pa.array(out[c], pa.int32()) for c in ("n_words", "size")),
          pa.array(out["hash"], pa.int64()), pa.array(out["at"], pa.int32()),

@@ -85,6 +85,13 @@ def test_items_of_mostly_numbers_or_names_are_found_word_for_word(spark):
     assert leaks(spark, texts, items) == {(0, 0), (1, 1)}
 
 
+def test_short_items_are_found_after_any_word(spark):
+    items = ["What is the capital of France?"]
+    texts = [f"Question 3 {items[0]}", "Question 3 What is the capital of Spain?", "Question 3. What is the capital of Spain?",
+             "Paris is the capital of France"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_decontamination_takes_odd_rows(odd_documents, no_documents):
     items = odd_documents.select(F.col("doc_id").alias("item_id"), "text").filter("text = 'another text'")
     assert decontaminate.drop_leaked(odd_documents, items).count() == 7
