@@ -168,8 +168,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
 
     The share is taken over all windows or over those of at most half placeholders, whichever is more.
     ``key`` is the MD5 of the document's text, so copies are found once.  ``reworded`` tells that
-    placeholders were filled in otherwise.  Windows count along one alignment of document and item
-    only if the placeholders' values match one to one.  An item of fewer than 8 words is looked for
+    some windows were only found with other values.  Windows with the item's own words always count;
+    the others count along one alignment of document and item only if their values match one to one.  An item of fewer than 8 words is looked for
     as a whole; one of fewer than 4 words, or a null or empty text on either side, matches nothing.
     """
     items = benchmark.select(F.col("item_id"), text_of().alias("text")).withColumn("key", F.md5("text"))
@@ -183,15 +183,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     wanted = of_items.select("hash", F.col("key").alias("item"), F.col("at").alias("item_at"), "loose",
                              F.col("slots").alias("item_slots"))
     met = found.join(wanted, "hash").withColumn("place", F.struct("item_at", "loose")).filter(
-        F.col("slots").isNull() & F.col("item_slots").isNull() | (F.size("slots") == F.size("item_slots")))
+        F.col("slots").isNull() & F.col("item_slots").isNull()
+        | (F.size("slots") == F.size("item_slots")) & (F.col("slots") != F.col("item_slots")))
     fills = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda p: p)
     aligned = met.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"))
+        F.collect_set(F.when(F.col("slots").isNull(), F.col("place"))).alias("same"),
+        F.collect_set(F.when(F.col("slots").isNotNull(), F.col("place"))).alias("other"),
+        F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"))
     one_to_one = ((F.size(F.array_distinct(F.transform("fills", lambda p: p["a"]))) == F.size("fills"))
                   & (F.size(F.array_distinct(F.transform("fills", lambda p: p["b"]))) == F.size("fills")))
-    shares = aligned.filter(one_to_one).groupBy("key", "item").agg(
-        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
-        F.min(F.exists("fills", lambda p: p["a"] != p["b"])).alias("reworded"))
+    shares = aligned.groupBy("key", "item").agg(
+        F.array_distinct(F.flatten(F.collect_set("same"))).alias("same"),
+        F.flatten(F.collect_set(F.when(one_to_one, F.col("other")))).alias("other")).select(
+        "key", "item", F.array_union("same", "other").alias("places"),
+        (F.size(F.array_except("other", "same")) > 0).alias("reworded"))
     of_all = F.size("places") / F.col("n_windows")
     of_loose = F.try_divide(F.size(F.filter("places", lambda p: p["loose"])), "n_loose")
     leaked = shares.join(totals.withColumnRenamed("key", "item"), "item").withColumn(

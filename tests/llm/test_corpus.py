@@ -92,6 +92,12 @@ def test_short_items_are_found_after_any_word(spark):
     assert leaks(spark, texts, items) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_one_changed_name_does_not_hide_a_long_copy(spark):
+    item = ("Then Anna walks to the old market and buys some bread before Anna goes home again and "
+            "cooks a warm soup for the whole family while her brother sets the table")
+    assert leaks(spark, [item.replace("Anna", "Anne", 1), item], [item]) == {(0, 0), (1, 0)}
+
+
 def test_decontamination_takes_odd_rows(odd_documents, no_documents):
     items = odd_documents.select(F.col("doc_id").alias("item_id"), "text").filter("text = 'another text'")
     assert decontaminate.drop_leaked(odd_documents, items).count() == 7
