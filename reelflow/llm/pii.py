@@ -5,6 +5,9 @@ another name of the same gender and script.  A surrogate is drawn from a keyed d
 entity, so documents agree on it without looking at each other.  Draws can collide: a table of all
 entities finds those that share a surrogate, or whose surrogate is itself an entity of the corpus,
 and draws again until all differ.
+
+Phone numbers are found with a country code, and in national form if they are grouped: with an area
+code in parentheses or a leading 0, or as 3-3-4 digits.  Names are found after a title.
 """
 
 from __future__ import annotations
@@ -16,22 +19,35 @@ from reelflow.llm.common import free_name, let, staged, text_of
 
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 _WORD = r"\p{Lu}[\p{L}'-]+"
-FEMALE = "Mrs|Ms|Miss|Mme|Frau|Sra|Señora|Madame|Госпожа"
-MALE = "Mr|Herr|Sr|Señor|Monsieur|Господин"
+FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Frau|Sra|Srta|Señora|Señorita|Madame|Mademoiselle|Signora|Lady|Dame|Госпожа"
+MALE = "Mr|Mister|Herrn?|Sr|Señor|Monsieur|Signor|Sir|Lord|Господин"
+NEUTRAL = "Dr|Dra|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Rev|Reverend|Доктор|Профессор"
+TITLES = rf"(?:{FEMALE}|{MALE}|{NEUTRAL})\.? "
+
+#: What stays of a phone number: its country code, or the 0 before an area code.
+PHONE_START = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0)"
+_PHONES = (
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+\d(?:[ .()/-]{0,2}\d){6,14}",
+    r"\(\d{2,5}\) ?\d{3,4}[ -]?\d{3,5}",
+    r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+    # no date, and 9 to 12 digits in all
+    r"(?!\d\d?[ /-]\d\d?[ /-]\d{4})(?=(?:[ /-]?\d){9,12}(?![ /-]?\d))0\d{1,4}(?:[ /-]\d{2,8}){1,4}",
+)
 
 #: Type -> pattern.  A text is searched for all of them at once, the leftmost match first.
 ENTITIES = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}++@(?:[\p{{L}}\p{{N}}-]++\.)+\p{{L}}{{2,}}",
-    "phone": r"\+\d{1,3} ?\(\d{2,4}\) ?\d{3}[ -]?\d{3,4}(?!\d)|(?<![\d.])\+\d{1,3}(?:[ -]\d{2,4}){2,5}(?!\d)",
+    "phone": rf"(?<![\p{{L}}\d]|\d[.-])(?:{'|'.join(_PHONES)})(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
-    "female": rf"(?<!\p{{L}})(?:{FEMALE})\.? {_WORD}(?: {_WORD})?",
-    "male": rf"(?<!\p{{L}})(?:{MALE})\.? {_WORD}(?: {_WORD})?",
+    **{kind: rf"(?<!\p{{L}})(?:{titles})\.? (?:{TITLES})*{_WORD}(?: {_WORD})?"
+       for kind, titles in (("female", FEMALE), ("male", MALE), ("person", NEUTRAL))},
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in ENTITIES.values())
 
 #: Every match holds one of these; few texts do, and it is quick to tell.
-HINT = r"[@\d]|M(?:[rs]|iss|me|adame|onsieur)|Frau|Herr|S(?:r|eñor)|Госпо"
+HINT = rf"[@\d]|{FEMALE}|{MALE}|{NEUTRAL}"
 
 #: First names by gender, and syllables of family names; Cyrillic ones are spelt from these.
 FIRST_NAMES = {
@@ -75,18 +91,18 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         email = F.concat(_reshaped(F.get(parts, F.lit(0)), digest), F.lit("."), F.substring(digest, 50, 8), F.lit("@example."),
                          F.get(F.array(*map(F.lit, ("com", "net", "org"))), F.length(value) % 3))
         octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
-        title = F.regexp_extract(value, r"^\S+ ", 0)
+        title = F.regexp_extract(value, f"^(?:{TITLES})+", 0)
 
         def person(gender: str) -> Column:
             family = F.initcap(F.concat(*(_pick(SYLLABLES, digest, at) for at in range(2, 7))))
-            latin = F.when(F.size(F.split(value, " ")) > 2, F.concat_ws(
+            latin = F.when(F.substring(value, F.length(title) + 1, F.length(value)).contains(" "), F.concat_ws(
                 " ", _pick(FIRST_NAMES[gender], digest, 1), family)).otherwise(family)
             return F.concat(title, F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin))
 
         return F.when(kind == "email", email).when(kind == "phone", let(
-            F.length(F.regexp_extract(value, r"^\+\d+", 0)), lambda n: _reshaped(value, digest, n))).when(
+            F.length(F.regexp_extract(value, PHONE_START, 0)), lambda n: _reshaped(value, digest, n))).when(
             kind == "ip", F.concat_ws(".", *octet)).when(kind == "card", _reshaped(value, digest)).when(
-            kind == "female", person("female")).otherwise(person("male"))
+            (kind == "female") | (kind == "person") & (F.substring(digest, 64, 1) < "8"), person("female")).otherwise(person("male"))
 
     return let(F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt), 256), drawn)
 

@@ -104,6 +104,23 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert [new[i]["text"] for i in (3, 4, 5)] == texts[3:] and new[5]["n_entities"] == 0
 
 
+def test_phone_numbers_and_titles_are_found_in_all_forms(spark):
+    # invented numbers and people
+    phones = ["+14155550123", "+49 30 1234567", "(415) 555-0123", "415-555-0123", "+1 (415) 555-0123", "+33 1 23 45 67 89",
+              "+49 (0)30 1234567", "030 1234567", "020 7946 0958", "06 12 34 56 78", "0171/1234567"]
+    names = ["Dr. Smith", "Prof. Jane Smith", "Herr Dr. Smith", "Sir John Smith"]
+    others = ["on 01/02/2024 12:30", "2024-01-02 10:11", "0.1234567", "1234567890", "+5 and 3"]
+    texts = [f"see {t}, ok" for t in phones + names] + others
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    new = {r["doc_id"]: r for r in pii.replace_entities(frame, "key").collect()}
+    for i, text in enumerate(texts[:len(phones)]):
+        assert new[i]["n_entities"] == 1 and new[i]["text"] != text, text
+        assert re.sub(r"\d", "0", new[i]["text"]) == re.sub(r"\d", "0", text)
+    for i in range(len(phones), len(phones + names)):
+        assert new[i]["n_entities"] == 1 and "Smith" not in new[i]["text"], texts[i]
+    assert [new[i]["text"] for i in range(len(phones + names), len(texts))] == others
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda kind, value, key, attempt: F.when(
         attempt == 0, F.lit("same")).otherwise(F.concat(F.lit("new "), value)))
