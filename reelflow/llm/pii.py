@@ -84,24 +84,39 @@ def _pick(names: list[str], digest: Column, at: int) -> Column:
     return F.get(F.array(*map(F.lit, names)), F.conv(F.substring(digest, at, 1), 16, 10).cast("int"))
 
 
+def _syllables(digest: Column, at: int, n: Column) -> Column:
+    """``n`` syllables by the digits of the digest from ``at`` on."""
+    return F.array_join(F.transform(F.slice(F.split(digest, ""), F.lit(at), n), lambda c: F.get(
+        F.array(*map(F.lit, SYLLABLES)), F.conv(c, 16, 10).cast("int"))), "")
+
+
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """What stands for an entity; each attempt draws anew."""
+    """What stands for an entity; each attempt draws anew, from a larger supply.
+
+    Names and addresses grow with each attempt.  Numbers keep their length for four attempts and grow
+    then; IP addresses become those of version 6.
+    """
+    more_digits = F.translate(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), value, attempt), 256), F.lit(1),
+                                          F.greatest(attempt - 3, F.lit(0))), "abcdef", "012345")
+
     def drawn(digest: Column) -> Column:
         parts = F.split(value, "@")
-        email = F.concat(_reshaped(F.get(parts, F.lit(0)), digest), F.lit("."), F.substring(digest, 50, 8), F.lit("@example."),
+        email = F.concat(_reshaped(F.get(parts, F.lit(0)), digest), F.lit("."), F.substring(digest, F.lit(50), attempt + 8), F.lit("@example."),
                          F.get(F.array(*map(F.lit, ("com", "net", "org"))), F.length(value) % 3))
         octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
         title = F.regexp_extract(value, f"^(?:{TITLES})+", 0)
 
         def person(gender: str) -> Column:
-            family = F.initcap(F.concat(*(_pick(SYLLABLES, digest, at) for at in range(2, 7))))
+            family = F.initcap(_syllables(digest, 2, attempt + 5))
             latin = F.when(F.substring(value, F.length(title) + 1, F.length(value)).contains(" "), F.concat_ws(
                 " ", _pick(FIRST_NAMES[gender], digest, 1), family)).otherwise(family)
             return F.concat(title, F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin))
 
         return F.when(kind == "email", email).when(kind == "phone", let(
-            F.length(F.regexp_extract(value, PHONE_START, 0)), lambda n: _reshaped(value, digest, n))).when(
-            kind == "ip", F.concat_ws(".", *octet)).when(kind == "card", _reshaped(value, digest)).when(
+            F.length(F.regexp_extract(value, PHONE_START, 0)), lambda n: F.concat(_reshaped(value, digest, n), more_digits))).when(
+            kind == "ip", F.when(attempt > 3, F.concat_ws(
+                ":", F.lit("2001:db8"), *(F.substring(digest, at, 4) for at in range(1, 25, 4)))).otherwise(
+                F.concat_ws(".", *octet))).when(kind == "card", F.concat(_reshaped(value, digest), more_digits)).when(
             (kind == "female") | (kind == "person") & (F.substring(digest, 64, 1) < "8"), person("female")).otherwise(person("male"))
 
     return let(F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt), 256), drawn)

@@ -129,6 +129,17 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert sorted(found) == ["new 1", "new 2", "new 3", "new 4", "same"]
 
 
+def test_the_supply_of_surrogates_does_not_run_out(spark, monkeypatch):
+    monkeypatch.setattr(pii, "SYLLABLES", ["ba"] * 15 + ["den"])  # few names at first
+    entities = spark.range(300).select(F.lit("male").alias("kind"), F.concat(F.lit("Mr. X"), "id").alias("value"))
+    drawn = [entities.select(F.countDistinct(pii.surrogate(F.col("kind"), F.col("value"), "key", F.lit(n)))).first()[0]
+             for n in (0, 40)]
+    assert drawn[0] <= 32 and drawn[1] > 200
+    phones = spark.range(10).select(F.lit("phone").alias("kind"), F.lit("+14155550123").alias("value"), "id")
+    lengths = phones.select(F.length(pii.surrogate(F.col("kind"), F.col("value"), "key", F.col("id").cast("int"))).alias("n"))
+    assert [r["n"] for r in lengths.collect()] == [12] * 4 + list(range(13, 19))
+
+
 def test_surrogates_take_odd_rows(odd_documents, no_documents):
     assert pii.replace_entities(odd_documents, "key").count() == odd_documents.count()
     assert pii.replace_entities(no_documents, "key").isEmpty()
