@@ -1,8 +1,10 @@
 """Replaces personal data by surrogates that read alike, the same one wherever an entity recurs.
 
 An e-mail address becomes another address, a phone number another number of the same form, a name
-another name of the same gender and script.  A surrogate is drawn from a keyed digest of the
-entity, so documents agree on it without looking at each other.  Draws can collide: a table of all
+another name of the same gender and script.  First and family names have surrogates of their own,
+whatever title stands before them; the case of addresses and the grouping of numbers do not matter.
+A surrogate is drawn from a keyed digest of the entity, so documents agree on it without looking at
+each other.  Draws can collide: a table of all
 entities finds those that share a surrogate, or whose surrogate is itself an entity of the corpus,
 and draws again until all differ.
 
@@ -79,11 +81,6 @@ def _reshaped(value: Column, digest: Column, keep: int = 0) -> Column:
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
 
-def _pick(names: list[str], digest: Column, at: int) -> Column:
-    """One of sixteen names, by a hexadecimal digit of the digest."""
-    return F.get(F.array(*map(F.lit, names)), F.conv(F.substring(digest, at, 1), 16, 10).cast("int"))
-
-
 def _syllables(digest: Column, at: int, n: Column) -> Column:
     """``n`` syllables by the digits of the digest from ``at`` on."""
     return F.array_join(F.transform(F.slice(F.split(digest, ""), F.lit(at), n), lambda c: F.get(
@@ -104,24 +101,57 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         email = F.concat(_reshaped(F.get(parts, F.lit(0)), digest), F.lit("."), F.substring(digest, F.lit(50), attempt + 8), F.lit("@example."),
                          F.get(F.array(*map(F.lit, ("com", "net", "org"))), F.length(value) % 3))
         octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
-        title = F.regexp_extract(value, f"^(?:{TITLES})+", 0)
-
-        def person(gender: str) -> Column:
-            family = F.initcap(_syllables(digest, 2, attempt + 5))
-            latin = F.when(F.substring(value, F.length(title) + 1, F.length(value)).contains(" "), F.concat_ws(
-                " ", _pick(FIRST_NAMES[gender], digest, 1), family)).otherwise(family)
-            return F.concat(title, F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin))
-
+        family = _syllables(digest, 2, attempt + 5)
         return F.when(kind == "email", email).when(kind == "phone", let(
             F.length(F.regexp_extract(value, PHONE_START, 0)), lambda n: F.concat(_reshaped(value, digest, n), more_digits))).when(
             kind == "ip", F.when(attempt > 3, F.concat_ws(
                 ":", F.lit("2001:db8"), *(F.substring(digest, at, 4) for at in range(1, 25, 4)))).otherwise(
                 F.concat_ws(".", *octet))).when(kind == "card", F.concat(_reshaped(value, digest), more_digits)).when(
-            (kind == "female") | (kind == "person") & (F.substring(digest, 64, 1) < "8"), person("female")).otherwise(person("male"))
+            kind == "first", F.concat(F.substring(digest, 1, 1), _syllables(digest, 2, 2 * attempt))).otherwise(
+            F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(family, LATIN, CYRILLIC)).otherwise(family))
 
     return let(F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt), 256), drawn)
 
 
+def _parts(kind: Column, value: Column) -> Column:
+    """The entities of a match in the form that is compared, and what stands around each.
+
+    A name has one or two, ``first`` and ``family``; anything else is one.
+    """
+    def part(kind: Column, normal: Column, gender: Column, before: Column, after: Column) -> Column:
+        return F.struct(kind.alias("kind"), normal.alias("value"), gender.alias("gender"), before.alias("before"),
+                        after.alias("after"), value.alias("form"))
+
+    none, no_gender = F.lit(""), F.lit(None).cast("string")
+    title = F.regexp_extract(value, f"^(?:{TITLES})+", 0)
+    gender = F.when(kind != "person", kind)
+    name = F.substring(value, F.length(title) + 1, F.length(value))
+    first, family, ending = (F.regexp_extract(name, r"^(?:(\S+) )?(\S+?)((?:'s|['-]+)?)$", n) for n in (1, 2, 3))
+    person = F.when(first == "", F.array(part(F.lit("family"), F.lower(family), no_gender, title, ending))).otherwise(F.array(
+        part(F.lit("first"), F.lower(first), gender, title, F.lit(" ")),
+        part(F.lit("family"), F.lower(family), no_gender, none, ending)))
+    normal = F.when(kind == "email", F.lower(value)).when(
+        kind.isin("phone", "card"), F.regexp_replace(value, r"[^+\d]", "")).otherwise(value)
+    return F.when(kind.isin("female", "male", "person"), person).otherwise(
+        F.array(part(kind, normal, no_gender, none, none)))
+
+
+def _written(kind: Column, surrogate: Column, form: Column, gender: Column) -> Column:
+    """A surrogate as it stands in the text: numbers grouped like ``form``, first names by gender."""
+    def so_far(i: Column) -> Column:
+        return F.length(F.regexp_replace(F.substring(form, F.lit(1), i), r"[^+\d]", ""))
+
+    number = F.concat(F.array_join(F.transform(F.split(form, ""), lambda c, i: F.when(
+        c.rlike(r"[+\d]"), F.substring(surrogate, so_far(i + 1), F.lit(1))).otherwise(c)), ""),
+        F.substring(surrogate, so_far(F.length(form)) + 1, F.length(surrogate)))
+    at = F.conv(F.substring(surrogate, 1, 1), 16, 10).cast("int")
+    female, male = (F.get(F.array(*map(F.lit, FIRST_NAMES[g])), at) for g in ("female", "male"))
+    first = F.concat(F.when(gender == "female", female).otherwise(male), F.substring(surrogate, F.lit(2), F.length(surrogate)))
+    return F.when(kind.isin("phone", "card"), number).when(kind == "first", F.when(
+        form.rlike(r"\p{IsCyrillic}"), F.translate(first, LATIN, CYRILLIC)).otherwise(first)).when(
+        kind == "family", F.initcap(surrogate)).otherwise(surrogate)
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind, value, surrogate`` for distinct entities (``kind``, ``value``), all surrogates distinct.
 
@@ -147,7 +177,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(documents: DataFrame, key: str, name: str = "n_entities") -> DataFrame:
     """All documents with surrogates in their texts, and the number of replacements as ``name``.
 
-    Entities are compared letter by letter.  A null or empty text stays as it is, with none.
+    A first name after a title for either gender takes the gender it has elsewhere.  A null or empty text stays as it is, with none.
     Repeated rows change alike.  ``n_chars``, if there is one, follows the text.
     """
     name, text_key, found = (free_name(documents, n) for n in (name, "text_key", "surrogates_found"))
@@ -158,8 +188,14 @@ def replace_entities(documents: DataFrame, key: str, name: str = "n_entities") -
                      .groupBy("text_key").agg(F.first("m").alias("m"))
                      .select("text_key", F.posexplode("m").alias("at", "value")).withColumn(
         "kind", entity_type(F.col("value"))), "entities")
-    surrogates = assign_surrogates(matches.select("kind", "value").distinct(), key)
-    by_text = matches.join(surrogates, ["kind", "value"]).groupBy(F.col("text_key").alias(text_key)).agg(
+    parts = matches.select("text_key", "at", F.posexplode(_parts(F.col("kind"), F.col("value"))).alias("part", "p")).select(
+        "text_key", "at", "part", "p.*")
+    entities = staged(parts.groupBy("kind", "value").agg(F.min("gender").alias("usual")), "distinct-entities")
+    surrogates = assign_surrogates(entities.select("kind", "value"), key).join(entities, ["kind", "value"])
+    written = F.concat("before", _written(F.col("kind"), F.col("surrogate"), F.col("form"), F.coalesce("gender", "usual")), "after")
+    by_match = parts.join(surrogates, ["kind", "value"]).groupBy("text_key", "at").agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("part", written.alias("written")))), lambda s: s["written"]), "").alias("surrogate"))
+    by_text = by_match.groupBy(F.col("text_key").alias(text_key)).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda s: s["surrogate"]).alias(found))
     gaps = F.split("text", ANY)
     new_text = F.array_join(F.flatten(F.transform(F.arrays_zip(gaps.alias("gap"), F.col(found).alias("new")), lambda p: F.array(

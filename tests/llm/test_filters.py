@@ -121,6 +121,21 @@ def test_phone_numbers_and_titles_are_found_in_all_forms(spark):
     assert [new[i]["text"] for i in range(len(phones + names), len(texts))] == others
 
 
+def test_one_person_or_address_keeps_one_surrogate(spark):
+    # invented people, addresses and numbers
+    texts = ["Mr. John Smith, Mr. Smith, Mr Smith, Dr. John Smith, Mr. Smith's", "Mr. Paul Smith",
+             "jo@mail.test, Jo@Mail.test", "+1 (415) 555-0123, +14155550123"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    new = {r["doc_id"]: r["text"] for r in pii.replace_entities(frame, "key").collect()}
+    first, family = re.match(r"Mr\. (\w+) (\w+),", new[0]).groups()
+    assert new[0] == texts[0].replace("John", first).replace("Smith", family) and family != "Smith"
+    assert new[1].endswith(f" {family}") and first not in new[1]
+    one, other = new[2].split(", ")
+    assert one == other != "jo@mail.test"
+    one, other = new[3].split(", ")
+    assert re.sub(r"[^+\d]", "", one) == other != "+14155550123"
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda kind, value, key, attempt: F.when(
         attempt == 0, F.lit("same")).otherwise(F.concat(F.lit("new "), value)))
@@ -131,7 +146,7 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
 
 def test_the_supply_of_surrogates_does_not_run_out(spark, monkeypatch):
     monkeypatch.setattr(pii, "SYLLABLES", ["ba"] * 15 + ["den"])  # few names at first
-    entities = spark.range(300).select(F.lit("male").alias("kind"), F.concat(F.lit("Mr. X"), "id").alias("value"))
+    entities = spark.range(300).select(F.lit("family").alias("kind"), F.concat(F.lit("x"), "id").alias("value"))
     drawn = [entities.select(F.countDistinct(pii.surrogate(F.col("kind"), F.col("value"), "key", F.lit(n)))).first()[0]
              for n in (0, 40)]
     assert drawn[0] <= 32 and drawn[1] > 200
