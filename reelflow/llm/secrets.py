@@ -2,8 +2,8 @@
 
 The entropy of a long string says little when a key sits between ordinary words, so it is taken
 over a sliding window.  Each step updates the counts of one character that leaves the window and
-one that enters.  Hexadecimal and base-64 strings have limits of their own, and an allow list
-suppresses strings that only look random.
+one that enters.  Each alphabet has a limit of its own, which 99 in 100 random strings of one window
+reach.  An allow list suppresses strings that only look random.
 """
 
 from __future__ import annotations
@@ -27,10 +27,18 @@ CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 
 #: Character class -> its alphabet and the least window entropy, in bits, of a secret.
 CLASSES = {
-    "entropy_hex": ("0123456789abcdefABCDEF", 3.0),
-    "entropy_base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.9),
+    "entropy_hex": ("0123456789abcdefABCDEF", 2.9),
+    "entropy_base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 3.34),
+    "entropy_upper": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4),
+    "entropy_lower": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.4),
+    "entropy_base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.64),
 }
 
+#: The limit of strings that may be joined words: in one case with separators, or no digit beside a letter.
+WORDS_LIMIT = 3.9
+MIXED = r"[A-Za-z]\d|\d[A-Za-z]"
+BOTH_CASES = "^(?=.*[a-z])(?=.*[A-Z])[^=]+$"
+
 #: Strings that are no secrets: words joined by dashes or slashes, identifiers in UUID form,
 #: numbers, and placeholders from documentation.
 ALLOWED = (
@@ -92,16 +100,28 @@ def window_entropy(token: Column, alphabet: str, window: int = WINDOW) -> Column
     return let(codes, lambda c: let(weight, lambda w: slide(c, w)))
 
 
-def _is_random(token: Column) -> Column:
+def _random_kind(token: Column) -> Column:
     """The character class whose limit the token reaches, or null."""
-    allowed = F.lit(False)
+    allowed = F.length(token) < WINDOW
     for pattern in ALLOWED:
         allowed |= token.rlike(pattern)
-    (hex_kind, (hex_digits, hex_limit)), (any_kind, (any_character, any_limit)) = CLASSES.items()
+    (hex_kind, (hex_digits, hex_limit)), *single_case, (any_kind, (any_character, any_limit)) = CLASSES.items()
+    kind, limit = F.lit(any_kind), F.when(token.rlike(BOTH_CASES), any_limit).otherwise(WORDS_LIMIT)
+    for name, (alphabet, least) in reversed(single_case):
+        inside = token.rlike(f"^[{alphabet}]+$")
+        kind, limit = F.when(inside, name).otherwise(kind), F.when(inside, least).otherwise(limit)
+    limit = F.when(token.rlike(MIXED), limit).otherwise(WORDS_LIMIT)
     return F.when(allowed, F.lit(None).cast("string")).when(
         token.rlike("^[0-9a-fA-F]+$"),
         F.when(window_entropy(token, hex_digits) >= hex_limit, hex_kind)).otherwise(
-        F.when(window_entropy(token, any_character) >= any_limit, any_kind))
+        F.when(window_entropy(token, any_character) >= limit, kind))
+
+
+def _is_random(token: Column) -> Column:
+    """The class of the value after the last ``=`` if that is random, else the whole token's, or null."""
+    value = F.regexp_extract(token, "([^=]*)=*$", 1)
+    kinds = F.transform(F.array_distinct(F.array(value, token)), _random_kind)
+    return F.get(F.filter(kinds, lambda kind: kind.isNotNull()), F.lit(0))
 
 
 def secret_spans(text: Column) -> Column:

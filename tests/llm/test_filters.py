@@ -87,6 +87,27 @@ def test_random_strings_are_redacted_and_allowed_ones_stay(spark):
     assert row["text"] == f"see [SECRET] and {words}" and row["n_chars"] == len(row["text"])
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    import random
+    import string
+    draw = random.Random(5)  # made-up keys
+    alphabets = {"mixed": (string.ascii_letters + string.digits, 20), "upper": (string.ascii_uppercase + string.digits, 32),
+                 "base32": (string.ascii_uppercase + "234567", 32), "lower": (string.ascii_lowercase + string.digits, 20)}
+    rows = [(name, "".join(draw.choices(letters, k=n))) for name, (letters, n) in alphabets.items() for _ in range(300)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "name string, text string"), ["name"])
+    missed = {r["name"]: r["n"] for r in found.groupBy("name").agg(F.count_if(F.size("secrets") == 0).alias("n")).collect()}
+    assert all(n <= 15 for n in missed.values()), missed
+
+
+def test_the_allow_list_looks_at_the_value(spark):
+    texts = ["EXAMPLE_APP_KEY=x8Kq2LmZ7vTn4RbY9wPc3HdJ", "APP_KEY=example-x8Kq2LmZ7vTn4RbY9", "x8Kq2LmZ7vTn4RbY9wPc3HdJ=name",
+             "how-to-build-a-house-in-2024"]  # made up
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: any(s["kind"].startswith("entropy") for s in r["secrets"])
+             for r in secrets.find_secrets(frame, ["doc_id"]).collect()}
+    assert found == {0: True, 1: False, 2: True, 3: False}
+
+
 def test_redaction_takes_odd_rows(odd_documents, no_documents):
     assert sorted(map(repr, secrets.redact_secrets(odd_documents).collect())) == sorted(map(repr, odd_documents.collect()))
     assert secrets.redact_secrets(no_documents).isEmpty()
