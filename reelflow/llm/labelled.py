@@ -9,9 +9,6 @@ from reelflow.llm.common import text_of
 
 FOLDS = 5
 
-#: Longest text, in bytes, that a classifier is fitted on; all texts are scored, however long.
-MOST_BYTES = 200_000
-
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """True for the fifth of the ids that no classifier learns from; false for a null id."""
@@ -22,8 +19,9 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
     """``text, label, weight`` of about ``rows_per_class`` labelled documents of each class.
 
-    Held-out ids, null ids and labels, and texts over ``MOST_BYTES`` are left out.  Which rows are
-    taken depends on their ids alone.  The weight makes up for the classes' sampling rates.
+    Held-out ids and null ids and labels are left out.  Which rows are taken depends on their ids
+    alone.  The weight makes up for the classes' sampling rates.  Only the chosen ids are broadcast,
+    as many as ``rows_per_class`` allows; the texts stay where they are.
     """
     usable = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")).filter(
         F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out())
@@ -32,5 +30,5 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows_pe
         min(1.0, rows_per_class / max(counts.get(0, 0), 1)))
     chosen = usable.withColumn("rate", rate).filter(
         F.pmod(F.xxhash64(F.lit(label), "doc_id"), F.lit(1_000_000)) < F.col("rate") * 1_000_000)
-    return documents.select("doc_id", text_of().alias("text")).filter(F.octet_length("text") <= MOST_BYTES).join(
-        chosen, "doc_id").select("text", "label", (1 / F.col("rate")).alias("weight"))
+    return documents.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id").select(
+        "text", "label", (1 / F.col("rate")).alias("weight"))

@@ -39,7 +39,7 @@ _PHONES = (
 
 #: Type -> pattern.  A text is searched for all of them at once, the leftmost match first.
 ENTITIES = {
-    "email": rf"(?<!{_LOCAL}){_LOCAL}++@(?:[\p{{L}}\p{{N}}-]++\.)+\p{{L}}{{2,}}",
+    "email": rf"(?<!{_LOCAL}){_LOCAL}++@(?:[\p{{L}}\p{{N}}-]++\.(?=[\p{{L}}\p{{N}}-]))++\p{{L}}{{2,}}",
     "phone": rf"(?<![\p{{L}}\d]|\d[.-])(?:{'|'.join(_PHONES)})(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",

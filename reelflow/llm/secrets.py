@@ -40,10 +40,11 @@ MIXED = r"[A-Za-z]\d|\d[A-Za-z]"
 BOTH_CASES = "^(?=.*[a-z])(?=.*[A-Z])[^=]+$"
 
 #: Strings that are no secrets: words joined by dashes or slashes, identifiers in UUID form,
-#: numbers, and placeholders from documentation.
+#: numbers, and placeholders from documentation.  Repeated groups are possessive: any others are
+#: matched by recursion, which a string of very many parts would exhaust.
 ALLOWED = (
-    r"^[A-Za-z]?[a-z]+([-_/=+]+[A-Za-z]?[a-z]*)*$",
-    r"^[A-Z]+([-_/=+]+[A-Z]*)*$",
+    r"^[A-Za-z]?[a-z]+(?:[-_/=+]++[A-Za-z]?+[a-z]*+)*+$",
+    r"^[A-Z]+(?:[-_/=+]++[A-Z]*+)*+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9+/=_-]+$",
     r"(?i)example|placeholder|changeme|your[-_]?(key|token|secret)|abcdefghij|0123456789",

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reelflow.llm.common import text_of
+from reelflow.llm.common import let, text_of
 from reelflow.llm.labelled import held_out, training_sample
 
 BUCKETS = 1 << 16
@@ -120,9 +120,20 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, dimensions: i
     return ToxicityModel(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
 
 
+def spread_passages(text: Column, most: int = 2000) -> Column:
+    """The text; one of over ``most`` passages is cut down to that many, evenly spread over it."""
+    return let(F.split(text, r"\s+"), lambda words: let(F.ceil(F.size(words) / PASSAGE).cast("int"), lambda n: F.when(
+        n <= most, text).otherwise(F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda i: F.slice(
+            words, (F.floor(i.cast("long") * n / most) * PASSAGE + 1).cast("int"), F.lit(PASSAGE)))), " "))))
+
+
 def fit_on(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> ToxicityModel:
-    """A model from at most about ``rows_per_class`` documents of either label."""
-    sample = training_sample(documents, labels, "toxic", rows_per_class).toPandas()
+    """A model from at most about ``rows_per_class`` documents of either label.
+
+    They are fitted on the driver, so a very long text takes part by passages spread over it.
+    """
+    sample = training_sample(documents, labels, "toxic", rows_per_class).withColumn(
+        "text", spread_passages(F.col("text"))).toPandas()
     return fit(sample["text"].tolist(), sample["label"].to_numpy(int), sample["weight"].to_numpy(float))
 
 
