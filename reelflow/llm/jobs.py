@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import (decontaminate, mixing, pii, quality_model, quality_rules, secrets, simhash,
-                          tokencounts, toxicity, url_filters)
+from reelflow.llm import (decontaminate, importance, mixing, pii, quality_model, quality_rules, secrets, simhash,
+                          tokencounts, toxicity, url_filters, whitening)
 
 #: Site rules as host and beginning of the path, and hosts known for spam.
 ALLOWED_SITES = ["org/", "com/fr/"]
@@ -85,3 +85,13 @@ def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many were put in."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return pii.replace_entities(documents, os.environ.get("PSEUDONYM_KEY", "corpus"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws 5% of the documents, most like the benchmark's texts, by importance weights."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the 32 leading components."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
