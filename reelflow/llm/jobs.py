@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import (decontaminate, importance, mixing, pii, quality_model, quality_rules, secrets, simhash,
+from reelflow.llm import (decontaminate, extraction, importance, mixing, pii, quality_model, quality_rules, secrets, simhash,
                           tokencounts, toxicity, url_filters, whitening)
 
 #: Site rules as host and beginning of the path, and hosts known for spam.
@@ -95,3 +95,8 @@ def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Whitened coordinates of every embedding on the 32 leading components."""
     return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.main_texts(_table(spark, folder, "pages"))
