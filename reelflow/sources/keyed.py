@@ -1,14 +1,10 @@
-"""Keyed tables on shared storage: upsert by key, publish new versions of the buckets it touches.
-
-A keyed table lives in one folder and is dealt into buckets by a hash of its
-key.  Each publish writes the buckets that its batch touches into a new folder
-next to the old ones and then appends a row to the ``_versions`` log; readers
-take each bucket from the highest logged version that has it.  The files of
-untouched buckets stay as they are.  A publish that died before its log row
-leaves a folder nobody reads, and does not stand in the way of the next one.
-So a table is never overwritten while it is being read, a failed publish
-leaves the last good version in place, and re-running a publish with the same
-input gives a version with the same rows.
+"""Keyed tables on shared storage: upsert by key, publish the merged table as a whole.
+
+A keyed table lives in one folder.  Each publish writes the whole merged table
+as ordinary Parquet into a new folder beside the old ones and then notes that
+folder as the current one.  So a table is never overwritten while it is being
+read, a publish that fails leaves the last good table in place, and publishing
+the same batch again gives the same rows.
 
 Upsert semantics: rows whose key is absent from the batch are kept, the
 others are replaced whole, new keys are added.  A batch that holds a key
@@ -17,16 +13,14 @@ twice is rejected, because there would be no way to tell which row wins.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelflow.sources.outputs import read_if_written
 
-_LOG = "version int, data string, n_buckets int, buckets array<int>, schema string"
+_CURRENT = "version int, data string"
 
 
 class DuplicateKeyError(ValueError):
@@ -34,83 +28,53 @@ class DuplicateKeyError(ValueError):
 
 
 class KeyedTable:
-    """``buckets`` counts for a new table; one that has versions keeps the number it began with."""
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, key: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
-        self.buckets = buckets
-
-    def _log(self) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.folder}/_versions", _LOG)
 
-    def _newest(self) -> dict | None:
-        """The last log row, or None before the first publish."""
-        log = self._log()
-        newest = None if log is None else log.orderBy(F.desc("version"), F.desc("data")).first()
-        return newest and newest.asDict()
+    def _current(self) -> tuple[int, str | None]:
+        """Number and folder of the last finished publish; (0, None) before the first."""
+        notes = read_if_written(self.spark, f"{self.folder}/_current", _CURRENT)
+        last = None if notes is None else notes.orderBy(F.desc("version"), F.desc("data")).first()
+        return tuple(last) if last else (0, None)
 
     def version(self) -> int:
-        newest = self._newest()
-        return newest["version"] if newest else 0
-
-    def _files(self, touched: list[int] | None = None) -> list[str]:
-        """Where each bucket's current rows are; ``touched`` restricts the buckets."""
-        places = self._log().select("version", "data", F.explode("buckets").alias("bucket"))
-        if touched is not None:
-            places = places.where(F.col("bucket").isin(touched))
-        places = places.groupBy("bucket").agg(F.max(F.struct("version", "data")).alias("last"))
-        return [f"{self.folder}/{row['last']['data']}/_bucket={row['bucket']}" for row in places.collect()]
-
-    def _rows(self, files: list[str], schema: str) -> DataFrame:
-        columns = StructType.fromJson(json.loads(schema))
-        return self.spark.read.schema(columns).parquet(*files) if files else self.spark.createDataFrame([], columns)
+        return self._current()[0]
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        """The current version, or an empty table of ``schema`` (None without one)."""
-        newest = self._newest()
-        if newest is None:
+        """The published table, or an empty one of ``schema`` (None without one)."""
+        data = self._current()[1]
+        if data is None:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self._rows(self._files(), newest["schema"])
+        return self.spark.read.parquet(f"{self.folder}/{data}")
 
     def check_unique(self, batch: DataFrame) -> None:
         dup = batch.groupBy(self.key).count().where(F.col("count") > 1).limit(1).collect()
         if dup:
             raise DuplicateKeyError(f"batch holds {self.key}={dup[0][0]} more than once")
 
-    def _write(self, rows: DataFrame, name: str, n_buckets: int) -> tuple[str, list[int]]:
-        """Writes rows by bucket, sorted by key so that lookups can skip row groups."""
+    def _write(self, rows: DataFrame, name: str) -> str:
+        """Writes rows, each file sorted by key so that lookups can skip row groups."""
         data = f"{name}-{uuid.uuid4().hex[:12]}"
-        dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int"))
-        if n_buckets > 1:
-            dealt = dealt.hint("rebalance", "_bucket")
-        (dealt.sortWithinPartitions("_bucket", self.key)
-         .write.partitionBy("_bucket").parquet(f"{self.folder}/{data}"))
-        written = read_if_written(self.spark, f"{self.folder}/{data}", f"`{self.key}` {rows.schema[self.key].dataType.simpleString()}, _bucket int")
-        return data, sorted(row[0] for row in written.select("_bucket").distinct().collect())
+        rows.sortWithinPartitions(self.key).write.parquet(f"{self.folder}/{data}")
+        return data
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Merge ``batch`` by key into the table and publish the result as a new version.
+        """Merge ``batch`` by key into the table and publish the result.
 
         The batch is computed once, for its written copy.  That copy is checked for repeated keys
-        and, in an empty table, is the first version.  Otherwise the buckets it touches are
-        written anew: their current rows without the batch's keys, and the batch.
+        and is itself the table if nothing was published before.
         """
-        newest = self._newest()
-        v = newest["version"] + 1 if newest else 1
-        n_buckets = newest["n_buckets"] if newest else self.buckets
-        schema = batch.schema.json()
-        data, touched = self._write(batch, f"v{v}", n_buckets)
-        copy = self._rows([f"{self.folder}/{data}/_bucket={b}" for b in touched], schema)
+        version, old = self._current()
+        data = self._write(batch, f"v{version + 1}")
+        copy = self.spark.read.parquet(f"{self.folder}/{data}")
         self.check_unique(copy)
-        if newest:
-            current = self._rows(self._files(touched), newest["schema"])
-            merged = current.join(copy.select(self.key), self.key, "left_anti").unionByName(copy)
-            schema = merged.schema.json()
-            data, touched = self._write(merged, f"v{v}-merged", n_buckets)
-        (self.spark.createDataFrame([(v, data, n_buckets, touched, schema)], _LOG)
-         .write.mode("append").parquet(f"{self.folder}/_versions"))
+        if old is not None:
+            kept = self.spark.read.parquet(f"{self.folder}/{old}").join(copy.select(self.key), self.key, "left_anti")
+            data = self._write(kept.unionByName(copy), f"v{version + 1}-merged")
+        (self.spark.createDataFrame([(version + 1, data)], _CURRENT)
+         .write.mode("append").parquet(f"{self.folder}/_current"))
         return self.read()
 
     def lookup(self, keys: list) -> DataFrame:

@@ -30,3 +30,14 @@ def write_outputs(spark: SparkSession, job: str, folder: str | None, **tables: D
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}")
     return spark.read.parquet(f"{folder}/{next(iter(tables))}")
+
+
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written once as Parquet in the shared work folder and read back.
+
+    Cuts the lineage: a lost executor costs no recomputation, and values that could differ between
+    two computations are fixed from here on.
+    """
+    path = fresh_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

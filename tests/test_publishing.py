@@ -45,18 +45,17 @@ def test_upsert_replaces_adds_and_keeps(spark, tmp_path):
     assert [r.id for r in table.preview(2).collect()] == [1, 2]
 
 
-def test_a_publish_leaves_untouched_buckets_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "facts"), "id", buckets=8)
-    table.upsert(spark.range(200).selectExpr("id", "'old' as v"))
-    before = set(table.read().inputFiles())
-    after = table.upsert(spark.createDataFrame([(7, "new")], "id bigint, v string"))
-    kept = before & set(after.inputFiles())
-    assert 0 < len(before - kept) <= len(before) / 4
-    assert after.count() == 200 and [r["id"] for r in after.where("v = 'new'").collect()] == [7]
+def test_readers_of_the_old_table_are_not_disturbed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "facts"), "id")
+    before = table.upsert(spark.range(200).selectExpr("id", "'old' as v"))
+    after = table.upsert(spark.createDataFrame([(7, "new"), (900, "new")], "id bigint, v string"))
+    assert not set(before.inputFiles()) & set(after.inputFiles())
+    assert before.count() == 200 and before.where("v = 'new'").isEmpty()
+    assert after.count() == 201 and sorted(r["id"] for r in after.where("v = 'new'").collect()) == [7, 900]
 
 
 def test_an_empty_publish_keeps_the_columns(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "empty"), "id", buckets=4)
+    table = KeyedTable(spark, str(tmp_path / "empty"), "id")
     assert table.upsert(spark.createDataFrame([], "id bigint, v string")).columns == ["id", "v"]
     assert table.is_empty() and table.version() == 1
     assert table.upsert(spark.createDataFrame([(1, "a")], "id bigint, v string")).count() == 1

@@ -20,7 +20,7 @@ def test_a_publish_that_died_does_not_block_the_next(spark, monkeypatch):
     table = KeyedTable(spark, fresh_path(spark, "keyed"), "id")
     table.upsert(spark.createDataFrame([(1, "a")], "id int, v string"))
     make = type(spark).createDataFrame
-    with monkeypatch.context() as m:  # dies between the data and its log row
+    with monkeypatch.context() as m:  # dies between writing the data and noting it as current
         m.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(OSError("lost")))
         batch = make(spark, [(1, "b"), (2, "c")], "id int, v string")
         with pytest.raises(OSError):
@@ -30,7 +30,7 @@ def test_a_publish_that_died_does_not_block_the_next(spark, monkeypatch):
 
 
 def test_an_unreadable_log_is_no_empty_table(spark, scratch_dir):
-    for store, log in ((MovieStatsStore, "log"), (lambda s, f: KeyedTable(s, f, "id"), "_versions")):
+    for store, log in ((MovieStatsStore, "log"), (lambda s, f: KeyedTable(s, f, "id"), "_current")):
         folder = os.path.join(scratch_dir, f"broken-{log}")
         os.makedirs(f"{folder}/{log}")
         with open(f"{folder}/{log}/part-0.parquet", "w") as file:
