@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.session import fresh_path
-
 #: The six ASCII white-space characters that separate words.
 SPACES = " \t\n\x0b\f\r"
 
@@ -34,14 +32,3 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
-
-
-def staged(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written once as Parquet in the shared work folder and read back.
-
-    Cuts the lineage: a lost executor costs no recomputation, and values that could differ between
-    two computations (sketches, generated ids) are fixed from here on.
-    """
-    path = fresh_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

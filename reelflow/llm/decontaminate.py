@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm import bloom
-from reelflow.llm.common import free_name, staged, text_of
+from reelflow.llm.common import free_name, text_of
+from reelflow.sources.outputs import staged
 
 WINDOW = 8
 SHORTEST = 4

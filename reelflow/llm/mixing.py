@@ -18,7 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.common import free_name, staged, text_of, words
+from reelflow.llm.common import free_name, text_of, words
+from reelflow.sources.outputs import staged
 
 SEED = 17
 ENTROPY_SHARE = 0.97

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.common import free_name, staged, text_of
+from reelflow.llm.common import free_name, text_of
 from reelflow.llm.textstats import text_statistics
+from reelflow.sources.outputs import staged
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from reelflow.llm.common import free_name, staged, text_of
-from reelflow.llm.components import connected_components
+from reelflow.llm.common import free_name, text_of
+from reelflow.operators.components import connected_components
+from reelflow.sources.outputs import staged
 
 BITS = 64
 SHINGLE_WORDS = 3

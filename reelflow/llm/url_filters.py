@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from reelflow.llm import bloom
-from reelflow.llm.common import let, staged
+from reelflow.llm.common import let
+from reelflow.sources.outputs import staged
 
 BITS_PER_KEY = 12
 MOST_LISTED = bloom.MOST_BITS // BITS_PER_KEY

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelflow.llm import decontaminate, labelled, mixing, quality_model, simhash, tokencounts, toxicity
-from reelflow.llm.components import connected_components
+from reelflow.operators.components import connected_components
 from tests.conftest import data_root
 
 
