@@ -19,10 +19,10 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from reelflow.plans import analytics, feed, modeling, preparation, publishing, serving
+from reelflow.plans import analytics, community, feed, modeling, preparation, publishing, serving
 from reelflow.session import RECOMMENDED_CONF, local_session
 
-_MODULES = (preparation, feed, analytics, publishing, serving, modeling)
+_MODULES = (preparation, feed, analytics, publishing, serving, modeling, community)
 
 
 def jobs() -> dict:
