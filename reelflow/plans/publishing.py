@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow import config
 from reelflow.functions.text import clean_external_id
+from reelflow.operators import erasure, imports
 from reelflow.operators import prepare as P
 from reelflow.operators import publish as PB
 from reelflow.session import fresh_path
 from reelflow.sources import exchange as X
 from reelflow.sources.keyed import KeyedTable
+from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
+from reelflow.plans.feed import PARSE_RATING_LINES_SQL, _VALID
 from reelflow.plans.preparation import _CLEAN_CTE, _PRUNED_CTE
 
 T = config.PRUNE_THRESHOLD
@@ -24,6 +27,18 @@ LOOKUP_IDS = (1, 2, 3, 999999999)
 PREVIEW_ROWS = 6
 
 
+def publish_profiles(movies: DataFrame, ratings: DataFrame, links: DataFrame, folder: str) -> dict[str, KeyedTable]:
+    """Clean movies, users and rating facts published as keyed tables under ``folder``."""
+    banned = P.sparse_movies(movies, ratings, links, T)
+    pruned = P.prune_ratings(P.standardize_ratings(ratings, keep=("rated_at", "ingested_at")).ratings, banned)
+    batches = {"movies": PB.movies_batch(P.clean_movies(movies, ratings, links, T)),
+               "users": PB.users_batch(P.user_profiles(pruned)), "ratings": PB.rating_facts(pruned)}
+    tables = {name: KeyedTable(ratings.sparkSession, f"{folder}/{name}", "id") for name in batches}
+    for name, batch in batches.items():
+        tables[name].upsert(batch)
+    return tables
+
+
 def _published_movies(spark: SparkSession, t: Tables) -> KeyedTable:
     table = KeyedTable(spark, fresh_path(spark, "published-movies"), "id")
     table.upsert(PB.movies_batch(P.clean_movies(t.movies, t.ratings, t.links, T)))
@@ -164,3 +179,50 @@ def movie_rater_sets(spark: SparkSession, root: str) -> DataFrame:
 MOVIE_RATER_SETS_SQL = """
 SELECT movie_id, list_sort(list_distinct(list(user_id))) AS user_ids FROM ratings GROUP BY movie_id
 """
+
+
+ERASED_USERS = "1,2,3,999999999"
+
+
+def erase_users(spark: SparkSession, root: str, users: str = ERASED_USERS, out: str | None = None) -> DataFrame:
+    """Removed and kept rows of each table after erasing the ``users`` (ids, separated by commas).
+
+    Writes the five tables without them as ``out/<table>.parquet``, and publishes movies, users and
+    ratings anew under ``out/published``.  ``out`` is complete enough to be erased from again.
+    """
+    t, out = Tables(spark, root), out or fresh_path(spark, "erased")
+    wanted = spark.createDataFrame([(int(u),) for u in users.split(",") if u.strip()], "user_id bigint")
+    done = erasure.erase_users({name: getattr(t, name) for name in erasure.TABLES}, wanted)
+    written = write_outputs(spark, "erased", out, counts=done.counts,
+                            **{f"{name}.parquet": rows for name, rows in done.kept.items()})
+    publish_profiles(t.movies, Tables(spark, out).ratings, t.links, f"{out}/published")
+    return written
+
+
+ERASE_USERS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, count(*) FILTER (WHERE coalesce({owner} IN ({ERASED_USERS}), false)) AS removed,
+       count(*) FILTER (WHERE NOT coalesce({owner} IN ({ERASED_USERS}), false)) AS kept FROM {name}"""
+    for name, owner in {**dict.fromkeys(("ratings", "tags", "rec_requests", "user_factors"), "user_id"),
+                        "rating_lines": r"TRY_CAST(regexp_extract(line, '^\s*([0-9]+)\s*(,|$)', 1) AS HUGEINT)"}.items())
+
+
+def import_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The rating feed with the exports merged in, one current rating a user and movie.
+
+    Writes the merged ``ratings``, the ``quarantined`` lines with a reason, and ``counts`` by file.
+    """
+    t = Tables(spark, root)
+    done = imports.import_exports(t.rating_lines, t.ratings, t.movies)
+    return write_outputs(spark, "imported", out, ratings=done.ratings, quarantined=done.quarantined, counts=done.counts)
+
+
+IMPORT_EXPORTS_SQL = rf"""
+WITH p AS ({PARSE_RATING_LINES_SQL}),
+x AS (SELECT p.*, TRY_CAST(regexp_extract(string_split(regexp_replace(line, '\r$', ''), ',')[4], '^\s*([0-9]+)\s*$', 1) AS BIGINT) AS s
+      FROM p JOIN rating_lines USING (source_file, line_no)),
+a AS (SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE {_VALID}
+      UNION ALL SELECT user_id, movie_id, rating, to_timestamp(s) FROM x WHERE {_VALID} AND s BETWEEN 0 AND 253402300799),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn
+      FROM a WHERE movie_id IN (SELECT movie_id FROM movies))
+SELECT user_id, movie_id, rating, rated_at FROM r WHERE rn = 1
+"""

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from reelflow.operators import erasure, imports
 from reelflow.plans import publishing as PL
+from reelflow.session import fresh_path
 from reelflow.sources import exchange as X
 from reelflow.sources.keyed import DuplicateKeyError, KeyedTable
+from reelflow.sources.tables import Tables
 
 from .conftest import assert_same_rows, data_root
 
@@ -20,6 +23,8 @@ CASES = [
     (PL.export_clean_csv, PL.EXPORT_CLEAN_CSV_SQL),
     (PL.external_id_text, PL.EXTERNAL_ID_TEXT_SQL),
     (PL.movie_rater_sets, PL.MOVIE_RATER_SETS_SQL),
+    (PL.erase_users, PL.ERASE_USERS_SQL),
+    (PL.import_exports, PL.IMPORT_EXPORTS_SQL),
 ]
 
 
@@ -72,3 +77,37 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     X.write_csv(df.limit(1), path)
     assert X.read_csv_typed(spark, path, "id bigint, title string, code string, other string").count() == 1
+
+
+def test_erased_users_are_gone_everywhere(spark):
+    root, out, again = data_root("odd"), fresh_path(spark, "erased"), fresh_path(spark, "erased")
+    assert PL.erase_users(spark, root, out=out).agg({"removed": "sum"}).first()[0] > 0
+    erased = {1, 2, 3}
+    users, movies, ratings = (KeyedTable(spark, f"{out}/published/{name}", "id").read() for name in ("users", "movies", "ratings"))
+    assert not erased & {r["id"] for r in users.select("id").collect()}
+    assert not erased & {r["id_user"] for r in ratings.select("id_user").distinct().collect()}
+    assert not erased & {u for r in movies.select("user_ids").collect() for u in r["user_ids"]}
+    for name in ("ratings", "tags", "rec_requests", "user_factors"):
+        assert spark.read.parquet(f"{out}/{name}.parquet").where("user_id in (1, 2, 3)").isEmpty()
+    kept = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in erasure.TABLES}
+    second = erasure.erase_users(kept, spark.createDataFrame([(1,), (2,), (3,), (None,)], "user_id long"))
+    assert {r["removed"] for r in second.counts.collect()} == {0}
+    assert {name: rows.count() for name, rows in second.kept.items()} == {name: rows.count() for name, rows in kept.items()}
+
+
+def test_owners_of_raw_lines(spark):
+    lines = {"1,5,3.0": "1", " 007 ,x": "7", "12": "12", "0\r": "0", "userId,movieId": None, "": None, "1 2,3": None, "-1,2": None, "1.0,2": None}
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r["line"]: r["owner"] for r in frame.withColumn("owner", erasure.line_owner()).collect()} == lines
+
+
+def test_importing_again_changes_nothing(spark):
+    root, out = data_root("odd"), fresh_path(spark, "imported")
+    t = Tables(spark, root)
+    once = PL.import_exports(spark, root, out)
+    twice = imports.import_exports(t.rating_lines, once, t.movies).ratings
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    counts = spark.read.parquet(f"{out}/counts").selectExpr("sum(accepted + header + quarantined)").first()[0]
+    assert counts == t.rating_lines.count()
+    reasons = {r["reason"] for r in spark.read.parquet(f"{out}/quarantined").select("reason").distinct().collect()}
+    assert {"unreadable", "bad_timestamp"} <= reasons and None not in reasons
