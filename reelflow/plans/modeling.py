@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow import config
 from reelflow.operators import foldin as FI
 from reelflow.operators import newuser as NU
 from reelflow.operators import recommend as R
@@ -19,7 +20,7 @@ from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
 
 NEW_USER_TERM = "lantern"
-FAVOURITE_TERMS = ["Lantern", "Harbor"]
+FAVOURITE_TERMS = "Lantern,Harbor"
 
 _SPLIT_CTE = """
 b AS (SELECT user_id, movie_id, rating,
@@ -141,10 +142,11 @@ def tune_and_test(spark: SparkSession, root: str) -> DataFrame:
         "test_scored bigint, test_dropped bigint")
 
 
-def train_and_save(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on the training part and save the model and its settings to fresh paths."""
-    model_path = fresh_path(spark, "als-model")
-    return TR.train_and_save(spark, Tables(spark, root).ratings, model_path, model_path + "-settings")
+def train_and_save(spark: SparkSession, root: str, rank: int = config.ALS_RANK, max_iter: int = config.ALS_MAX_ITER,
+                   reg_param: float = config.ALS_REG, model: str = "") -> DataFrame:
+    """Fit on the training part; save the model at ``model`` (default: a new path), its settings beside it."""
+    path = model or fresh_path(spark, "als-model")
+    return TR.train_and_save(spark, Tables(spark, root).ratings, path, path + "-settings", rank, max_iter, reg_param)
 
 
 def recommend_from_title(spark: SparkSession, root: str, term: str = NEW_USER_TERM, n: int = 10) -> DataFrame:
@@ -153,10 +155,10 @@ def recommend_from_title(spark: SparkSession, root: str, term: str = NEW_USER_TE
     return NU.recommend_from_title(t.ratings, t.movies, term, n)
 
 
-def recommend_from_favourites(spark: SparkSession, root: str) -> DataFrame:
-    """Ten movies for a new user who likes 'Lantern' and 'Harbor' titles (model refitted)."""
+def recommend_from_favourites(spark: SparkSession, root: str, terms: str = FAVOURITE_TERMS, n: int = 10) -> DataFrame:
+    """``n`` movies for a new user who likes titles with any of the ``terms``, separated by commas."""
     t = Tables(spark, root)
-    return NU.recommend_from_favourites(t.ratings, t.movies, FAVOURITE_TERMS)
+    return NU.recommend_from_favourites(t.ratings, t.movies, terms.split(","), n)
 
 
 def fold_in_users(spark: SparkSession, root: str) -> DataFrame:

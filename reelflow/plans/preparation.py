@@ -186,11 +186,14 @@ SELECT * FROM (VALUES
 """
 
 
-def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Run the preparation job into a fresh folder; return the clean movies."""
+def prepare_dataset(spark: SparkSession, root: str, threshold: int = T, out: str = "") -> DataFrame:
+    """Run the preparation job into ``out`` (default: a new folder); return the clean movies.
+
+    Movies with more than ``threshold`` ratings are kept.
+    """
     t = Tables(spark, root)
     prepared = P.prepare_dataset(spark, t.movies, t.ratings, t.links,
-                                 fresh_path(spark, "prepared"), T)
+                                 out or fresh_path(spark, "prepared"), threshold)
     return prepared.movies
 
 

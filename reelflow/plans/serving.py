@@ -32,7 +32,10 @@ def saved_model_factors(spark: SparkSession, t: Tables, path: str = "") -> tuple
     return M.user_factors_of(model), M.item_factors_of(model)
 
 
-def requested_users(t: Tables) -> DataFrame:
+def requested_users(t: Tables, users: str = "") -> DataFrame:
+    """The ``users`` (ids, separated by commas), by default all known ones of the request table."""
+    if users:
+        return t.spark.createDataFrame([(int(u),) for u in users.split(",")], "user_id bigint").distinct()
     return t.rec_requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
@@ -77,11 +80,11 @@ _REQUESTED = ("(SELECT * FROM user_factors WHERE user_id IN "
               "(SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL))")
 
 
-def recommend_for_users(spark: SparkSession, root: str, n: int = N_KNOWN, model: str = "") -> DataFrame:
-    """Top-``n`` lists for the known users named in the request table, from a saved ``model``."""
+def recommend_for_users(spark: SparkSession, root: str, n: int = N_KNOWN, model: str = "", users: str = "") -> DataFrame:
+    """Top-``n`` lists from a saved ``model`` for ``users``, by default those of the request table."""
     t = Tables(spark, root)
     uf, itf = saved_model_factors(spark, t, model)
-    return R.recommend_for_users(uf, itf, requested_users(t), n)
+    return R.recommend_for_users(uf, itf, requested_users(t, users), n)
 
 
 RECOMMEND_FOR_USERS_SQL = _nested_sql(_REQUESTED)

@@ -90,3 +90,16 @@ def test_command_line_parameters():
     assert parameters(registry["recommend_from_title"], ["term=harbor", "n=5"]) == {"term": "harbor", "n": 5}
     with pytest.raises(SystemExit):
         parameters(registry["title_search"], ["size=3"])
+
+
+def test_jobs_take_the_callers_own_values(spark):
+    root = data_root("sf0.001")
+    known = [r["user_id"] for r in spark.read.parquet(f"{root}/user_factors.parquet").limit(2).collect()]
+    lists = serving.recommend_for_users(spark, root, n=4, users=f"{known[0]},{known[1]},999999999")
+    assert {r["user_id"]: len(r["recommendations"]) for r in lists.collect()} == dict.fromkeys(known, 4)
+    few, many = (preparation.prepare_dataset(spark, root, threshold=t).count() for t in (100, 5))
+    assert 0 < few < many
+    path = fresh_path(spark, "own-model")
+    fitted = modeling.train_and_save(spark, root, rank=3, max_iter=2, reg_param=0.2, model=path).first()
+    assert (fitted["path"], fitted["rank"], fitted["max_iter"], fitted["reg_param"]) == (path, 3, 2, 0.2)
+    assert modeling.recommend_from_favourites(spark, root, terms="Harbor", n=3).count() == 3
