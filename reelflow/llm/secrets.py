@@ -23,6 +23,9 @@ PATTERNS = {
 }
 
 WINDOW = 20
+
+#: Matches that are placed or replaced together; the work for a text of n matches is n times this.
+BLOCK = 128
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 
 #: Character class -> its alphabet and the least window entropy, in bits, of a secret.
@@ -53,22 +56,38 @@ ALLOWED = (
 KINDS = (*PATTERNS, *CLASSES)
 
 
+def _in_blocks(items: Column, size: int = BLOCK) -> Column:
+    """An array, bound by ``let``, cut into arrays of ``size``.  Steps that copy what they have so far stay within one."""
+    blocks = F.ceil(F.size(items) / size).cast("int")
+    return F.when(F.size(items) > 0, F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.slice(items, i * size + 1, size))).otherwise(
+        F.array(items))
+
+
+def _starts(sizes: Column) -> Column:
+    """Where each of several stretches begins if they follow each other."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n)))
+
+
 def _placed(text: Column, pattern: str, group: int) -> Column:
     """``start``, ``end`` and ``value`` (the group) of each match, in code points."""
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,value:string>>").alias("found"))
+    matched = F.filter(parts, lambda part: part["match"].isNotNull())  # the last gap has no match
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found"))
+    def length(part: Column) -> Column:
+        return F.length(part["gap"]) + F.length(part["match"])
 
-    matched = F.filter(parts, lambda part: part["match"].isNotNull())  # the last gap has no match
-    return F.aggregate(matched, empty, step, lambda state: state["found"])
+    def place(block: Column, start: Column) -> Column:
+        return let(_starts(F.transform(block, length)), lambda starts: F.transform(block, lambda part, i: F.struct(
+            (start + F.get(starts, i) + F.length(part["gap"])).alias("start"),
+            (start + F.get(starts, i + 1)).alias("end"), part["value"].alias("value"))))
+
+    def place_all(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, part: total + length(part)))
+        return let(_starts(sizes), lambda starts: F.flatten(F.transform(blocks, lambda block, i: place(block, F.get(starts, i)))))
+
+    return let(matched, lambda found: let(_in_blocks(found), place_all))
 
 
 def window_entropy(token: Column, alphabet: str, window: int = WINDOW) -> Column:
@@ -165,17 +184,28 @@ def find_secrets(documents: DataFrame, keep: list[str], name: str = "secrets") -
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every stretch that findings cover replaced by the mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """The text with every stretch that findings cover replaced by the mark.
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["start"] >= state["at"], F.struct(
-            s["end"].alias("at"), F.concat(state["out"], gap, F.lit(mark)).alias("out"))).otherwise(F.struct(
-                F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out")))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))))
+    ``spans`` are sorted by start.  Each block of them rewrites only the part of the text up to its
+    furthest end, and the parts are joined once.
+    """
+    def rewrite(part: Column, offset: Column, block: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            gap = F.substring(part, state["at"] - offset + 1, s["start"] - state["at"])
+            return F.when(s["start"] >= state["at"], F.struct(
+                s["end"].alias("at"), F.concat(state["out"], gap, F.lit(mark)).alias("out"))).otherwise(F.struct(
+                    F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out")))
+
+        return F.aggregate(block, F.struct(offset.alias("at"), F.lit("").alias("out")), step, lambda state: state["out"])
+
+    def rewrite_all(blocks: Column) -> Column:
+        reach = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+        ends = F.aggregate(reach, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.greatest(F.element_at(found, -1), n))))
+        return let(ends, lambda e: F.concat(F.array_join(F.transform(blocks, lambda block, i: let(
+            F.substring(text, F.get(e, i) + 1, F.get(e, i + 1) - F.get(e, i)), lambda part: rewrite(part, F.get(e, i), block))), ""),
+            F.substring(text, F.element_at(e, -1) + 1, F.length(text))))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(_in_blocks(spans), rewrite_all))
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:

@@ -66,6 +66,33 @@ def test_secret_patterns_match_a_plain_search(spark):
     assert got == {i: base_spans(t) for i, t in enumerate(SECRETS)}
 
 
+def redacted(text, spans):
+    covered = {i for s in spans for i in range(s["start"], s["end"])}
+    starts, end = set(), 0
+    for s in spans:
+        if s["start"] >= end:
+            starts.add(s["start"])
+        end = max(end, s["end"])
+    return "".join(("[SECRET]" if i in starts else "") + ("" if i in covered else c) for i, c in enumerate(text))
+
+
+def test_texts_of_very_many_secrets(spark):
+    # made-up keys; the second text has twice as many matches
+    texts = {n: "".join(f"é token={i:06d}x api_key='q{i}w{i}e' " for i in range(n)) for n in (6000, 12000)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found = {r["doc_id"]: r["secrets"] for r in secrets.find_secrets(frame, ["doc_id"]).collect()}
+    for n, text in texts.items():
+        assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in found[n] if s["rank"] < 3] == base_spans(text)
+    assert {r["doc_id"]: r["text"] for r in secrets.redact_secrets(frame).collect()} == {
+        n: redacted(text, found[n]) for n, text in texts.items()}
+
+
+def test_repetitive_texts_exhaust_no_stack(spark):
+    frame = spark.createDataFrame([(1, "a-b-" * 250_000), (2, "x@" + "a." * 500_000 + "com"), (3, "A_B=" * 250_000)], "doc_id int, text string")
+    assert {r["doc_id"]: len(r["secrets"]) for r in secrets.find_secrets(frame, ["doc_id"]).collect()} == {1: 0, 2: 0, 3: 0}
+    assert {r["doc_id"]: r["n_entities"] for r in pii.replace_entities(frame, "key").collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_window_entropy_matches_a_plain_sum(spark):
     import math
     tokens = ["a" * 20, "0123456789abcdef0123", "deadbeefdeadbeefdeadbeef00112233445566", "ab" * 40]
