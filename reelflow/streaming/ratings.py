@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow.functions.ratings import rating_problem, utc_day
-from reelflow.operators.incremental import DailyMovieCountsStore, MovieStatsStore
+from reelflow.operators.incremental import MovieStatsStore
 from reelflow.sources.keyed import KeyedTable
 from reelflow.streaming.store import BatchTable, batch_days, period_start
 
@@ -35,6 +35,10 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("rating", T.DoubleType()), T.StructField("rated_at", T.TimestampType()),
     T.StructField("ingested_at", T.TimestampType())])
 
+DAILY_SCHEMA = T.StructType([
+    T.StructField("movie_id", T.LongType()), T.StructField("ratings", T.LongType()),
+    T.StructField("rating_sum", T.DoubleType())])
+
 QUARANTINE_SCHEMA = T.StructType(list(CLEAN_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 
 
@@ -55,7 +59,7 @@ class RatingIngest:
         self.clean = BatchTable(spark, f"{self.folder}/clean", CLEAN_SCHEMA, "rated_period")
         self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA, "rated_period")
         self.stats = MovieStatsStore(spark, f"{self.folder}/movie_stats") if with_stats else None
-        self.daily = (DailyMovieCountsStore(spark, f"{self.folder}/daily_movie_counts")
+        self.daily = (BatchTable(spark, f"{self.folder}/daily_movie_counts", DAILY_SCHEMA, "day")
                       if with_daily else None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,9 +87,11 @@ class RatingIngest:
             tagged.unpersist()
         if self.stats is not None or self.daily is not None:
             written = self.clean.read().where(F.col("batch") == batch_id)
-            for store in (self.stats, self.daily):
-                if store is not None:
-                    store.apply(f"batch-{batch_id}", written)
+            if self.stats is not None:
+                self.stats.apply(f"batch-{batch_id}", written)
+            if self.daily is not None:
+                self.daily.write(written.groupBy("movie_id", utc_day("rated_at").alias("day")).agg(
+                    F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")), batch_id)
 
     def start(self, feed: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run over everything available now, in as many micro-batches as the source makes."""
@@ -96,10 +102,10 @@ class RatingIngest:
     def result(self) -> DataFrame:
         return self.clean.read().select(*[f.name for f in CLEAN_SCHEMA.fields])
 
-    def compact(self, through: int) -> None:
-        """Fold the clean and quarantine batches up to committed batch ``through`` into snapshots."""
-        self.clean.compact(through)
-        self.quarantine.compact(through)
+    def daily_movie_counts(self) -> DataFrame:
+        """(movie_id, day, ratings, avg_rating) of all deliveries so far, from each batch's sums."""
+        return self.daily.read().groupBy("movie_id", "day").agg(
+            F.sum("ratings").alias("ratings"), (F.sum("rating_sum") / F.sum("ratings")).alias("avg_rating"))
 
 
 LATE_AFTER_SECONDS = 48 * 3600

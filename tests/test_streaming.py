@@ -105,7 +105,7 @@ def test_late_counts_and_side_table(spark, tmp_path):
     assert sorted((r.user_id, r.movie_id) for r in late.collect()) == [(2, 10), (6, 11)]
 
 
-def test_compaction_keeps_every_row_once(spark, tmp_path):
+def test_rewriting_a_batch_replaces_its_rows_only(spark, tmp_path):
     schema = "k bigint, v string"
     table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, "day")
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
@@ -113,57 +113,31 @@ def test_compaction_keeps_every_row_once(spark, tmp_path):
     def batch(rows):
         return spark.createDataFrame(rows, schema + ", day date")
 
+    assert table.read().isEmpty()
     table.write(batch([(1, "a", d1), (2, "b", d2)]), 0)
+    table.write(batch([(3, "c", d1), (4, "d", d1)]), 1)
     table.write(batch([(3, "c", d1)]), 1)
-    table.write(batch([(4, "d", d2)]), 2)
-    before = sorted(tuple(r) for r in table.read().collect())
-    assert table.compacted_through() is None
-    assert table.compact(1) == 3
-    assert table.compacted_through() == 1
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    assert table.compact(1) == 0  # already folded in
-    # a later batch lands after the snapshot, and lookups of other batches still see everything
-    table.write(batch([(5, "e", d1)]), 3)
-    assert sorted(r.k for r in table.earlier(3, [d1]).collect()) == [1, 3]
-    assert table.compact(3) == 5
-    assert sorted(r.k for r in table.read().collect()) == [1, 2, 3, 4, 5]
-    assert sorted(r.batch for r in table.read().collect()) == [0, 0, 1, 2, 3]
-
-
-def test_ingest_after_compaction_still_drops_redeliveries(spark, tmp_path):
-    movies = spark.createDataFrame([(10,), (11,), (12,)], "movie_id bigint")
-    whole = RatingIngest(spark, movies, str(tmp_path / "whole"))
-    whole.process(spark.createDataFrame([r for rows in feed_rows() for r in rows], SCHEMA), 0)
-    ingest = RatingIngest(spark, movies, str(tmp_path / "out"), with_stats=True)
-    batches = [spark.createDataFrame(rows, SCHEMA) for rows in feed_rows()]
-    ingest.process(batches[0], 0)
-    ingest.process(batches[1], 1)
-    ingest.compact(1)
-    # the last batch re-delivers a row of the first, which now lives only in the snapshot
-    ingest.process(batches[2], 2)
-    assert sorted(ingest.result().collect()) == sorted(whole.result().collect())
-    assert ingest.quarantine.read().count() == 3
-    assert {r.movie_id: r.ratings for r in ingest.stats.result().collect()} == {10: 3, 11: 1}
+    assert sorted((r.k, r.batch) for r in table.read().collect()) == [(1, 0), (2, 0), (3, 1)]
+    assert [r.k for r in table.earlier(1, [d1]).collect()] == [1]
 
 
-def test_request_answers_survive_compaction_and_redelivery(spark, tmp_path):
+def test_a_restarted_stream_answers_each_request_once(spark, tmp_path):
     t = Tables(spark, data_root("sf0.001"))
     reqs = t.rec_requests
-    parts = [reqs.where(F.col("request_id") % 3 == k) for k in range(3)]
     whole = RequestAnswering(spark, t.movies, t.user_factors, t.item_factors, str(tmp_path / "whole"))
     whole.process(reqs, 0)
-    cut = RequestAnswering(spark, t.movies, t.user_factors, t.item_factors, str(tmp_path / "cut"))
-    cut.process(parts[0], 0)
-    cut.process(parts[1], 1)
-    cut.compact(1)
-    # the first part arrives again after compaction: its ids are known only to the snapshot
-    cut.process(parts[0], 2)
-    cut.process(parts[2], 3)
-    assert sorted(cut.result().collect()) == sorted(whole.result().collect())
-    assert cut.quarantine.read().count() == whole.quarantine.read().count()
-
-
-def test_daily_counts_rewrite_only_touched_days(spark, tmp_path):
+    arrivals, checkpoint = str(tmp_path / "in"), str(tmp_path / "cp")
+    # the second run starts anew from the checkpoint and is sent half of the first run's requests again
+    for part in (reqs.where("request_id % 4 < 2"), reqs.where("request_id % 4 > 0")):
+        part.coalesce(1).write.mode("append").parquet(arrivals)
+        job = RequestAnswering(spark, t.movies, t.user_factors, t.item_factors, str(tmp_path / "out"))
+        source = spark.readStream.schema(reqs.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
+        job.start(source, checkpoint).awaitTermination()
+    assert sorted(job.result().collect()) == sorted(whole.result().collect())
+    assert job.quarantine.read().count() == whole.quarantine.read().count()
+
+
+def test_daily_counts_add_up_over_batches(spark, tmp_path):
     movies = spark.createDataFrame([(10,), (11,), (12,)], "movie_id bigint")
     whole = RatingIngest(spark, movies, str(tmp_path / "whole"), with_daily=True)
     whole.process(spark.createDataFrame([r for rows in feed_rows() for r in rows], SCHEMA), 0)
@@ -172,10 +146,7 @@ def test_daily_counts_rewrite_only_touched_days(spark, tmp_path):
     for i, b in enumerate(batches):
         cut.process(b, i)
     cut.process(batches[1], 1)  # a replayed batch changes nothing
-    got = sorted(tuple(r) for r in cut.daily.result().collect())
-    assert got == sorted(tuple(r) for r in whole.daily.result().collect())
+    got = sorted(tuple(r) for r in cut.daily_movie_counts().collect())
+    assert got == sorted(tuple(r) for r in whole.daily_movie_counts().collect())
     day0, day1 = T0.date(), (T0 + dt.timedelta(days=1)).date()
     assert got == [(10, day0, 2, 3.25), (10, day1, 1, 3.0), (11, day0 - dt.timedelta(days=5), 1, 1.5)]
-    # the last batch's new delivery falls on one earlier day: only that day was rewritten
-    last = spark.read.parquet(str(tmp_path / "cut" / "daily_movie_counts" / "version=3"))
-    assert sorted({r.day for r in last.collect()}) == [day0 - dt.timedelta(days=5)]
