@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.operators.neighbours import cells_of
 from reelflow.operators.factors import top_n, top_n_block
 from reelflow.plans import serving as S
 
@@ -75,9 +76,18 @@ def test_blocked_top_n_equals_single_block(spark):
     assert one == many and len(one) == 7 * t.user_factors.count()
 
 
-def test_similar_movies_approx_recall(spark):
+def test_cells_are_bounded_and_hold_every_vector():
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(3000, 5))
+    vectors[:1000] = vectors[0]  # equal vectors share a cell only up to its bound
+    cells = cells_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 20)
+    assert len(cells) == 3000 and np.bincount(cells).max() <= 80 and np.bincount(cells).min() > 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_similar_movies_approx_recall(spark, dataset):
     from reelflow.plans.serving import similar_movies, similar_movies_approx
-    root = data_root("sf0.01")
+    root = data_root(dataset)
     exact, approx = {}, {}
     for r in similar_movies(spark, root).collect():
         exact.setdefault(r.movie_id, set()).add(r.similar_id)
@@ -86,7 +96,7 @@ def test_similar_movies_approx_recall(spark):
         approx.setdefault(r.movie_id, []).append(r.similar_id)
         sims[(r.movie_id, r.similar_id)] = r.similarity
     recall = sum(len(exact[m] & set(approx.get(m, []))) / len(exact[m]) for m in exact) / len(exact)
-    assert recall >= 0.8
+    assert recall >= 0.9
     assert all(m not in v and len(v) == len(set(v)) and len(v) <= 10 for m, v in approx.items())
     exact_sims = {(r.movie_id, r.similar_id): r.similarity for r in similar_movies(spark, root).collect()}
     shared = set(sims) & set(exact_sims)
