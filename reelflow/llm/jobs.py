@@ -82,9 +82,13 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with surrogates for personal data, and how many were put in."""
+    """Every document's text with surrogates for personal data, and how many were put in.
+
+    The key comes from the environment variable PSEUDONYM_KEY.  Without one, each run draws its own,
+    so nobody can work out later whom a surrogate stands for.
+    """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return pii.replace_entities(documents, os.environ.get("PSEUDONYM_KEY", "corpus"))
+    return pii.replace_entities(documents, os.environ.get("PSEUDONYM_KEY") or os.urandom(16).hex())
 
 
 def resample_documents(spark: SparkSession, folder: str) -> DataFrame:

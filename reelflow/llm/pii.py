@@ -145,29 +145,43 @@ def _written(kind: Column, surrogate: Column, form: Column, gender: Column) -> C
     number = F.concat(F.array_join(F.transform(F.split(form, ""), lambda c, i: F.when(
         c.rlike(r"[+\d]"), F.substring(surrogate, so_far(i + 1), F.lit(1))).otherwise(c)), ""),
         F.substring(surrogate, so_far(F.length(form)) + 1, F.length(surrogate)))
-    at = F.conv(F.substring(surrogate, 1, 1), 16, 10).cast("int")
-    female, male = (F.get(F.array(*map(F.lit, FIRST_NAMES[g])), at) for g in ("female", "male"))
-    first = F.concat(F.when(gender == "female", female).otherwise(male), F.substring(surrogate, F.lit(2), F.length(surrogate)))
+    first = F.when(gender == "female", _first_name(surrogate, "female")).otherwise(_first_name(surrogate, "male"))
     return F.when(kind.isin("phone", "card"), number).when(kind == "first", F.when(
         form.rlike(r"\p{IsCyrillic}"), F.translate(first, LATIN, CYRILLIC)).otherwise(first)).when(
         kind == "family", F.initcap(surrogate)).otherwise(surrogate)
 
 
+def _first_name(code: Column, gender: str) -> Column:
+    """The first name that a code stands for."""
+    names = F.array(*map(F.lit, FIRST_NAMES[gender]))
+    return F.concat(F.get(names, F.conv(F.substring(code, 1, 1), 16, 10).cast("int")), F.substring(code, F.lit(2), F.length(code)))
+
+
+def _forms(kind: Column, surrogate: Column) -> Column:
+    """Every form in which a surrogate may stand in a text, in lower case."""
+    names = [_first_name(surrogate, gender) for gender in FIRST_NAMES]
+    return F.when(kind == "first", F.array(*(F.lower(form) for name in names for form in (
+        name, F.translate(name, LATIN, CYRILLIC))))).otherwise(F.array(F.lower(surrogate)))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind, value, surrogate`` for distinct entities (``kind``, ``value``), all surrogates distinct.
 
     Of entities that drew the same surrogate, the smallest keeps it; the others, and any whose
     surrogate is a real entity, draw again.  Only they take part in the next round.
     """
-    real = entities.select(F.col("value").alias("taken"))
+    real = entities.select(F.lower("value").alias("form"))
     settled, open_, attempt = None, entities, 0
     while True:
         drawn = staged(open_.select("kind", "value", surrogate(
             F.col("kind"), F.col("value"), key, F.lit(attempt)).alias("surrogate")), "surrogates")
-        taken = real if settled is None else real.union(settled.select("surrogate"))
-        first = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("first")).join(
-            taken, F.col("surrogate") == F.col("taken"), "left_anti")
-        good = first.select("first.kind", "first.value", "surrogate")
+        first = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("first")).select(
+            "first.kind", "first.value", "surrogate")
+        if settled is not None:
+            first = first.join(settled.select("surrogate"), "surrogate", "left_anti")
+        real_ones = first.select("surrogate", F.explode(_forms(F.col("kind"), F.col("surrogate"))).alias("form")).join(
+            real, "form", "left_semi")
+        good = first.join(real_ones.select("surrogate"), "surrogate", "left_anti").select("kind", "value", "surrogate")
         settled = staged(good if settled is None else settled.union(good), "surrogates")
         open_ = drawn.join(settled.select("kind", "value"), ["kind", "value"], "left_anti").select("kind", "value")
         attempt += 1

@@ -225,3 +225,13 @@ def test_url_rules(spark):
     assert url_filters.judge_urls(frame.limit(0), ["a/"], [], []).isEmpty()
 
 
+
+
+def test_no_real_name_is_a_surrogate(spark):
+    # made-up people who bear every built-in first name
+    names = [(title, name) for gender, title in (("female", "Mrs."), ("male", "Mr.")) for name in pii.FIRST_NAMES[gender]]
+    frame = spark.createDataFrame([(i, f"{title} {name} Kowalski") for i, (title, name) in enumerate(names)], "doc_id int, text string")
+    texts = [r["text"] for r in pii.replace_entities(frame, "corpus").collect()]
+    written = [re.split(" ", text)[1] for text in texts]
+    assert len(set(written)) == 32 and not {w.lower() for w in written} & {name.lower() for _, name in names}
+    assert len({text.rsplit(" ", 1)[1] for text in texts}) == 1 and "Kowalski" not in texts[0]
