@@ -15,7 +15,8 @@ def repeated_words(found: Column) -> Column:
     """How many words lie in a 3-word window that occurs twice or more in the text.
 
     Each window becomes one long: its hash above, its position in the low bits.  Sorted, equal
-    windows are neighbours; the covered words are then counted along the sorted positions.
+    windows are neighbours, and neighbours of equal hash are compared word by word; the covered words
+    are then counted along the sorted positions.
     ``found`` is used many times, so bind it with ``let``.
     """
     count = F.size(found)
@@ -25,7 +26,13 @@ def repeated_words(found: Column) -> Column:
             F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)).bitwiseAND(F.lit(2**63 - 1) - unit + 1) + i))
 
     def repeated(keys: Column, unit: Column) -> Column:
-        same = lambda a, b: a.bitwiseXOR(b) < unit
+        def same(a: Column, b: Column) -> Column:
+            i, j = (key.bitwiseAND(unit - 1).cast("int") for key in (a, b))
+            equal = a.bitwiseXOR(b) < unit
+            for k in range(WINDOW):
+                equal &= F.get(found, i + k) == F.get(found, j + k)
+            return equal
+
         return F.filter(keys, lambda key, k: same(key, F.get(keys, k + 1)) | same(key, F.get(keys, k - 1)))
 
     def covered(positions: Column) -> Column:

@@ -29,6 +29,13 @@ def test_text_statistics_match_a_plain_count(spark):
     assert {r["id"]: tuple(r["s"]) for r in rows} == {i: counts(t) for i, t in enumerate(TEXTS)}
 
 
+def test_windows_of_equal_hash_are_told_apart(spark, monkeypatch):
+    hashed = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: hashed(*columns) * 0)  # every window gets the same hash
+    frame = spark.createDataFrame([("a b c d e f g h",)], "text string")
+    assert frame.select(text_statistics(F.col("text")).alias("s")).first()["s"]["n_repeat_words"] == 0
+
+
 def test_quality_limits_follow_the_source(spark):
     clean = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "en", "prose") for i in range(40)]
     code = [(100 + i, " ".join(f"v{i}x{k}=$" for k in range(60)), "en", "code") for i in range(40)]
