@@ -59,7 +59,8 @@ def recommend_by_content(genres: DataFrame, movies: DataFrame, movie_genres: Dat
              .select(F.col("movie_id").alias("iid"), "ivec"))
     seen = (user_ratings.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("iid"))
             .distinct())
-    ranked = top_n(queries, items, n, exclude=seen, ratio=True)
+    # the requesting users bound the number of queries without computing affinities
+    ranked = top_n(queries, items, n, exclude=seen, ratio=True, n_queries=wanted.count())
     return ranked.select(F.col("qid").alias("user_id"), "rank", F.col("iid").alias("movie_id"), "score")
 
 

@@ -49,5 +49,5 @@ def heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     make the feed skewed cost nothing extra.
     """
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows")).first()[0] or 0
+    total = ratings.count()  # reads no column
     return counts.where(F.col("est_rows") >= F.lit(share * total))

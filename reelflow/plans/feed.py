@@ -34,8 +34,13 @@ def validate_ratings(spark: SparkSession, root: str, out: str | None = None) ->
     """
     t = Tables(spark, root)
     checked = Q.validate_ratings(t.ratings, t.movies)
-    return write_outputs(spark, "validate-ratings", out, passed=checked.passed,
-                         quarantined=checked.quarantined, counts=checked.counts)
+    out = out or fresh_path(spark, "validate-ratings")
+    passed = write_outputs(spark, "validate-ratings", out, passed=checked.passed, quarantined=checked.quarantined)
+    # counted from what was written, so the feed is not checked again
+    counts = spark.read.parquet(f"{out}/quarantined").groupBy("reason").count().union(
+        passed.agg(F.lit("passed"), F.count(F.lit(1))))
+    write_outputs(spark, "validate-ratings", out, counts=counts)
+    return passed
 
 
 VALIDATE_RATINGS_SQL = f"""
