@@ -67,6 +67,27 @@ def test_refreshed_factors_solve_each_users_equations(spark, dataset):
     assert not serving.recommend_for_users(spark, root, n=3, model=out).isEmpty()
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_new_movies_get_factors_from_their_genres(spark, dataset):
+    root, out = data_root(dataset), fresh_path(spark, "extended")
+    got = {r["movie_id"]: r["features"] for r in C.add_new_movies(spark, root, out).collect()}
+    ids = [g for g, in duckdb_rows(root, "SELECT genre_id FROM genres ORDER BY genre_id")]
+    names = {name.lower(): ids.index(g) + 1 for g, name in duckdb_rows(root, "SELECT genre_id, name FROM genres")}
+    vectors = {}
+    for movie, genres in duckdb_rows(root, "SELECT movie_id, genres FROM movies"):
+        vectors[movie] = np.eye(len(ids) + 1)[0]
+        for name in (genres or "").split("|"):
+            if name.strip().lower() in names:
+                vectors[movie][names[name.strip().lower()]] = 1
+    known = {m: f for m, f in duckdb_rows(root, "SELECT movie_id, features FROM item_factors") if m in vectors}
+    g, f = np.array([vectors[m] for m in known]), np.array(list(known.values()), float)
+    w = np.linalg.solve(g.T @ g + 0.05 * len(g) * np.eye(g.shape[1]), g.T @ f)
+    assert got.keys() == vectors.keys() - known.keys() and len(got) > 0
+    assert all(np.allclose(features, vectors[m] @ w, atol=1e-9) for m, features in got.items())
+    everyone = serving.recommend_for_users(spark, root, n=100_000, model=out).first()["recommendations"]
+    assert got.keys() <= {r["movie_id"] for r in everyone}
+
+
 def test_a_key_may_span_batches_and_tasks(spark):
     draw = np.random.default_rng(2)
     rows = [(int(k), y.tolist(), float(t)) for k, y, t in zip([7] * 3000 + [8] * 5, draw.normal(size=(3005, 3)), draw.normal(size=3005))]
