@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow import config
 from reelflow.operators import foldin as FI
 from reelflow.operators import newuser as NU
+from reelflow.operators import prepare as P
 from reelflow.operators import recommend as R
 from reelflow.operators import training as TR
+from reelflow.plans.serving import requested_users, saved_model_factors
 from reelflow.session import fresh_path
 from reelflow.sources.outputs import write_outputs
 from reelflow.sources.tables import Tables
@@ -149,6 +151,27 @@ def train_and_save(spark: SparkSession, root: str, rank: int = config.ALS_RANK,
     return TR.train_and_save(spark, Tables(spark, root).ratings, path, path + "-settings", rank, max_iter, reg_param)
 
 
+def backtest_model(spark: SparkSession, root: str, first: int = 2022, last: int = 2024) -> DataFrame:
+    """For each year, the error of a model that was fitted on what was known when the year began."""
+    return TR.backtest(Tables(spark, root).ratings, range(first, last + 1))
+
+
+def refresh_recommendations(spark: SparkSession, root: str, threshold: int = config.PRUNE_THRESHOLD,
+                            n: int = config.N_KNOWN_USER, model: str = "", out: str = "") -> DataFrame:
+    """From the raw tables to the requesting users' ``n`` best movies: prepare, train, save, load and serve.
+
+    Writes the clean ratings under ``out`` and the model at ``model`` (default: new paths).  To serve
+    that model again later without training, give its path to ``recommend_for_users``.
+    """
+    t = Tables(spark, root)
+    banned = P.sparse_movies(t.movies, t.ratings, t.links, threshold)
+    clean = P.prune_ratings(P.standardize_ratings(t.ratings).ratings, banned).where("rating is not null")
+    clean = write_outputs(spark, "refreshed", out, clean_ratings=clean)
+    path = model or fresh_path(spark, "refreshed-model")
+    TR.fit(TR.make_als(), TR.part(TR.split_ratings(clean), "train")).write().save(path)
+    return R.recommend_ranked(*saved_model_factors(spark, t, path), n, requested_users(t))
+
+
 def recommend_from_title(spark: SparkSession, root: str, term: str = NEW_USER_TERM, n: int = 10) -> DataFrame:
     """``n`` movies for a new user who likes every title with ``term`` (model refitted)."""
     t = Tables(spark, root)
