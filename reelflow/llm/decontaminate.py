@@ -130,6 +130,9 @@ def _windows(keys: list[str], texts: list[list[int]], lexicon: Lexicon, sizes: l
         if n <= 0:
             continue
         whole = owner[:n] == owner[size - 1:]
+        if size < SHORTEST:  # a few words say nothing within a text, only as all of it
+            add(size, _rolled(words, size, size), np.flatnonzero(whole & (counts[owner[:n]] == size)), np.ones(n, bool), None)
+            continue
         n_later = slots_before[size:] - slots_before[1:n + 1]
         add(size, _rolled(words, size, size), np.flatnonzero(whole), 2 * (n_later + slot[:n]) <= size, None)
         rolled, weight = _rolled(template, size, WINDOW + size), np.uint64(pow(int(FACTOR), size - 1, 1 << 64))
@@ -171,10 +174,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     ``key`` is the MD5 of the document's text, so copies are found once.  ``reworded`` tells that
     some windows were only found with other values.  Windows with the item's own words always count;
     the others count along one alignment of document and item only if their values match one to one.  An item of fewer than 8 words is looked for
-    as a whole; one of fewer than 4 words, or a null or empty text on either side, matches nothing.
+    as a whole; one of fewer than 4 words matches only texts that consist of it, word for word.  A null
+    or empty text on either side matches nothing.
     """
     items = benchmark.select(F.col("item_id"), text_of().alias("text")).withColumn("key", F.md5("text"))
-    of_items = staged(text_windows(items.select("key", "text").distinct(), list(range(SHORTEST, WINDOW + 1)))
+    of_items = staged(text_windows(items.select("key", "text").distinct(), list(range(1, WINDOW + 1)))
                       .filter(F.col("size") == F.least(F.lit(WINDOW), "n_words")), "benchmark-windows")
     totals = of_items.filter(F.col("slots").isNull()).groupBy("key").agg(
         F.count(F.lit(1)).alias("n_windows"), F.count_if("loose").alias("n_loose"))

@@ -4,10 +4,14 @@ A Bloom filter errs on some keys that are not listed.  All keys that will ever b
 known here: they are those of the corpus.  So a second filter holds the first one's errors, a third
 one the second one's, and so on until none is left, and every answer is exact.  The cascade takes
 a few bits per listed key and travels to the tasks, so the pages are judged where they are read.
+A long list is cut into parts by the keys' hashes; each part has a cascade and a pass of its own, so
+no task ever holds more than one part.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +30,17 @@ MOST_LISTED = bloom.MOST_BITS // BITS_PER_KEY
 
 @dataclass(frozen=True)
 class FilterCascade:
-    """Filters that hold listed keys and errors by turns."""
+    """Filters that hold listed keys and errors by turns, for one of ``parts`` parts of the keys."""
 
     levels: tuple[np.ndarray, ...]
+    part: int = 0
+    parts: int = 1
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
-        """Which hashes are listed; exact for every key the cascade was built over."""
-        listed = np.full(len(hashes), len(self.levels) % 2 == 1)
-        open_ = np.arange(len(hashes))
+        """Which hashes are listed in this part; exact for every key the cascade was built over."""
+        open_ = np.flatnonzero(hashes.view(np.int64) % self.parts == self.part)
+        listed = np.zeros(len(hashes), bool)
+        listed[open_] = len(self.levels) % 2 == 1
         for depth, member in enumerate(self.levels):
             passed = bloom.maybe(member, _mixed(hashes[open_], depth))
             listed[open_[~passed]] = depth % 2 == 1
@@ -52,19 +59,29 @@ def _level_hash(depth: int) -> Column:
         F.shiftrightunsigned(key, 7 + depth))
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame) -> FilterCascade:
-    """A cascade that tells the ``listed`` hashes from the rest of the ``universe`` (column ``key``)."""
+def build_cascades(universe: DataFrame, listed: DataFrame, most: int = MOST_LISTED) -> Iterator[FilterCascade]:
+    """Cascades that tell the ``listed`` hashes from the rest of the ``universe`` (column ``key``).
+
+    There is one for about every ``most`` listed keys that occur.
+    """
     inside = staged(universe.join(listed.select("key").distinct(), "key", "left_semi"), "listed-keys")
     outside = universe.join(listed, "key", "left_anti")
-    if inside.count() > MOST_LISTED:
-        raise ValueError(f"more than {MOST_LISTED} listed keys occur; join the keys of such a list instead")
+    parts = math.ceil(inside.count() / most) | 1  # odd, so that parts do not follow the bits that filters use
+    if parts > 1:
+        outside = staged(outside, "unlisted-keys")
+    for part in range(parts):
+        ours = F.pmod("key", F.lit(parts)) == part
+        yield FilterCascade(_levels(inside.where(ours), outside.where(ours)), part, parts)
+
+
+def _levels(inside: DataFrame, outside: DataFrame) -> tuple[np.ndarray, ...]:
     levels = []
     while not inside.isEmpty():
         member = bloom.build(inside.select(_level_hash(len(levels)).alias("hash")), BITS_PER_KEY)
         levels.append(member)
         errors = staged(_passing(outside, member, len(levels) - 1), "cascade-errors")
         inside, outside = errors, inside
-    return FilterCascade(tuple(levels))
+    return tuple(levels)
 
 
 def _passing(keys: DataFrame, member: np.ndarray, depth: int) -> DataFrame:
@@ -94,13 +111,39 @@ def _keys(host: Column, path: Column, lengths: list[int]) -> Column:
                        lambda s: s["k"])
 
 
-def judge_urls(pages: DataFrame, allow: list[str], block: list[str], blocked_hosts: list[str]) -> DataFrame:
+def _contains(filters: FilterCascade) -> Column:
+    """For each of a row's ``keys``, whether the cascade lists it."""
+    @F.pandas_udf(ArrayType(BooleanType()))
+    def contains(keys: pd.Series) -> pd.Series:
+        sizes = keys.map(len)
+        flat = np.concatenate(keys.to_list()).astype(np.int64) if len(keys) else np.zeros(0, np.int64)
+        return pd.Series(np.split(filters.contains(flat.view(np.uint64)), np.cumsum(sizes)[:-1]))
+
+    return contains(F.transform("keys", lambda key: F.xxhash64(key)))
+
+
+def _mark(rows: DataFrame, name: str, universe: DataFrame, listed: DataFrame, most: int) -> DataFrame:
+    """The rows with an array ``name`` that tells which of their ``keys`` are listed."""
+    hashes = listed.select(F.xxhash64("name").alias("key"))
+    for filters in build_cascades(universe, hashes, most):
+        found = _contains(filters)
+        if filters.part:
+            found = F.zip_with(name, found, lambda a, b: a | b)
+        rows = rows.withColumn(name, found)
+        if filters.parts > 1:
+            rows = staged(rows, "judged-urls")
+    return rows
+
+
+def judge_urls(pages: DataFrame, allow: list[str], block: list[str], blocked_hosts: list[str] | DataFrame,
+               most: int = MOST_LISTED) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
     ``allow`` and ``block`` hold rules ``host/path``: one covers the host and its subdomains where
     the URL's path starts with the rule's.  The longest rule decides.  Without one, a URL is blocked
-    if its host or a parent domain is in ``blocked_hosts``.  A null or malformed URL has an empty
-    host and path and is allowed.  Repeated rows are judged alike.
+    if its host or a parent domain is in ``blocked_hosts``, a list or a table of any length with a
+    column ``name``.  A null or malformed URL has an empty host and path and is allowed.  Repeated
+    rows are judged alike.  ``most`` bounds the listed keys that a task holds at a time.
     """
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for rule in [*allow, *block]})
@@ -110,22 +153,13 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], blocked_hos
     universe = staged(parsed.select(F.explode("keys").alias("k")).select(F.xxhash64("k").alias("key")).distinct(),
                       "url-keys")
 
-    def cascade(listed: list[str]) -> FilterCascade:
-        names = spark.createDataFrame([(name,) for name in listed], "name string")
-        return build_cascade(universe, names.select(F.xxhash64("name").alias("key")))
-
-    def member_of(listed: list[str]) -> Column:
-        filters = cascade(listed)
-
-        @F.pandas_udf(ArrayType(BooleanType()))
-        def contains(keys: pd.Series) -> pd.Series:
-            sizes = keys.map(len)
-            flat = np.concatenate(keys.to_list()).astype(np.int64) if len(keys) else np.zeros(0, np.int64)
-            return pd.Series(np.split(filters.contains(flat.view(np.uint64)), np.cumsum(sizes)[:-1]))
-
-        return contains(F.transform("keys", lambda key: F.xxhash64(key)))
+    def names(listed: list[str] | DataFrame) -> DataFrame:
+        if isinstance(listed, DataFrame):
+            return listed.select("name").where("name is not null")
+        return spark.createDataFrame([(name,) for name in listed], "name string")
 
-    judged = parsed.withColumns({"allowed": member_of(allow), "blocked": member_of([*block, *blocked_hosts])})
+    judged = _mark(parsed, "allowed", universe, names(allow), most)
+    judged = _mark(judged, "blocked", universe, names(block).union(names(blocked_hosts)), most)
     marked = F.arrays_zip(F.col("keys").alias("key"), F.col("allowed").alias("allow"), F.col("blocked").alias("block"))
     rules = F.filter(marked, lambda k: k["key"].contains("/") & (k["allow"] | k["block"]))
     rule = F.get(rules, F.lit(0))

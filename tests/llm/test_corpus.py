@@ -100,7 +100,8 @@ def test_one_changed_name_does_not_hide_a_long_copy(spark):
 
 def test_decontamination_takes_odd_rows(odd_documents, no_documents):
     items = odd_documents.select(F.col("doc_id").alias("item_id"), "text").filter("text = 'another text'")
-    assert decontaminate.drop_leaked(odd_documents, items).count() == 7
+    left = decontaminate.drop_leaked(odd_documents, items).collect()
+    assert len(left) == odd_documents.count() - 1 and "another text" not in {r["text"] for r in left}
     assert decontaminate.drop_leaked(no_documents, items.limit(0)).isEmpty()
 
 

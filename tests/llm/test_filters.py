@@ -1,11 +1,12 @@
 """Quality rules, secret scans, surrogates and URL filters against plain Python versions."""
 
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reelflow.llm import pii, quality_rules, secrets, url_filters
+from reelflow.llm import decontaminate, pii, quality_rules, secrets, url_filters
 from reelflow.llm.textstats import text_statistics
 
 TEXTS = ["", None, " \n\t ", "one", "a b c", "a b c a b c", "a b a b a b a", "x\nx\n\nx y\n x\ny#$", "é ü\u00a0ß <b>|",
@@ -217,9 +218,12 @@ def test_surrogates_take_odd_rows(odd_documents, no_documents):
 
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(20_000).select(F.xxhash64("id").alias("key"))
-    cascade = url_filters.build_cascade(universe, spark.range(0, 20_000, 7).select(F.xxhash64("id").alias("key")))
+    listed = spark.range(0, 20_000, 7).select(F.xxhash64("id").alias("key"))
     keys = universe.toPandas()["key"].to_numpy().view("uint64")
-    assert len(cascade.levels) > 1 and cascade.contains(keys).tolist() == [i % 7 == 0 for i in range(20_000)]
+    for most, parts in ((5000, 1), (1000, 3)):
+        cascades = list(url_filters.build_cascades(universe, listed, most))
+        assert len(cascades) == parts and len(cascades[0].levels) > 1
+        assert sum(c.contains(keys).astype(int) for c in cascades).tolist() == [int(i % 7 == 0) for i in range(20_000)]
 
 
 def test_url_rules(spark):
@@ -229,9 +233,37 @@ def test_url_rules(spark):
     frame = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
     judged = url_filters.judge_urls(frame, ["site.org/"], ["site.org/ads"], ["bad.example"]).collect()
     assert {r["page_id"]: (r["rule"], r["verdict"]) for r in judged} == dict(enumerate(urls.values()))
+    hosts = spark.createDataFrame([("bad.example",), ("bad.example",), (None,), ("unseen.test",)], "name string")
+    assert sorted(url_filters.judge_urls(frame, ["site.org/"], ["site.org/ads"], hosts, most=1).collect()) == sorted(judged)
     assert url_filters.judge_urls(frame.limit(0), ["a/"], [], []).isEmpty()
 
 
+def test_leaks_equal_those_of_a_plain_search(spark):
+    # made-up words, pasted together from the items and from noise
+    draw = random.Random(4)
+    items = [[f"i{k}x{j}" for j in range(n)] for k, n in enumerate([1, 2, 3, 3, 4, 5, 7, 8, 9, 12, 20, 20])]
+    texts = [list(item) for item in items] + [["then", *item] for item in items]
+    for _ in range(300):
+        text = []
+        for item in draw.sample(items, 3):
+            start = draw.randrange(len(item))
+            text += item[start if draw.random() < 0.5 else 0:start + draw.randrange(1, 20)] + ["noise"] * draw.randrange(2)
+        texts.append(text)
+
+    def holds(text: list[str], item: list[str]) -> bool:
+        if len(item) < 4:
+            return text == item
+        size = min(8, len(item))
+        there = {tuple(text[i:i + size]) for i in range(len(text) - size + 1)}
+        wanted = [tuple(item[i:i + size]) for i in range(len(item) - size + 1)]
+        return 2 * sum(w in there for w in wanted) >= len(wanted)
+
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_documents(documents, benchmark).collect()}
+    assert found == {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+
+
 
 
 def test_no_real_name_is_a_surrogate(spark):
