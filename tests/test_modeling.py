@@ -262,3 +262,14 @@ def test_bias_baseline_by_hand(spark):
     b2, u2 = -1.0, -1 / 3
     assert mean == pytest.approx(3.0) and n == 2
     assert err == pytest.approx(np.sqrt(((2.0 - (3.0 + u2 + b2)) ** 2 + 0.0) / 2))
+
+
+def test_a_fit_makes_no_more_blocks_than_cores_and_drops_old_shuffles(spark):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        als = TR.make_als()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert als.getNumUserBlocks() == als.getNumItemBlocks() == spark.sparkContext.defaultParallelism
+    assert als.getCheckpointInterval() < als.getMaxIter() / 2
