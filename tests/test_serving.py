@@ -125,3 +125,30 @@ def test_many_blocks_give_the_result_of_one(spark):
                      for blocks in ({}, {"items_per_block": 13, "queries_per_block": 9}))
         assert one == many and len(one) == sum(i % 7 for i in range(60))
         assert all(row[4] == f"q{row[0]}" for row in one)
+
+
+@pytest.mark.parametrize("kind", [{}, {"cosine": True, "exclude_self": True}, {"qden": True}, {"excluded": True}])
+def test_many_items_are_scored_in_tiles(monkeypatch, kind):
+    rng, widths, partition = np.random.default_rng(3), [], np.partition
+    monkeypatch.setattr(np, "partition", lambda s, *a, **k: widths.append(s.shape[1]) or partition(s, *a, **k))
+    q, v = rng.integers(1, 9, (40, 4)) / 8, rng.integers(1, 9, (20_000, 4)) / 8 * rng.choice([-1, 1], (20_000, 1))
+    v = np.abs(v) if "qden" in kind else v
+    qids, iids, ns = np.arange(40), rng.permutation(20_000), np.array([0, 1, 7, 30] * 10)
+    kind = dict(kind)
+    if "qden" in kind:
+        kind["qden"] = np.ones((40, 4))
+    if "excluded" in kind:
+        kind["excluded"] = [rng.permutation(20_000)[:i * 400] for i in range(40)]
+    got = top_n_block(qids, q, ns, iids, v, **kind)
+    assert widths and max(widths) <= 4096
+    s = q @ v.T
+    if kind.get("cosine"):
+        s = s / np.linalg.norm(q, axis=1)[:, None] / np.linalg.norm(v, axis=1)
+    if "qden" in kind:
+        s = s / (kind["qden"] @ v.T)
+    for row in range(40):
+        barred = np.isin(iids, kind["excluded"][row]) if "excluded" in kind else (iids == row) & bool(kind.get("exclude_self"))
+        best = np.sort(s[row][~barred])[::-1][:ns[row]]
+        mine = got[got["qid"] == row].sort_values("rank")
+        assert np.allclose(mine["score"], best) and not np.isin(mine["iid"], iids[barred]).any()
+        assert list(mine["rank"]) == list(range(1, ns[row] + 1))
