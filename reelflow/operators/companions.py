@@ -1,20 +1,22 @@
 """People who liked this movie also liked: exact co-occurrence counts from the ratings alone.
 
-How many users like both of two movies is an entry of L'L, where L holds a row a
-user and a column a liked movie.  Columns are cut into blocks of 2,048 movies and
-each user's likes into one short list a block.  A pair of a user's lists is one
-row, sent to the task that holds that pair of blocks and a share of the users;
-the task adds it to one small count matrix.  So a user who likes very many movies
-is spread over many tasks, users of a single movie cost nothing, and no task
-holds more than one matrix and one batch of lists, however popular a movie is.
+A movie's companions are all the movies on the lists of the users who like it.
+Movies are dealt into groups, and a user's list goes once to each group that
+holds some of their movies.  A group therefore sees everything about its movies:
+it counts each one's companions by sorting, and only the best leave the task.
+Groups are cut by the number of pairs they have to count, so they stay equally
+large however many ratings there are.  Where a single movie has more pairs than
+a group should, its users are shared out among several, and the counts are added
+up afterwards.  Users of a single movie cost nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ from reelflow.operators.ordering import global_rank
 from reelflow.operators.quality import dedupe_ratings
 from reelflow.sources.outputs import staged
 
-BLOCK = 2048
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_PER_GROUP = 8_000_000
 LIKED = 4.0
 
 
@@ -33,75 +34,102 @@ def liked_movies(ratings: DataFrame, least: float = LIKED) -> DataFrame:
     return dedupe_ratings(ratings).where(F.col("rating") >= least).select("user_id", "movie_id")
 
 
-def _pair_counter(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Sums the pairs of each run of rows with equal blocks (``b1``, ``b2``) in one matrix."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks, matrix, codes, waiting = None, np.zeros(size * size, np.int64), [], 0
-
-        def add() -> None:
-            nonlocal waiting
-            if codes:
-                np.add(matrix, np.bincount(np.concatenate(codes), minlength=size * size), out=matrix)
-                codes.clear()
-                waiting = 0
-
-        def counted() -> Iterator[pd.DataFrame]:
-            add()
-            cells = np.flatnonzero(matrix)
-            if len(cells):
-                yield pd.DataFrame({"n1": blocks[0] * size + cells // size, "n2": blocks[1] * size + cells % size,
-                                    "likers": matrix[cells]})
-                matrix[cells] = 0
-
+def _best(movie: np.ndarray, other: np.ndarray, similarity: np.ndarray, n: int) -> np.ndarray:
+    """Places of each movie's ``n`` most similar others, ties to the smaller; ``movie`` is ascending."""
+    starts = np.flatnonzero(np.r_[True, movie[1:] != movie[:-1]])
+    keep = np.ones(len(movie), bool)
+    for start, end in zip(starts, np.r_[starts[1:], len(movie)]):
+        if end - start > n:
+            part = similarity[start:end]
+            keep[start:end] = part >= np.partition(part, end - start - n)[end - start - n]
+    at = np.flatnonzero(keep)
+    at = at[np.lexsort((other[at], -similarity[at], movie[at]))]
+    return at[np.arange(len(at)) - np.searchsorted(movie[at], movie[at]) < n]
+
+
+def _companions(rows: pa.Table, n: int, at_once: int) -> Iterator[pa.RecordBatch]:
+    """Companions of a group's movies (``own``) on its users' lists: all of them if ``shared``, else the best."""
+    own, ids, totals = (rows[name].combine_chunks() for name in ("own", "ids", "totals"))
+    shared = rows["shared"][0].as_py()
+    lengths = ids.value_lengths().to_numpy()
+    begins = np.cumsum(lengths, dtype=np.int64) - lengths
+    ids, totals = ids.flatten().to_numpy(), totals.flatten().to_numpy()
+    likers_of = np.zeros(int(ids.max()) + 1, np.int64)
+    likers_of[ids] = totals
+    movie, row = own.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(lengths)), own.value_lengths().to_numpy())
+    order = np.argsort(movie, kind="stable")
+    movie, row = movie[order], row[order]
+    done = np.r_[0, np.cumsum(lengths[row], dtype=np.int64)]
+    cuts = np.r_[np.flatnonzero(np.r_[True, movie[1:] != movie[:-1]]), len(movie)]  # where another movie begins
+    at = 0
+    while at < len(cuts) - 1:
+        until = max(at + 1, int(np.searchsorted(done[cuts], done[cuts[at]] + at_once, side="right")) - 1)
+        start, end, at = cuts[at], cuts[until], until
+        sizes = lengths[row[start:end]]
+        place = np.repeat(begins[row[start:end]] - done[start:end], sizes) + np.arange(done[start], done[end])
+        pairs = np.repeat(movie[start:end] << 32, sizes) | ids[place]
+        pairs.sort()
+        first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+        likers = np.diff(np.r_[first, len(pairs)])
+        one, other = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
+        found = np.flatnonzero(one != other)
+        one, other, likers = one[found], other[found], likers[found]
+        both = likers_of[one] + likers_of[other]
+        if not shared and len(one):
+            best = _best(one, other, likers / (both - likers), n)
+            one, other, likers, both = one[best], other[best], likers[best], both[best]
+        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)) for a in (one, other, likers, both)],
+                                         names=["n1", "n2", "likers", "both"])
+
+
+def _group_counter(n: int, at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Applies :func:`_companions` to each run of rows of one group."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, waiting = None, []
         for batch in batches:
-            for b1, b2, l1, l2 in zip(batch["b1"], batch["b2"], batch["l1"], batch["l2"]):
-                if (b1, b2) != blocks:
-                    yield from counted()
-                    blocks = (b1, b2)
-                found = (l1.astype(np.int64)[:, None] * size + l2).ravel()
-                codes.append(found)
-                waiting += len(found)
-                if waiting >= PAIRS_AT_ONCE:
-                    add()
-        yield from counted()
+            if batch.num_rows == 0:
+                continue
+            keys = 2 * batch["g"].to_numpy().astype(np.int64) + batch["shared"].to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            for start, end in zip(starts, np.r_[starts[1:], len(keys)]):
+                if keys[start] != group and waiting:
+                    yield from _companions(pa.Table.from_batches(waiting), n, at_once)
+                    waiting = []
+                group = keys[start]
+                waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield from _companions(pa.Table.from_batches(waiting), n, at_once)
 
     return count
 
 
-def common_likers(likes: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(n1, n2, likers) for numbered movies ``n`` liked by a common user, both directions, n1 <> n2.
-
-    ``likes`` holds distinct (user_id, n) with n from 0.
-    """
-    lists = staged(likes.groupBy("user_id", F.floor(F.col("n") / block).cast("int").alias("b")).agg(
-        F.collect_list((F.col("n") % block).cast("int")).alias("l")), "liked-lists")
-    left, right = (lists.select("user_id", F.col("b").alias(f"b{i}"), F.col("l").alias(f"l{i}")) for i in (1, 2))
-    pairs = left.join(right, "user_id").where((F.col("b1") < F.col("b2")) | (
-        (F.col("b1") == F.col("b2")) & (F.size("l1") > 1)))
-    parts = max(int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    dealt = pairs.repartition(parts, "b1", "b2", F.pmod(F.hash("user_id"), F.lit(parts))).sortWithinPartitions("b1", "b2")
-    counts = (dealt.select("b1", "b2", "l1", "l2").mapInPandas(_pair_counter(block), "n1 long, n2 long, likers long")
-              .where("n1 <> n2").groupBy("n1", "n2").agg(F.sum("likers").alias("likers")))
-    one_way = F.floor(F.col("n1") / block) < F.floor(F.col("n2") / block)  # pairs within a block come both ways
-    return counts.select(F.explode(F.when(one_way, F.array(
-        F.struct("n1", "n2"), F.struct(F.col("n2").alias("n1"), F.col("n1").alias("n2")))).otherwise(
-        F.array(F.struct("n1", "n2")))).alias("p"), "likers").select("p.n1", "p.n2", "likers")
-
-
-def also_liked_movies(ratings: DataFrame, movies: DataFrame, n: int = config.N_SIMILAR, block: int = BLOCK) -> DataFrame:
+def also_liked_movies(ratings: DataFrame, movies: DataFrame, n: int = config.N_SIMILAR, block: int = PAIRS_PER_GROUP) -> DataFrame:
     """(movie_id, rank, also_id, likers, similarity): the ``n`` best companions of every movie.
 
     Similarity is the share of users who like both among those who like either; ties go to the
-    smaller id.  Only catalogue movies take part, and every user does.
+    smaller id.  Only catalogue movies take part, and every user does.  ``block`` is the number of
+    pairs of likes that a task counts at a time.
     """
     likes = staged(liked_movies(ratings).join(movies.select("movie_id"), "movie_id", "left_semi"), "likes")
-    totals = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("total"))
-    numbered = staged(global_rank(totals, [F.asc("movie_id")], "n").withColumn("n", F.col("n") - 1), "numbered-movies")
-    pairs = common_likers(likes.join(numbered.select("movie_id", "n"), "movie_id").select("user_id", "n"), block)
-    first, second = (numbered.select(F.col("n").alias(f"n{i}"), F.col("movie_id").alias(name), F.col("total").alias(f"t{i}"))
+    listed = likes.join(likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")), "user_id")
+    per_movie = listed.groupBy("movie_id").agg(F.count(F.lit(1)).cast("int").alias("total"), F.sum("_k").alias("_pairs"))
+    numbered = staged(global_rank(per_movie, [F.asc("movie_id")], "n"), "numbered-movies")
+    groups = math.ceil((numbered.agg(F.sum("_pairs")).first()[0] or 0) / block) or 1
+
+    shares = F.ceil(F.col("_pairs") / block)
+    group = F.pmod(F.xxhash64("n", F.pmod(F.xxhash64("user_id"), shares)), F.lit(groups)).cast("int")
+    placed = likes.join(numbered, "movie_id").select("user_id", "n", "total", group.alias("g"), (shares > 1).alias("shared"))
+    lists = placed.groupBy("user_id").agg(F.collect_list(F.struct("n", "total")).alias("l")).where(F.size("l") > 1)
+    own = placed.groupBy("user_id", "g", "shared").agg(F.collect_list("n").alias("own"))
+    parts = int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = own.join(lists, "user_id").select("g", "shared", "own", F.col("l.n").alias("ids"), F.col("l.total").alias("totals"))
+    counts = (dealt.repartitionById(parts, F.pmod("g", F.lit(parts))).sortWithinPartitions("g", "shared")
+              .mapInArrow(_group_counter(n, block), "n1 long, n2 long, likers long, both long")
+              .groupBy("n1", "n2", "both").agg(F.sum("likers").alias("likers")))
+
+    first, second = (numbered.select(F.col("n").alias(f"n{i}"), F.col("movie_id").alias(name))
                      for i, name in ((1, "movie_id"), (2, "also_id")))
-    scored = pairs.join(first, "n1").join(second, "n2").select(
-        "movie_id", "also_id", "likers", (F.col("likers") / (F.col("t1") + F.col("t2") - F.col("likers"))).alias("similarity"))
-    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.asc("also_id"))
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
-        "movie_id", "rank", "also_id", "likers", "similarity")
+    scored = counts.withColumn("similarity", F.col("likers") / (F.col("both") - F.col("likers")))
+    best = Window.partitionBy("n1").orderBy(F.desc("similarity"), F.asc("n2"))
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).join(first, "n1").join(
+        second, "n2").select("movie_id", "rank", "also_id", "likers", "similarity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelflow.operators import companions, films, leastsquares, timelines
@@ -47,6 +48,15 @@ def test_companions_do_not_depend_on_blocks(spark):
     assert_same_rows(companions.also_liked_movies(t.ratings, t.movies, block=7), root, C.ALSO_LIKED_MOVIES_SQL)
 
 
+def test_only_the_best_companions_leave_a_task():
+    # made-up likes: 40 users who like the same 30 movies
+    lists = [list(range(1, 31))] * 40
+    rows = pa.record_batch({"g": pa.array([0] * 40, pa.int32()), "shared": [False] * 40, "own": pa.array(lists, pa.list_(pa.int32())),
+                            "ids": pa.array(lists, pa.list_(pa.int32())), "totals": pa.array([[40] * 30] * 40, pa.list_(pa.int32()))})
+    found = [row for batch in companions._group_counter(2, 1000)(iter([rows.slice(0, 25), rows.slice(25)])) for row in batch.to_pylist()]
+    assert found == [{"n1": i, "n2": j, "likers": 40, "both": 80} for i in range(1, 31) for j in [j for j in (1, 2, 3) if j != i][:2]]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_refreshed_factors_solve_each_users_equations(spark, dataset):
     root, out = data_root(dataset), fresh_path(spark, "refreshed")
