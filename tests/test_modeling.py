@@ -37,6 +37,18 @@ def like_regex(term: str) -> re.Pattern:
     return re.compile(".*" + body + ".*", re.DOTALL)
 
 
+def test_title_grams_are_not_broadcast(spark, tmp_path, capsys):
+    # made-up titles in a file that is far smaller than their grams
+    spark.range(200).select(F.col("id").alias("movie_id"), F.concat(F.lit("Film "), "id").alias("title")).write.parquet(str(tmp_path / "m"))
+    terms = spark.createDataFrame([("film 1",)], "term string")
+    found = match_terms(terms, spark.read.parquet(str(tmp_path / "m")))
+    found.explain()
+    plan = capsys.readouterr().out.splitlines()
+    joins = [line for line in plan if "Join" in line and "Inner" in line]
+    assert sum("SortMergeJoin" in line for line in joins) == 2
+    assert found.count() == 111
+
+
 def test_match_terms_equals_brute_force(spark):
     movies = Tables(spark, data_root("odd")).movies
     titles = [(r.movie_id, r.title) for r in movies.collect()]
