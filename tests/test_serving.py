@@ -152,3 +152,16 @@ def test_many_items_are_scored_in_tiles(monkeypatch, kind):
         mine = got[got["qid"] == row].sort_values("rank")
         assert np.allclose(mine["score"], best) and not np.isin(mine["iid"], iids[barred]).any()
         assert list(mine["rank"]) == list(range(1, ns[row] + 1))
+
+
+def test_shared_labels_exclude_like_lists_of_items():
+    # made-up vectors and labels: label k is on every item whose number k divides
+    r = np.random.default_rng(5)
+    items, queries = 9000, 40
+    q, v = r.integers(-8, 9, (queries, 4)) / 8, r.integers(-8, 9, (items, 4)) / 8
+    marks = [[k for k in (2, 3, 7, 50) if i % k == 0] or None for i in range(items)]
+    wanted = [None if i % 5 == 0 else sorted({(2, 3, 7, 50, 99)[i % 5], (3, 50)[i % 2]}) for i in range(queries)]
+    ids, ns = r.permutation(items) + 1, np.where(np.arange(queries) == 7, items, 12)
+    lists = [[int(ids[j]) for j in range(items) if set(marks[j] or ()) & set(labels or ())] for labels in wanted]
+    got = top_n_block(np.arange(queries), q, ns, ids, v, labels=(wanted, marks))
+    assert got.equals(top_n_block(np.arange(queries), q, ns, ids, v, lists))
