@@ -47,6 +47,24 @@ def test_ratings_are_known_only_after_they_arrived(spark):
                    (2, 4): (0, None, 1, 1.0, None)}
 
 
+def test_ratings_are_stored_once_however_many_genres(spark, monkeypatch):
+    stored = []
+
+    def counted(frame, name):
+        stored.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(hindsight, "staged", counted)
+    given = dt.datetime(2024, 3, 1)
+    ratings = spark.createDataFrame([(u, 1, 4.0, given, given) for u in range(5)],
+                                    "user_id long, movie_id long, rating double, rated_at timestamp, ingested_at timestamp")
+    names = [f"g{i}" for i in range(12)]
+    movies = spark.createDataFrame([(1, "|".join(names))], "movie_id long, genres string")
+    genres = spark.createDataFrame(list(enumerate(names)), "genre_id long, name string")
+    assert hindsight.rating_features(ratings, movies, genres).count() == 5
+    assert sum(stored) <= 5
+
+
 def test_segments_are_compact_and_complete(spark):
     root, out = data_root("sf0.001"), fresh_path(spark, "segments")
     placed = {r["user_id"]: r["segment"] for r in C.taste_segments(spark, root, out=out).collect()}
