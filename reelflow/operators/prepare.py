@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions.ratings import rating_moments, zscore
+from reelflow.session import dealt
 
 
 # --------------------------------------------------------------------------
@@ -65,17 +66,19 @@ def standardize_ratings(ratings: DataFrame, keep: tuple[str, ...] = ()) -> Stand
 # --------------------------------------------------------------------------
 
 def _keyed_stats(ratings: DataFrame, key: str, member: str, count_col: str, avg_col: str,
-                 list_col: str | None) -> DataFrame:
+                 list_col: str | None, dealt_by: tuple[str, ...]) -> DataFrame:
     """Row count, mean of non-null ratings and (optionally) the sorted member list per key.
 
     With a list, rows are first reduced to (key, member) pairs with counts,
     so repeated rows and hot keys shrink before the per-key shuffle; the list
-    is then rebuilt in ascending member order with repeats restored.
+    is then rebuilt in ascending member order with repeats restored.  Pairs seldom
+    repeat, so they are counted only after they were dealt out: counted while
+    reading, they would fill each task's memory with nearly all rows of its file.
     """
     if list_col is None:
         return ratings.groupBy(key).agg(F.count(F.lit(1)).alias(count_col),
                                         F.avg("rating").alias(avg_col))
-    pairs = (ratings.groupBy(key, member)
+    pairs = (dealt(ratings, *dealt_by).groupBy(key, member)
              .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"),
                   F.count("rating").alias("_c")))
     per_key = pairs.groupBy(key).agg(
@@ -90,7 +93,7 @@ def _keyed_stats(ratings: DataFrame, key: str, member: str, count_col: str, avg_
 def movie_rating_stats(ratings: DataFrame, with_lists: bool = True) -> DataFrame:
     """Per movie_id of the feed: rating_count, rating_avg and (optionally) user_ids."""
     return _keyed_stats(ratings, "movie_id", "user_id", "rating_count", "rating_avg",
-                        "user_ids" if with_lists else None)
+                        "user_ids" if with_lists else None, ("movie_id", "user_id"))
 
 
 def movie_rating_counts(ratings: DataFrame) -> DataFrame:
@@ -163,7 +166,7 @@ def prune_ratings(ratings_z: DataFrame, banned: DataFrame) -> DataFrame:
 def user_profiles(pruned: DataFrame, with_lists: bool = True) -> DataFrame:
     """Per user: count_rat (all rows), avg_rat (non-null z) and sorted movie_ids."""
     return _keyed_stats(pruned, "user_id", "movie_id", "count_rat", "avg_rat",
-                        "movie_ids" if with_lists else None)
+                        "movie_ids" if with_lists else None, ("user_id",))
 
 
 # --------------------------------------------------------------------------
