@@ -280,7 +280,7 @@ def cleaning_report(spark: SparkSession, movies: DataFrame, ratings: DataFrame,
     banned = profiles.where(F.col("linked") & (F.col("rating_count") < threshold)).select("movie_id")
     kept_rows = counts.join(banned, "movie_id", "left_anti").agg(F.sum("rating_count")).first()[0]
     pruned = ratings.select("user_id", "movie_id").join(banned, "movie_id", "left_anti")
-    users = pruned.select("user_id").distinct()
+    users = dealt(pruned.select("user_id"), "user_id").distinct()
     movie_counts = profiles.agg(
         F.count(F.lit(1)).alias("movies_rated"),
         F.count_if("linked").alias("movies_linked"),

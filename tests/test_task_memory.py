@@ -21,3 +21,17 @@ def test_profiles_count_pairs_after_dealing(spark):
     for profiles in (prepare.user_profiles(ratings), prepare.movie_rating_stats(ratings)):
         assert "Aggregate" not in _while_reading(profiles)
     assert _plan(prepare.user_profiles(ratings)).count("Exchange") == 1
+
+
+def test_report_counts_users_after_dealing(spark, monkeypatch):
+    dealt_by = []
+
+    def noted(frame, *columns):
+        dealt_by.append(columns)
+        return frame.repartition(2, *columns)
+
+    monkeypatch.setattr(prepare, "dealt", noted)
+    ratings = spark.createDataFrame([(1, 1, 4.0, None, None), (1, 2, 4.0, None, None), (2, 1, 3.0, None, None)], RATINGS)
+    movies, links = spark.createDataFrame([(1,), (2,)], "movie_id long"), spark.createDataFrame([], "movie_id long")
+    report = dict(prepare.cleaning_report(spark, movies, ratings, links).collect())
+    assert report["users_profiled"] == 2 and dealt_by == [("user_id",)]
