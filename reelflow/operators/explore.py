@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.ratings import is_number, is_valid_rating, utc_day
 from reelflow.functions.text import normalize_tag, trim_ws
+from reelflow.session import dealt
 
 POPULARITY_BANDS = (("0-50", 0, 50), ("50-100", 50, 100), ("100-200", 100, 200),
                     ("200+", 200, None))
 TAG_BANDS = (("0", 0, 1), ("1-9", 1, 10), ("10-49", 10, 50), ("50-199", 50, 200),
              ("200+", 200, None))
+MOVIE_PARTS = 16  # tasks that share one movie's ratings where each rating needs its movie's genres
 ACTIVITY_BANDS = (("1-9", 1, 10), ("10-49", 10, 50), ("50-199", 50, 200),
                   ("200-999", 200, 1000), ("1000+", 1000, None))
 
@@ -226,15 +228,19 @@ def genre_trends(genres: DataFrame, movie_genres: DataFrame, ratings: DataFrame)
 def user_genre_affinity(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per (user, genre): valid ratings on movies of the genre and their mean.
 
-    Rows are first reduced per (user, movie) so repeated rows shrink before
-    the join with the (movie, genre) pairs; AQE splits a hot movie's join
-    partition when the pair table is too large to broadcast.
+    Ratings meet their movie's genres in one row and are unfolded only after they
+    were dealt out by user.  Each movie's ratings are spread over ``MOVIE_PARTS``
+    tasks, so none holds all ratings of a hot movie.
     """
-    per_pair = (ratings.where(is_valid_rating("rating")).groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
-    return (per_pair.join(movie_genres, "movie_id", "inner")
+    part = F.pmod(F.xxhash64("user_id"), F.lit(MOVIE_PARTS))
+    rated = dealt(ratings.where(is_valid_rating("rating")).select("user_id", "movie_id", "rating", part.alias("_part")),
+                  "movie_id", "_part")
+    listed = movie_genres.groupBy("movie_id").agg(F.collect_list("genre_id").alias("_genres")).select(
+        "movie_id", "_genres", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(MOVIE_PARTS - 1).cast("long"))).alias("_part"))
+    return (dealt(rated.join(listed, ["movie_id", "_part"]).select("user_id", "rating", "_genres"), "user_id")
+            .select("user_id", "rating", F.explode("_genres").alias("genre_id"))
             .groupBy("user_id", "genre_id")
-            .agg(F.sum("_n").alias("ratings"), (F.sum("_s") / F.sum("_n")).alias("avg_rating")))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
 
 
 def user_genre_breadth(movie_genres: DataFrame, ratings: DataFrame) -> DataFrame:

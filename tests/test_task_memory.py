@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from reelflow.operators import prepare
+import re
+
+from reelflow.operators import explore, prepare
 
 RATINGS = "user_id long, movie_id long, rating double, rated_at timestamp, ingested_at timestamp"
 
@@ -35,3 +37,11 @@ def test_report_counts_users_after_dealing(spark, monkeypatch):
     movies, links = spark.createDataFrame([(1,), (2,)], "movie_id long"), spark.createDataFrame([], "movie_id long")
     report = dict(prepare.cleaning_report(spark, movies, ratings, links).collect())
     assert report["users_profiled"] == 2 and dealt_by == [("user_id",)]
+
+
+def test_a_movie_meets_its_genres_in_several_tasks(spark):
+    ratings = spark.createDataFrame([(u, 1, 1.0 + u % 2, None, None) for u in range(40)] + [(3, 1, 5.0, None, None)], RATINGS)
+    affinity = explore.user_genre_affinity(spark.createDataFrame([(1, 7), (1, 8)], "movie_id long, genre_id long"), ratings)
+    assert re.search(r"hashpartitioning\(movie_id#\d+L?, _part#", _plan(affinity))
+    assert {tuple(r) for r in affinity.where("user_id = 3").collect()} == {(3, 7, 2, 3.5), (3, 8, 2, 3.5)}
+    assert affinity.count() == 80
