@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.functions.text import join_ids, parse_id_set
+from reelflow.session import dealt
 
 SURROGATE_SHIFT = 4294967296  # 2^32: user id in the high half, movie id in the low half
 
@@ -49,7 +50,8 @@ def rating_facts(pruned: DataFrame) -> DataFrame:
     needs no global numbering, so it is computed row by row.
     """
     best = F.max(F.struct("rated_at", "ingested_at", "rating")).alias("_w")
-    return (pruned.where(F.col("rating").isNotNull())
+    # pairs seldom repeat: picked while reading, they would fill each task's memory with nearly all its rows
+    return (dealt(pruned.where(F.col("rating").isNotNull()), "user_id", "movie_id")
             .groupBy("user_id", "movie_id").agg(best)
             .select((F.col("user_id") * F.lit(SURROGATE_SHIFT) + F.col("movie_id")).alias("id"),
                     F.col("user_id").alias("id_user"), F.col("movie_id").alias("id_movie"),

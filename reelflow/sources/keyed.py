@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.session import dealt
 from reelflow.sources.outputs import read_if_written
 
 _CURRENT = "version int, data string"
@@ -50,7 +51,7 @@ class KeyedTable:
         return self.spark.read.parquet(f"{self.folder}/{data}")
 
     def check_unique(self, batch: DataFrame) -> None:
-        dup = batch.groupBy(self.key).count().where(F.col("count") > 1).limit(1).collect()
+        dup = dealt(batch.select(self.key), self.key).groupBy(self.key).count().where(F.col("count") > 1).limit(1).collect()
         if dup:
             raise DuplicateKeyError(f"batch holds {self.key}={dup[0][0]} more than once")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from reelflow.operators import explore, prepare
+from reelflow.operators import explore, prepare, publish
 
 RATINGS = "user_id long, movie_id long, rating double, rated_at timestamp, ingested_at timestamp"
 
@@ -25,6 +25,10 @@ def test_profiles_count_pairs_after_dealing(spark):
     assert _plan(prepare.user_profiles(ratings)).count("Exchange") == 1
 
 
+def test_facts_are_picked_after_dealing(spark):
+    assert "Aggregate" not in _while_reading(publish.rating_facts(spark.createDataFrame([], RATINGS)))
+
+
 def test_report_counts_users_after_dealing(spark, monkeypatch):
     dealt_by = []
 
