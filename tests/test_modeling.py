@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 
 import numpy as np
 import pytest
@@ -100,6 +101,19 @@ def test_grid_search_picks_the_lowest_rmse(spark, small_split):
     assert [r for r in rows if r.best][0].rmse == best.rmse == result.best_rmse
 
 
+def test_grid_points_are_fitted_side_by_side(spark, small_split, monkeypatch):
+    both, fit = threading.Barrier(2), TR.fit
+
+    def fit_together(estimator, ratings):
+        both.wait(timeout=60)  # fails unless another fit begins before this one ends
+        return fit(estimator, ratings)
+
+    monkeypatch.setattr(TR, "fit", fit_together)
+    train, validation = TR.part(small_split, "train"), TR.part(small_split, "validation")
+    result = TR.grid_search(spark, train, validation, ranks=(4,), regs=(0.05, 0.01), max_iter=1, parallelism=2)
+    assert [r.reg_param for r in result.table.collect()] == [0.05, 0.01]
+
+
 def test_train_and_save_round_trip(spark, tmp_path, monkeypatch):
     from pyspark.ml.recommendation import ALS, ALSModel
     ratings = Tables(spark, data_root("sf0.001")).ratings
