@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -113,6 +114,14 @@ def test_a_key_may_span_batches_and_tasks(spark):
     assert np.allclose(x, np.linalg.solve(y.T @ y + 300 * np.eye(3), y.T @ t))
 
 
+def test_only_keys_with_many_rows_are_summed_before_they_move():
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame({"key": [*range(20), *[99] * 500], "features": list(draw.normal(size=(520, 10))), "target": 4.0})
+    moved = pd.concat(leastsquares._equations(iter([rows])))
+    assert sorted(moved["key"]) == [*range(20), 99]
+    assert sum(map(len, moved["sums"])) == 20 * 11 + 66  # a sum for every key would take 21 * 66 numbers
+
+
 def test_a_pause_of_exactly_half_an_hour_goes_on(spark):
     start = dt.datetime(2024, 5, 1, 23, 50)
     minutes = [0, 30, 60.00000002, 90.1, 90.1]  # the third is 1.2 microseconds late, the last a re-delivery
