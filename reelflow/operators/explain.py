@@ -37,8 +37,9 @@ def explain_recommendations(recommendations: DataFrame, ratings: DataFrame, item
         F.collect_list(F.struct("rank", "v")).alias("wanted"))  # as long as a recommendation list
     likes = liked_movies(ratings.join(recommendations.select("user_id").distinct(), "user_id", "left_semi"))
     reasons = likes.join(vectors.withColumnRenamed("v", "liked"), "movie_id").join(wanted, "user_id").select(
-        "user_id", F.col("movie_id").alias("because_id"), "liked", F.explode("wanted").alias("w"))
-    best = reasons.groupBy("user_id", F.col("w.rank").alias("rank")).agg(F.max(F.struct(
-        _dot(F.col("liked"), F.col("w.v")).alias("similarity"), (-F.col("because_id")).alias("id"))).alias("best"))
+        "user_id", F.col("movie_id").alias("because_id"), F.inline(F.transform("wanted", lambda w: F.struct(
+            w["rank"].alias("rank"), _dot(F.col("liked"), w["v"]).alias("similarity")))))  # vectors stay behind: these rows are sorted
+    best = reasons.groupBy("user_id", "rank").agg(F.max(F.struct(
+        "similarity", (-F.col("because_id")).alias("id"))).alias("best"))
     return recommendations.select("user_id", "rank", "movie_id").join(best, ["user_id", "rank"], "left").select(
         "user_id", "rank", "movie_id", (-F.col("best.id")).alias("because_id"), F.col("best.similarity").alias("similarity"))

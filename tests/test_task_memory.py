@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from reelflow.operators import explore, prepare, publish
+from reelflow.operators import explain, explore, prepare, publish
 
 RATINGS = "user_id long, movie_id long, rating double, rated_at timestamp, ingested_at timestamp"
 
@@ -49,3 +49,11 @@ def test_a_movie_meets_its_genres_in_several_tasks(spark):
     assert re.search(r"hashpartitioning\(movie_id#\d+L?, _part#", _plan(affinity))
     assert {tuple(r) for r in affinity.where("user_id = 3").collect()} == {(3, 7, 2, 3.5), (3, 8, 2, 3.5)}
     assert affinity.count() == 80
+
+
+def test_reasons_are_compared_without_their_vectors(spark):
+    reasons = explain.explain_recommendations(
+        spark.createDataFrame([], "user_id long, rank int, movie_id long"), spark.createDataFrame([], RATINGS),
+        spark.createDataFrame([], "movie_id long, features array<float>"))
+    compared, generated, _ = _plan(reasons).partition("Generate")
+    assert generated and "similarity#" in compared and "liked#" not in compared
